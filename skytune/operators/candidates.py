@@ -73,8 +73,8 @@ def any_genre_top(tracks: DataFrame, pools: DataFrame, limit: int = R.PER_SEARCH
     """
     pg = F.broadcast(pool_genre_rows(pools).select(*POOL, "genre"))
     rows = tracks.join(pg, ["market", "genre"])
-    first_match = F.element_at(
-        F.filter(F.array_distinct("track_genres"), lambda g: F.array_contains(F.col("pool_genres"), g)), 1)
+    first_match = F.try_element_at(
+        F.filter(F.array_distinct("track_genres"), lambda g: F.array_contains(F.col("pool_genres"), g)), F.lit(1))
     rows = rows.filter(F.col("genre") == first_match)
     w = Window.partitionBy(*POOL).orderBy(*_rank_order())
     ranked = rows.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= limit)
@@ -127,9 +127,9 @@ def catalog_details(catalog: DataFrame) -> DataFrame:
     """Preview details per current track: first artist, title, last (smallest) image."""
     return catalog.select(
         "track_id",
-        F.when(F.size("artists") > 0, F.element_at("artists", 1)).alias("artist"),
+        F.when(F.size("artists") > 0, F.try_element_at("artists", F.lit(1))).alias("artist"),
         "title",
-        F.when(F.size("images") > 0, F.element_at("images", -1)).otherwise(F.lit("")).alias("image_url"))
+        F.when(F.size("images") > 0, F.try_element_at("images", F.lit(-1))).otherwise(F.lit("")).alias("image_url"))
 
 
 def sample_key(seed: int, request_id: Column, uri: Column) -> Column:

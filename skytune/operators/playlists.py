@@ -68,8 +68,8 @@ def preview_of(sample: F.Column, count: int = R.PREVIEW_COUNT) -> F.Column:
 
 def gate_status(track_count: F.Column, minimum: int = R.MIN_TRACKS) -> F.Column:
     """Rejection message for fewer than ``minimum`` sampled tracks, else null."""
-    return F.when(track_count < minimum, F.concat(F.lit("Not enough tracks ("),
-                                                  track_count.cast("string"), F.lit(")."))))
+    message = F.concat(F.lit("Not enough tracks ("), track_count.cast("string"), F.lit(")."))
+    return F.when(track_count < minimum, message)
 
 
 def sample_requests(profiled: DataFrame, pool_table: DataFrame, n: int = R.DESIRED_COUNT,
@@ -90,8 +90,7 @@ def finish(sampled: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -
     j = j.withColumn("status", status)
     created = F.col("status") == R.STATUS_CREATED
     preview = F.transform(preview_of(F.col("sample")), previews.encode_struct)
-    return (j.withColumn("preview_entries", F.when(created, preview_of(F.col("sample"))))
-             .withColumn("preview", F.when(created, preview))
+    return (j.withColumn("preview", F.when(created, preview))
              .withColumn("valence", F.when(created, F.col("valence")))
              .withColumn("energy", F.when(created, F.col("energy")))
              .withColumn("tempo_int", F.when(created, F.col("tempo").cast("int")))
@@ -130,14 +129,14 @@ def preview_rows(results: DataFrame, minimum: int = R.MIN_TRACKS) -> DataFrame:
                        "e.artist", "e.title", "e.image_url")
 
 
-def playlist_header(results: DataFrame, name_prefix: str = "City Mix", name_suffix: str = "(AT)") -> DataFrame:
-    """Header of each created playlist (playlist_id = request_id)."""
+def playlist_header(results: DataFrame, name_prefix: str = "City Mix", name_suffix: str = "(AT)",
+                    extra: list[str] | None = None) -> DataFrame:
+    """Header of each created playlist (playlist_id = request_id), plus ``extra`` columns."""
     created = results.filter(F.col("status") == R.STATUS_CREATED)
-    return created.select(
-        F.col("request_id").alias("playlist_id"), "owner_id",
-        F.concat(F.lit(f"{name_prefix}: "), F.col("condition"), F.lit(f" {name_suffix}")).alias("name"),
-        F.concat(F.lit("Weather: "), F.col("description"), F.lit(" | Mood: "), F.col("mood")).alias("description"),
-        F.lit(True).alias("public"))
+    name = F.concat(F.lit(f"{name_prefix}: "), F.col("condition"), F.lit(f" {name_suffix}"))
+    description = F.concat(F.lit("Weather: "), F.col("description"), F.lit(" | Mood: "), F.col("mood"))
+    return created.select(F.col("request_id").alias("playlist_id"), "owner_id", name.alias("name"),
+                          description.alias("description"), F.lit(True).alias("public"), *(extra or []))
 
 
 def playlist_items(results: DataFrame) -> DataFrame:

@@ -19,15 +19,25 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return feed.groupBy("track_id").agg(best.alias("w")).select("track_id", "w.*")
 
 
-def merge_track_catalog(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Upsert the change feed into the current catalog.
+def merge_state(feed: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Merge a change feed into the stored catalog state.
 
-    ``current`` (a previously merged catalog, without removed tracks) may be
-    given; a version there only survives when no newer version is in the feed.
-    Tracks whose latest version is a removal are dropped.
+    The state keeps the latest version of every track seen so far, removals
+    included (as tombstones), so an older version arriving later never
+    resurrects a removed track or overwrites a newer one.  Merging the same
+    feed twice gives the same state.
     """
     versions = feed.select(*CURRENT_COLUMNS, "removed")
-    if current is not None:
-        versions = versions.unionByName(current.select(*CURRENT_COLUMNS).withColumn("removed", F.lit(False)))
-    latest = latest_versions(versions)
-    return latest.filter(~F.col("removed")).select(*CURRENT_COLUMNS)
+    if state is not None:
+        versions = versions.unionByName(state.select(*CURRENT_COLUMNS, "removed"))
+    return latest_versions(versions).select(*CURRENT_COLUMNS, "removed")
+
+
+def current_catalog(state: DataFrame) -> DataFrame:
+    """Tracks whose latest version is not a removal."""
+    return state.filter(~F.col("removed")).select(*CURRENT_COLUMNS)
+
+
+def merge_track_catalog(feed: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Upsert the change feed (into an optional stored state) and return the current catalog."""
+    return current_catalog(merge_state(feed, state))

@@ -64,21 +64,33 @@ def parse_tracks(responses: DataFrame) -> DataFrame:
     return df.withColumn("status", _status("body", F.col("tracks").isNotNull()))
 
 
+def entry_details(t: F.Column) -> F.Column:
+    """Preview details of one non-null track entry: first artist, title, last image.
+
+    The image is '' when album is null or has no images; the artist is null
+    when artists is missing or empty.
+    """
+    images = t["album"]["images"]
+    n_artists = F.coalesce(F.size(t["artists"]), F.lit(0))
+    image = F.when(F.coalesce(F.size(images), F.lit(0)) > 0, F.try_element_at(images, F.lit(-1))["url"]).otherwise(F.lit(""))
+    return F.struct(F.when(n_artists > 0, F.try_element_at(t["artists"], F.lit(1))["name"]).alias("artist"),
+                    t["name"].alias("title"), image.alias("image_url"))
+
+
 def track_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry: uri, title, first artist, smallest (last) image, validity."""
+    """One row per entry: uri, title, first artist, smallest (last) image, validity.
+
+    Null entries keep their position with null details and ``valid`` false.
+    """
     rows = parsed.filter(F.col("status") == "ok").select(
         "response_id", "fetched_at", F.posexplode("tracks").alias("pos", "t"))
     t = F.col("t")
-    images = t["album"]["images"]
-    image = F.when(t.isNull(), F.lit(None).cast("string")).otherwise(
-        F.when(F.coalesce(F.size(images), F.lit(0)) > 0, F.element_at(images, -1)["url"])
-         .otherwise(F.lit("")))
+    d = entry_details(t)
     n_artists = F.coalesce(F.size(t["artists"]), F.lit(0))
     return rows.select(
         "response_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
-        t["uri"].alias("uri"),
-        F.when(n_artists > 0, F.element_at(t["artists"], 1)["name"]).alias("artist"),
-        t["name"].alias("title"), image.alias("image_url"),
+        t["uri"].alias("uri"), d["artist"].alias("artist"), t["name"].alias("title"),
+        F.when(t.isNotNull(), d["image_url"]).alias("image_url"),
         (t.isNotNull() & (n_artists > 0)).alias("valid"))
 
 
