@@ -110,9 +110,12 @@ def current_conditions(requests: DataFrame, hourly_payloads: DataFrame) -> DataF
     reading is at index = hour of local_ts.  Without a usable reading the
     request gets the offline default.  Keeps all request columns.
     """
-    gen = generate_requests(requests)
+    return conditions_from_hours(generate_requests(requests), forecast_hours(hourly_payloads))
+
+
+def conditions_from_hours(gen: DataFrame, hours: DataFrame) -> DataFrame:
+    """Attach observations from a ``forecast_hours`` table to distinct generate requests."""
     gen = gen.withColumn("local_date", F.to_date("local_ts")).withColumn("h", F.hour("local_ts"))
-    hours = forecast_hours(hourly_payloads)
     joined = gen.join(hours, ["location_id", "local_date", "h"], "left")
     usable = F.coalesce(F.col("f_usable"), F.lit(False))
     out = (joined.withColumn("is_offline", ~usable)

@@ -30,20 +30,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
        .partitionBy(*partition_cols).parquet(path))
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, key: str, partition_col: str) -> DataFrame:
-    """Append rows of ``df`` whose ``key`` is not yet in the table; return the appended rows.
+def append_new(spark: SparkSession, df: DataFrame, path: str, key: str, partition_col: str,
+               one_row_per_key: bool = True) -> None:
+    """Append the rows of ``df`` whose ``key`` is not yet in the table.
 
     Only the table partitions that ``df`` touches are read for the check, so a
-    replayed batch adds nothing and old partitions are never scanned.
+    replayed batch adds nothing and old partitions are never scanned.  With
+    ``one_row_per_key=False`` a key may own several rows (all kept or all
+    skipped together).
     """
-    fresh = df.dropDuplicates([key])
+    fresh = df.dropDuplicates([key]) if one_row_per_key else df
     if exists(spark, path):
         parts = fresh.select(partition_col).distinct()
         seen = (spark.read.parquet(path).select(key, partition_col)
                 .join(F.broadcast(parts), partition_col, "left_semi").select(key))
         fresh = fresh.join(seen, key, "left_anti")
     fresh.write.mode("append").partitionBy(partition_col).parquet(path)
-    return fresh
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
