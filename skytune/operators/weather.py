@@ -34,8 +34,8 @@ def with_offline_default(obs: DataFrame) -> DataFrame:
     hour 12 and description 'Offline Mode'.  A null weather code alone is
     usable and classifies as Neutral.  Adds ``is_offline`` and ``description``.
     """
-    off = F.col("temperature").isNull() | F.col("wind_speed").isNull()
-    df = obs.withColumn("is_offline", off)
+    df = obs.withColumn("is_offline", F.col("temperature").isNull() | F.col("wind_speed").isNull())
+    off = F.col("is_offline")
     cond = F.when(off, F.lit(R.OFFLINE["condition"])).otherwise(condition_of(F.col("weather_code")))
     df = (df.withColumn("condition", cond)
             .withColumn("temperature", F.when(off, F.lit(R.OFFLINE["temperature"])).otherwise(F.col("temperature")))

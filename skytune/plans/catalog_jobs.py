@@ -127,3 +127,55 @@ def decode_rows(rows: DataFrame, key: str) -> DataFrame:
     parts = parts.filter(F.size("parts") == 3)
     return parts.select(key, "position", F.col("parts")[0].alias("artist"), F.col("parts")[1].alias("title"),
                         F.col("parts")[2].alias("image_url"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+CURRENT_CATALOG_CTE = """
+current_catalog AS (
+  SELECT track_id, uri, title, artists, images, genres, markets, popularity, valence, energy, tempo,
+         acousticness, duration_ms, updated_at, removed
+  FROM (SELECT DISTINCT * FROM track_catalog)
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY updated_at DESC) = 1),
+cat AS (SELECT * EXCLUDE (removed) FROM current_catalog WHERE NOT removed)"""
+
+MERGE_TRACK_CATALOG_SQL = f"""WITH {CURRENT_CATALOG_CTE}
+SELECT * FROM cat
+"""
+
+GENRE_MARKET_COVERAGE_SQL = f"""WITH {CURRENT_CATALOG_CTE},
+g AS (SELECT track_id, artists, images, markets, unnest(list_distinct(genres)) AS genre FROM cat),
+gm AS (SELECT track_id, artists, images, genre, unnest(list_distinct(markets)) AS market FROM g)
+SELECT genre, market, count(*) AS tracks, count(*) FILTER (WHERE len(artists) > 0) AS with_artist,
+       count(*) FILTER (WHERE len(images) > 0) AS with_image
+FROM gm GROUP BY genre, market
+"""
+
+INGEST_REQUESTS_SQL = """
+SELECT DISTINCT request_id, session_id, location_id, local_ts, received_at, action, market, client,
+       CAST(local_ts AS DATE) AS local_date
+FROM requests
+"""
+
+USERS_CTE = """
+parsed AS (SELECT response_id, session_id, fetched_at, TRY_CAST(body AS JSON) AS j FROM user_responses),
+users AS (
+  SELECT response_id, session_id, fetched_at, coalesce(json_type(j), '') <> 'OBJECT' AS failed,
+         CASE WHEN json_type(j) = 'OBJECT' THEN j END AS body
+  FROM parsed),
+read_users AS (
+  SELECT response_id, session_id, fetched_at,
+         CASE WHEN failed THEN NULL ELSE json_extract_string(body, '$.id') END AS owner_id,
+         CASE WHEN failed THEN 'Guest'
+              WHEN json_exists(body, '$.display_name') THEN json_extract_string(body, '$.display_name')
+              ELSE 'Music Lover' END AS display_name
+  FROM users)"""
+
+READ_USERS_SQL = f"""WITH {USERS_CTE}
+SELECT response_id, session_id, fetched_at, owner_id, display_name FROM read_users
+"""
+
+USER_DIMENSION_SQL = f"""WITH {USERS_CTE}
+SELECT session_id, owner_id, display_name FROM read_users
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY fetched_at DESC, response_id DESC) = 1
+"""

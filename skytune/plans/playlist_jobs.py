@@ -16,7 +16,7 @@ from skytune.operators import candidates as C
 from skytune.operators import playlists as P
 from skytune.operators import state as ST
 from skytune.operators.weather import generate_requests
-from skytune.plans.catalog_jobs import current_catalog, decode_rows, owners
+from skytune.plans.catalog_jobs import CURRENT_CATALOG_CTE, current_catalog, decode_rows, owners
 from skytune.session import table_path
 from skytune.sources import sinks
 from skytune.sources.tables import read_table
@@ -254,3 +254,102 @@ def serve_preview_requests(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.lit("Generate first!").alias("message")))
     return tiles.withColumn("message", F.lit(None).cast("string")).unionByName(notice)
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+def _genre_list_sql(names) -> str:
+    return "[" + ", ".join(f"'{n}'" for n in names) + "]"
+
+
+GENRE_CANDIDATES_SQL = f"""WITH {CURRENT_CATALOG_CTE},
+mk AS (SELECT DISTINCT coalesce(market, 'AT') AS market FROM requests),
+tm AS (SELECT track_id, uri, popularity, genres, unnest(list_distinct(markets)) AS market FROM cat),
+tg AS (SELECT track_id, uri, popularity, market, unnest(list_distinct(genres)) AS genre FROM tm)
+SELECT market, genre, CAST(position AS INTEGER) AS position, track_id, uri FROM (
+  SELECT tg.*, row_number() OVER (PARTITION BY market, genre
+                                  ORDER BY popularity DESC NULLS LAST, track_id) AS position
+  FROM tg WHERE market IN (SELECT market FROM mk)
+    AND list_contains({_genre_list_sql(R.all_genres())}, genre))
+WHERE position <= {R.PER_SEARCH_LIMIT}
+"""
+
+PLAN_SEARCHES_SQL = """
+WITH mk AS (SELECT DISTINCT coalesce(market, 'AT') AS market FROM requests WHERE action = 'generate')
+SELECT 'genre:"chill"' AS query, market, 'genre' AS kind FROM mk
+UNION ALL SELECT 'genre:"ambient"', market, 'genre' FROM mk
+UNION ALL SELECT 'genre:"chill" OR genre:"ambient"', market, 'any' FROM mk
+"""
+
+POOL_CTE = f"""{CURRENT_CATALOG_CTE},
+mk AS (SELECT DISTINCT coalesce(market, 'AT') AS market FROM requests WHERE action = 'generate'),
+pg AS (SELECT * FROM (VALUES ('chill', 1), ('ambient', 2)) t(genre, genre_pos)),
+tm AS (SELECT track_id, uri, popularity, genres, unnest(list_distinct(markets)) AS market FROM cat),
+tg AS (SELECT track_id, uri, popularity, market, genres, unnest(list_distinct(genres)) AS genre FROM tm
+       WHERE market IN (SELECT market FROM mk)),
+stage0 AS (
+  SELECT market, 0 AS stage, genre_pos, position, track_id, uri FROM (
+    SELECT tg.*, pg.genre_pos, row_number() OVER (PARTITION BY market, tg.genre
+                                     ORDER BY popularity DESC NULLS LAST, track_id) AS position
+    FROM tg JOIN pg USING (genre))
+  WHERE position <= {R.PER_SEARCH_LIMIT}),
+short AS (SELECT market FROM mk LEFT JOIN (SELECT market, count(*) AS n FROM stage0 GROUP BY market) c
+          USING (market) WHERE coalesce(n, 0) < {R.DESIRED_COUNT}),
+anyg AS (SELECT DISTINCT market, track_id, uri, popularity FROM tg
+         WHERE genre IN ('chill', 'ambient') AND market IN (SELECT market FROM short)),
+stage1 AS (
+  SELECT market, 1 AS stage, 0 AS genre_pos, position, track_id, uri FROM (
+    SELECT anyg.*, row_number() OVER (PARTITION BY market ORDER BY popularity DESC NULLS LAST, track_id)
+           AS position FROM anyg)
+  WHERE position <= {R.PER_SEARCH_LIMIT}),
+cands AS (SELECT * FROM stage0 UNION ALL SELECT * FROM stage1),
+firsts AS (SELECT market, uri, min((stage, genre_pos, position)) AS o FROM cands GROUP BY market, uri),
+pool AS (SELECT market, uri, CAST(row_number() OVER (PARTITION BY market ORDER BY o) AS INTEGER) AS pool_position
+         FROM firsts),
+gen AS (SELECT DISTINCT request_id, coalesce(market, 'AT') AS market FROM requests WHERE action = 'generate'),
+sample AS (
+  SELECT request_id, CAST(position AS INTEGER) AS position, uri FROM (
+    SELECT gen.request_id, pool.uri,
+           row_number() OVER (PARTITION BY gen.request_id
+                              ORDER BY md5('{R.SEED}:' || CAST(gen.request_id AS VARCHAR) || ':' || pool.uri),
+                                       pool.uri) AS position
+    FROM gen JOIN pool USING (market))
+  WHERE position <= {R.DESIRED_COUNT})"""
+
+TOP_UP_CANDIDATES_SQL = f"""WITH {POOL_CTE}
+SELECT market, stage, genre_pos, CAST(position AS INTEGER) AS position, uri FROM cands
+"""
+
+DEDUPE_CANDIDATES_SQL = f"""WITH {POOL_CTE}
+SELECT market, pool_position, uri FROM pool
+"""
+
+POOL_OUTCOMES_SQL = f"""WITH {POOL_CTE},
+h AS (SELECT market, count(*) FILTER (WHERE stage = 0) AS p, count(*) FILTER (WHERE stage = 1) AS a
+      FROM cands GROUP BY market),
+s AS (SELECT market, count(*) AS n FROM pool GROUP BY market)
+SELECT market, CAST(coalesce(p, 0) AS INTEGER) AS primary_hits, coalesce(p, 0) < {R.DESIRED_COUNT} AS topped_up,
+       CAST(coalesce(a, 0) AS INTEGER) AS any_hits, CAST(coalesce(n, 0) AS INTEGER) AS pool_size,
+       CAST(least({R.DESIRED_COUNT}, coalesce(n, 0)) AS INTEGER) AS playlist_size,
+       least({R.DESIRED_COUNT}, coalesce(n, 0)) >= {R.MIN_TRACKS} AS accepted
+FROM mk LEFT JOIN h USING (market) LEFT JOIN s USING (market)
+"""
+
+SAMPLE_TRACKS_SQL = f"""WITH {POOL_CTE}
+SELECT request_id, position, uri FROM sample
+"""
+
+GATE_MIN_TRACKS_SQL = f"""WITH {POOL_CTE},
+n AS (SELECT request_id, count(*) AS c FROM sample GROUP BY request_id)
+SELECT request_id, CAST(coalesce(c, 0) AS INTEGER) AS track_count, coalesce(c, 0) >= {R.MIN_TRACKS} AS accepted,
+       CASE WHEN coalesce(c, 0) < {R.MIN_TRACKS}
+            THEN 'Not enough tracks (' || CAST(coalesce(c, 0) AS VARCHAR) || ').' END AS message
+FROM (SELECT DISTINCT request_id FROM gen) LEFT JOIN n USING (request_id)
+"""
+
+APPROX_DISTINCT_SESSIONS_SQL = """
+SELECT location_id, CAST(local_ts AS DATE) AS local_date,
+       CAST(count(DISTINCT session_id) AS DOUBLE) AS sessions_estimate
+FROM (SELECT DISTINCT * FROM requests WHERE action = 'generate')
+GROUP BY ALL
+"""
