@@ -25,7 +25,7 @@ def merge_track_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     The state (latest version per track, removals kept as tombstones) is
     written as a new version next to the previous one.
     """
-    path = table_path(spark, "track_catalog_state")
+    path = table_path(spark, "track_catalog_state", base_dir)
     state = CAT.merge_state(read_table(spark, base_dir, "track_catalog"), sinks.read_latest_version(spark, path))
     return CAT.current_catalog(sinks.write_next_version(spark, state, path))
 
@@ -43,7 +43,7 @@ def genre_market_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the request feed once per request_id, partitioned by local_date; re-runs add nothing."""
-    path = table_path(spark, "requests")
+    path = table_path(spark, "requests", base_dir)
     feed = RQ.clean_requests(read_table(spark, base_dir, "requests"))
     sinks.append_new(spark, feed, path, "request_id", "local_date")
     return spark.read.parquet(path).select(*RQ.REQUEST_COLUMNS)
@@ -64,10 +64,11 @@ def read_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.read_users(read_table(spark, base_dir, "user_responses"))
 
 
-def _land(spark: SparkSession, parsed: DataFrame, rows: DataFrame, report: DataFrame, name: str) -> DataFrame:
+def _land(spark: SparkSession, base_dir: str, parsed: DataFrame, rows: DataFrame, report: DataFrame,
+          name: str) -> DataFrame:
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        base = table_path(spark, name)
+        base = table_path(spark, name, base_dir)
         rows.write.mode("overwrite").parquet(f"{base}/rows")
         parsed.filter(F.col("status") != "ok").select(
             "response_id", "fetched_at", "status", "body").write.mode("overwrite").parquet(f"{base}/quarantine")
@@ -80,13 +81,13 @@ def _land(spark: SparkSession, parsed: DataFrame, rows: DataFrame, report: DataF
 def ingest_search_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate recorded searches, land their hits, quarantine failed and corrupt ones."""
     parsed = RS.parse_search(read_table(spark, base_dir, "search_responses"))
-    return _land(spark, parsed, RS.search_hits(parsed), RS.search_report(parsed), "search_responses")
+    return _land(spark, base_dir, parsed, RS.search_hits(parsed), RS.search_report(parsed), "search_responses")
 
 
 def ingest_track_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate recorded track lookups, land their entries, quarantine failed and corrupt ones."""
     parsed = RS.parse_tracks(read_table(spark, base_dir, "track_responses"))
-    return _land(spark, parsed, RS.track_entries(parsed), RS.tracks_report(parsed), "track_responses")
+    return _land(spark, base_dir, parsed, RS.track_entries(parsed), RS.tracks_report(parsed), "track_responses")
 
 
 def owners(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def owners(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per session, owner id and display name from its latest profile lookup (written, replacing)."""
-    path = table_path(spark, "user_dimension")
+    path = table_path(spark, "user_dimension", base_dir)
     owners(spark, base_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

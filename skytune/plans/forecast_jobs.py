@@ -111,11 +111,12 @@ def hourly_mood_grid(spark: SparkSession, base_dir: str) -> DataFrame:
                        "acousticness", "genres", "is_offline")
 
 
-def _ingest(spark: SparkSession, parsed: DataFrame, slots: DataFrame, name: str, count_name: str) -> DataFrame:
+def _ingest(spark: SparkSession, base_dir: str, parsed: DataFrame, slots: DataFrame, name: str,
+            count_name: str) -> DataFrame:
     """Write parsed slot rows (by issue_date), quarantine and status; return the status table."""
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        base = table_path(spark, name)
+        base = table_path(spark, name, base_dir)
         (slots.write.mode("overwrite").partitionBy("issue_date").parquet(f"{base}/slots"))
         quarantine = parsed.filter(F.col("status") != "ok").select(
             "payload_id", "location_id", "issue_date", "fetched_at", "status", "body")
@@ -129,14 +130,14 @@ def _ingest(spark: SparkSession, parsed: DataFrame, slots: DataFrame, name: str,
 def ingest_hourly_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate hourly payloads, land usable ones as slot rows and quarantine the rest."""
     parsed = FC.parse_hourly(_hourly(spark, base_dir))
-    return _ingest(spark, parsed, FC.hourly_slots(parsed).select(*FC.HOURLY_COLUMNS),
+    return _ingest(spark, base_dir, parsed, FC.hourly_slots(parsed).select(*FC.HOURLY_COLUMNS),
                    "hourly_payloads", "slot_count")
 
 
 def ingest_daily_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate daily payloads, land usable ones as day rows and quarantine the rest."""
     parsed = FC.parse_daily(_daily(spark, base_dir))
-    return _ingest(spark, parsed, FC.daily_slots(parsed).select(*FC.DAILY_COLUMNS),
+    return _ingest(spark, base_dir, parsed, FC.daily_slots(parsed).select(*FC.DAILY_COLUMNS),
                    "daily_payloads", "day_count")
 
 

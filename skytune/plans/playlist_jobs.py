@@ -135,7 +135,7 @@ def results(spark: SparkSession, base_dir: str, genre_source: str = "mood_table"
                               current_catalog(spark, base_dir), owners(spark, base_dir), genre_source)
 
 
-def _write_results(spark: SparkSession, res: DataFrame, name: str) -> DataFrame:
+def write_results(spark: SparkSession, base_dir: str, res: DataFrame, name: str) -> DataFrame:
     """Write results, playlist headers and items; return the results read back.
 
     Results are written once and the headers and items are derived from the
@@ -143,7 +143,7 @@ def _write_results(spark: SparkSession, res: DataFrame, name: str) -> DataFrame:
     request's local date and only the dates present are replaced, which makes
     a rerun over the same input leave all three tables unchanged.
     """
-    base = table_path(spark, name)
+    base = table_path(spark, name, base_dir)
     keep = P.RESULT_COLUMNS + ["local_date", "market", "condition", "description", "owner_id", "sample",
                                "sampled_count"]
     sinks.overwrite_partitions(res.select(*keep), f"{base}/results", ["local_date"])
@@ -156,13 +156,13 @@ def _write_results(spark: SparkSession, res: DataFrame, name: str) -> DataFrame:
 
 def generate_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end playlist job (mood-table genres); writes results, playlists and items."""
-    return _write_results(spark, results(spark, base_dir), "playlists_mood_table").select(*P.RESULT_COLUMNS)
+    return write_results(spark, base_dir, results(spark, base_dir), "playlists_mood_table").select(*P.RESULT_COLUMNS)
 
 
 def generate_playlists_profile_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end playlist job where pools search the profile's own seed genres."""
     res = results(spark, base_dir, "profile")
-    return _write_results(spark, res, "playlists_profile").select(*P.RESULT_COLUMNS)
+    return write_results(spark, base_dir, res, "playlists_profile").select(*P.RESULT_COLUMNS)
 
 
 def playlist_header(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,8 +172,8 @@ def playlist_header(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Persist created playlists (headers and ordered items) and return the items read back."""
-    _write_results(spark, results(spark, base_dir), "playlists_mood_table")
-    items = spark.read.parquet(f"{table_path(spark, 'playlists_mood_table')}/playlist_items")
+    write_results(spark, base_dir, results(spark, base_dir), "playlists_mood_table")
+    items = spark.read.parquet(f"{table_path(spark, 'playlists_mood_table', base_dir)}/playlist_items")
     return items.select("playlist_id", "position", "uri")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 
@@ -54,6 +55,15 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table inside the shared work folder."""
-    return f"{work_dir(spark)}/tables/{name}"
+def source_tag(source: str) -> str:
+    """Short stable tag of an input location, so outputs of different inputs never mix."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of a named output table inside the shared work folder.
+
+    With ``source`` (the input folder) the table is kept apart per input.
+    """
+    base = f"{work_dir(spark)}/tables/{name}"
+    return f"{base}/{source_tag(source)}" if source else base

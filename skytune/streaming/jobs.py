@@ -30,7 +30,7 @@ from skytune.operators import mood as M
 from skytune.operators import playlists as P
 from skytune.operators import state as ST
 from skytune.operators import weather as W
-from skytune.session import work_dir
+from skytune.session import source_tag, work_dir
 from skytune.sources import catalog as CAT
 from skytune.sources import forecasts as FC
 from skytune.sources import requests as RQ
@@ -39,9 +39,13 @@ from skytune.sources import sinks
 from skytune.sources.tables import read_table, stream_table, table_file
 
 
-def stream_dir(spark: SparkSession, name: str) -> str:
-    """Folder of a stream's checkpoint and output tables inside the shared work folder."""
-    return f"{work_dir(spark)}/streams/{name}"
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of a stream's checkpoint and output tables inside the shared work folder.
+
+    One folder per input location: restarting on the same input resumes from
+    its checkpoint, another input never mixes into its tables.
+    """
+    return f"{work_dir(spark)}/streams/{name}/{source_tag(source)}"
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -71,7 +75,7 @@ def _source(spark, base_dir, name, source, files_per_batch):
 def stream_dedupe_requests(spark: SparkSession, base_dir: str, source: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
     """Land the request feed continuously, one row per request_id, partitioned by local_date."""
-    out = stream_dir(spark, "dedupe_requests")
+    out = stream_dir(spark, "dedupe_requests", source or base_dir)
     table = f"{out}/requests"
 
     def handle(batch, _):
@@ -84,7 +88,7 @@ def stream_dedupe_requests(spark: SparkSession, base_dir: str, source: str | Non
 def stream_mood_profiles(spark: SparkSession, base_dir: str, source: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Profile station readings as they arrive; copies of a reading give no second row."""
-    out = stream_dir(spark, "mood_profiles")
+    out = stream_dir(spark, "mood_profiles", source or base_dir)
     table = f"{out}/profiles"
     cols = ["obs_id", "location_id", "local_ts", "mood", "valence", "energy", "tempo", "acousticness",
             "genres", "track_limit", "is_offline"]
@@ -101,7 +105,7 @@ def stream_mood_profiles(spark: SparkSession, base_dir: str, source: str | None
 def stream_ingest_hourly_payloads(spark: SparkSession, base_dir: str, source: str | None = None,
                                   files_per_batch: int | None = None) -> DataFrame:
     """Parse hourly payloads as they land into slot rows; quarantine failed and corrupt ones."""
-    out = stream_dir(spark, "ingest_hourly_payloads")
+    out = stream_dir(spark, "ingest_hourly_payloads", source or base_dir)
     slots, quarantine = f"{out}/slots", f"{out}/quarantine"
 
     def handle(batch, _):
@@ -137,7 +141,7 @@ def _merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str,
 def stream_latest_conditions(spark: SparkSession, base_dir: str, source: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Latest reading and mood per place: greatest (local_ts, received_at, obs_id) wins."""
-    out = stream_dir(spark, "latest_conditions")
+    out = stream_dir(spark, "latest_conditions", source or base_dir)
     table = f"{out}/current"
     order = ["local_ts", "received_at", "obs_id"]
 
@@ -157,7 +161,7 @@ def stream_latest_conditions(spark: SparkSession, base_dir: str, source: str | N
 def stream_catalog_merge(spark: SparkSession, base_dir: str, source: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Apply the catalog change feed continuously; removals are kept as tombstones."""
-    out = stream_dir(spark, "catalog_merge")
+    out = stream_dir(spark, "catalog_merge", source or base_dir)
     table = f"{out}/state"
 
     def handle(batch, _):
@@ -172,7 +176,7 @@ def stream_catalog_merge(spark: SparkSession, base_dir: str, source: str | None
 def stream_user_dimension(spark: SparkSession, base_dir: str, source: str | None = None,
                           files_per_batch: int | None = None) -> DataFrame:
     """Keep the owner dimension current: per session the latest lookup, failed or not."""
-    out = stream_dir(spark, "user_dimension")
+    out = stream_dir(spark, "user_dimension", source or base_dir)
     table = f"{out}/dimension"
 
     def handle(batch, _):
@@ -196,7 +200,7 @@ def stream_generate_activity(spark: SparkSession, base_dir: str, source: str | N
     replacing those partitions of the activity table; a replayed batch
     recounts the same dates and gives the same counts.
     """
-    out = stream_dir(spark, "generate_activity")
+    out = stream_dir(spark, "generate_activity", source or base_dir)
     seen, activity = f"{out}/seen", f"{out}/activity"
 
     def handle(batch, _):
@@ -264,7 +268,7 @@ def stream_playlists(spark: SparkSession, base_dir: str, source: str | None = No
     so a batch replayed after a failure completes the missing writes without
     doubling any.
     """
-    out = stream_dir(spark, "playlists")
+    out = stream_dir(spark, "playlists", source or base_dir)
     results_t, headers_t, items_t = f"{out}/results", f"{out}/playlists", f"{out}/playlist_items"
     hours, pools, owners = _serving_inputs(spark, base_dir, out)
 
@@ -300,8 +304,8 @@ def stream_session_state(spark: SparkSession, base_dir: str, source: str | None
     upserts the updated sessions into the state table.
     """
     stream_playlists(spark, base_dir, source, files_per_batch)
-    out = stream_dir(spark, "session_state")
-    results_path = f"{stream_dir(spark, 'playlists')}/results"
+    out = stream_dir(spark, "session_state", source or base_dir)
+    results_path = f"{stream_dir(spark, 'playlists', source or base_dir)}/results"
     schema = spark.read.parquet(results_path).schema
     results = spark.readStream.schema(schema).parquet(results_path)
     events = results.select("session_id", "request_id", "local_ts",
