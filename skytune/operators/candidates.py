@@ -137,17 +137,26 @@ def sample_key(seed: int, request_id: Column, uri: Column) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), request_id.cast("string"), F.lit(":"), uri))
 
 
+SORT_SEPARATOR = "\u0001"   # sorts below every character of a uri
+
+
 def sample_from_pool(df: DataFrame, n: int = R.DESIRED_COUNT, seed: int = R.SEED,
                      pool_col: str = "pool", out: str = "sample") -> DataFrame:
     """Reproducible sample of up to ``n`` distinct pool entries per request row.
 
-    Entries are ordered by ``sample_key`` (ties by uri) and the first ``n`` kept.
-    The order depends only on seed, request and uri, so retries and any
+    Entries are ordered by ``sample_key`` (ties by uri) and the first ``n``
+    kept.  The order depends only on seed, request and uri, so retries and any
     partitioning give the same sample.
+
+    Each entry becomes one sortable string, digest + uri + separator + index:
+    the fixed-width digest compares first, then the uri, and the index finds
+    the entry again.  Sorting plain strings is several times cheaper than
+    sorting structs with a comparator.
     """
     rid = F.col("request_id")
-    keyed = F.transform(pool_col, lambda e: F.struct(sample_key(seed, rid, e["uri"]).alias("k"),
-                                                     e["uri"].alias("u"), e.alias("e")))
-    picked = F.slice(F.array_sort(keyed), 1, n)
-    return df.withColumn(out, F.coalesce(F.transform(picked, lambda x: x["e"]),
-                                         F.array().cast(df.schema[pool_col].dataType)))
+    keys = F.transform(pool_col, lambda e, i: F.concat(sample_key(seed, rid, e["uri"]), e["uri"],
+                                                        F.lit(SORT_SEPARATOR), i.cast("string")))
+    picked = F.slice(F.array_sort(keys), 1, n)
+    entries = F.transform(picked, lambda k: F.get(F.col(pool_col),
+                                                  F.substring_index(k, SORT_SEPARATOR, -1).cast("int")))
+    return df.withColumn(out, F.coalesce(entries, F.array().cast(df.schema[pool_col].dataType)))

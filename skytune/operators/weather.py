@@ -18,7 +18,11 @@ from skytune.sources import forecasts
 
 
 def distinct_observations(obs: DataFrame) -> DataFrame:
-    """Redelivered copies share their obs_id and are whole-row copies: keep one."""
+    """Redelivered copies share their obs_id and are whole-row copies: keep one.
+
+    Deduplicated by key rather than by whole row: grouping on a double column
+    would normalise -0.0 to 0.0 and change its label.
+    """
     return obs.dropDuplicates(["obs_id"])
 
 
@@ -69,7 +73,7 @@ def clean_observations(obs: DataFrame) -> DataFrame:
 def generate_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests whose action is exactly 'generate'; a null market reads as AT."""
     return (requests.filter(F.col("action") == "generate")
-                    .dropDuplicates(["request_id"])
+                    .distinct()
                     .withColumn("market", F.coalesce(F.col("market"), F.lit(R.DEFAULT_MARKET))))
 
 

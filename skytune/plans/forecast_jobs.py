@@ -174,7 +174,7 @@ def offline_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def serve_forecast_requests(spark: SparkSession, base_dir: str, days: int = 5) -> DataFrame:
     """Answer each forecast click with its place's five-day forecast of that local day."""
     clicks = (read_table(spark, base_dir, "requests").filter(F.col("action") == "forecast")
-              .dropDuplicates(["request_id"])
+              .distinct()
               .select("request_id", "location_id", F.to_date("local_ts").alias("issue_date")))
     report = _report_labels(latest_daily_rows(_daily(spark, base_dir), days)).select(
         "location_id", "issue_date", "slot", "date_label", "condition", "temp_label")

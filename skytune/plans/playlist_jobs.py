@@ -224,7 +224,7 @@ def approx_distinct_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _state_events(spark, base_dir):
     res = results(spark, base_dir)
-    resets = (_requests(spark, base_dir).filter(F.col("action") == "reset").dropDuplicates(["request_id"]))
+    resets = (_requests(spark, base_dir).filter(F.col("action") == "reset").distinct())
     return ST.state_events(res, resets)
 
 
@@ -242,7 +242,7 @@ def preview_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def serve_preview_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer each preview click with the tiles of the session's state at that click."""
-    clicks = (_requests(spark, base_dir).filter(F.col("action") == "preview").dropDuplicates(["request_id"])
+    clicks = (_requests(spark, base_dir).filter(F.col("action") == "preview").distinct()
               .select("request_id", "session_id", "local_ts"))
     at_click = ST.state_at_clicks(_state_events(spark, base_dir), clicks)
     rows = at_click.select("request_id", F.posexplode_outer("preview").alias("p", "s"))

@@ -10,20 +10,6 @@ REQUEST_COLUMNS = ["request_id", "session_id", "location_id", "local_ts", "recei
 
 def clean_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (copies are whole-row copies), plus ``local_date``."""
-    return (requests.dropDuplicates(["request_id"])
+    return (requests.distinct()
                     .withColumn("local_date", F.to_date("local_ts"))
                     .select(*REQUEST_COLUMNS))
-
-
-def new_requests(batch: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """Rows of ``batch`` whose request_id is not yet in ``landed``.
-
-    ``landed`` is pruned to the local dates present in the batch, so only
-    those partitions of the landed table are read.
-    """
-    fresh = clean_requests(batch)
-    if landed is None:
-        return fresh
-    dates = fresh.select("local_date").distinct()
-    seen = landed.select("request_id", "local_date").join(F.broadcast(dates), "local_date", "left_semi")
-    return fresh.join(seen.select("request_id"), "request_id", "left_anti")

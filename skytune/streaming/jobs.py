@@ -250,7 +250,7 @@ def serve_requests(batch: DataFrame, hours: DataFrame, pools: DataFrame, owners:
     res = P.finish(P.sample_requests(prof, pools), owners)
     generated = res.select(*STREAM_RESULT_COLUMNS, "local_ts", "local_date", "description", "condition",
                            "owner_id", "sample")
-    resets = (batch.filter(F.col("action") == "reset").dropDuplicates(["request_id"])
+    resets = (batch.filter(F.col("action") == "reset").distinct()
               .withColumn("local_date", F.to_date("local_ts")))
     null = {c: generated.schema[c].dataType for c in generated.columns}
     reset_rows = resets.select(
@@ -273,7 +273,7 @@ def stream_playlists(spark: SparkSession, base_dir: str, source: str | None = No
     hours, pools, owners = _serving_inputs(spark, base_dir, out)
 
     def handle(batch, _):
-        todo = batch.filter(F.col("action").isin("generate", "reset")).dropDuplicates(["request_id"])
+        todo = batch.filter(F.col("action").isin("generate", "reset")).distinct()
         todo = todo.withColumn("local_date", F.to_date("local_ts"))
         if sinks.exists(spark, results_t):
             dates = F.broadcast(todo.select("local_date").distinct())
