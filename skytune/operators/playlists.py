@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from skytune import rules as R
 from skytune.functions import previews
+from skytune.functions.arrays import explode_positions
 from skytune.operators import candidates as C
 from skytune.operators.mood import mood_profile, resolve_mood_genres
 from skytune.operators.weather import current_conditions
@@ -102,21 +103,29 @@ def finish(sampled: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -
 
 def playlist_results(requests: DataFrame, hourly_payloads: DataFrame, catalog: DataFrame,
                      owners: DataFrame, genre_source: str = "mood_table", seed: int = R.SEED,
-                     n: int = R.DESIRED_COUNT, minimum: int = R.MIN_TRACKS) -> DataFrame:
+                     n: int = R.DESIRED_COUNT, minimum: int = R.MIN_TRACKS,
+                     materialize_pools=None) -> DataFrame:
     """Every distinct generate request with its full result (wide form).
 
     ``catalog`` is the current catalog and ``owners`` the user dimension
     (session_id, owner_id).  Besides ``RESULT_COLUMNS`` the frame keeps the
     request, observation and sample columns for the writers and reports.
+
+    ``materialize_pools`` (DataFrame -> DataFrame), when given, stores the
+    pool table before the requests are joined to it.  The pool key is heavily
+    skewed (most requests share a market), so the join should be a broadcast:
+    a stored table lets the planner decide that from its real size.
     """
     profiled = profiled_requests(requests, hourly_payloads, genre_source)
     pool_table = build_pool_table(request_pools(profiled), catalog, n)
+    if materialize_pools is not None:
+        pool_table = materialize_pools(pool_table)
     return finish(sample_requests(profiled, pool_table, n, seed), owners, minimum)
 
 
 def sample_rows(results: DataFrame) -> DataFrame:
     """(request_id, position, uri) of every request's sample, in sample order."""
-    rows = results.select("request_id", F.posexplode("sample").alias("p", "e"))
+    rows = explode_positions(results, F.col("sample"), ["request_id"])
     return rows.select("request_id", (F.col("p") + 1).cast("int").alias("position"),
                        F.col("e.uri").alias("uri"))
 
@@ -124,7 +133,7 @@ def sample_rows(results: DataFrame) -> DataFrame:
 def preview_rows(results: DataFrame, minimum: int = R.MIN_TRACKS) -> DataFrame:
     """Preview rows of every request whose sample passes the minimum."""
     passing = results.filter(F.col("sampled_count") >= minimum)
-    rows = passing.select("request_id", F.posexplode(preview_of(F.col("sample"))).alias("p", "e"))
+    rows = explode_positions(passing, preview_of(F.col("sample")), ["request_id"])
     return rows.select("request_id", (F.col("p") + 1).cast("int").alias("position"),
                        "e.artist", "e.title", "e.image_url")
 
@@ -142,7 +151,7 @@ def playlist_header(results: DataFrame, name_prefix: str = "City Mix", name_suff
 def playlist_items(results: DataFrame) -> DataFrame:
     """Ordered items of each created playlist."""
     created = results.filter(F.col("status") == R.STATUS_CREATED)
-    rows = created.select(F.col("request_id").alias("playlist_id"), "local_date",
-                          F.posexplode("sample").alias("p", "e"))
+    rows = explode_positions(created.withColumnRenamed("request_id", "playlist_id"), F.col("sample"),
+                             ["playlist_id", "local_date"])
     return rows.select("playlist_id", (F.col("p") + 1).cast("int").alias("position"),
                        F.col("e.uri").alias("uri"), "local_date")

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skytune.functions import previews
+from skytune.functions.arrays import explode_positions
 from skytune.session import table_path
 from skytune.sources import catalog as CAT
 from skytune.sources import requests as RQ
@@ -105,7 +106,7 @@ def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 def encode_previews(spark: SparkSession, base_dir: str) -> DataFrame:
     """'artist|title|image_url' of every non-null track entry, at its position."""
     parsed = RS.parse_tracks(read_table(spark, base_dir, "track_responses"))
-    rows = parsed.filter(F.col("status") == "ok").select("response_id", F.posexplode("tracks").alias("p", "t"))
+    rows = explode_positions(parsed, F.when(F.col("status") == "ok", F.col("tracks")), ["response_id"], "p", "t")
     rows = rows.filter(F.col("t").isNotNull())
     return rows.select("response_id", (F.col("p") + 1).cast("int").alias("position"),
                        previews.encode_struct(RS.entry_details(F.col("t"))).alias("encoded"))
@@ -114,10 +115,9 @@ def encode_previews(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_previews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tiles decoded from each response's list of encoded previews; malformed entries dropped."""
     parsed = RS.parse_tracks(read_table(spark, base_dir, "track_responses"))
-    ok = parsed.filter(F.col("status") == "ok")
     encoded = F.transform(F.filter("tracks", lambda t: t.isNotNull()),
                           lambda t: previews.encode_struct(RS.entry_details(t)))
-    rows = ok.select("response_id", F.posexplode(encoded).alias("p", "s"))
+    rows = explode_positions(parsed, F.when(F.col("status") == "ok", encoded), ["response_id"], "p", "s")
     return decode_rows(rows, "response_id")
 
 

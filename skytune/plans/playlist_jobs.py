@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skytune import rules as R
+from skytune.functions.arrays import explode_positions
 from skytune.operators import candidates as C
 from skytune.operators import playlists as P
 from skytune.operators import state as ST
 from skytune.operators.weather import generate_requests
 from skytune.plans.catalog_jobs import CURRENT_CATALOG_CTE, current_catalog, decode_rows, owners
-from skytune.session import table_path
+from skytune.session import materialize, table_path
 from skytune.sources import sinks
 from skytune.sources.tables import read_table
 
@@ -104,7 +105,8 @@ def pool_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _neutral_samples(spark, base_dir):
     gen = generate_requests(_requests(spark, base_dir)).withColumn("pool_genres", _lit_genres(NEUTRAL_GENRES))
-    pool_table = P.build_pool_table(neutral_pools(spark, base_dir), current_catalog(spark, base_dir))
+    pool_table = materialize(spark, P.build_pool_table(neutral_pools(spark, base_dir),
+                                                       current_catalog(spark, base_dir)), "pools")
     return P.sample_requests(gen.select("request_id", "session_id", *C.POOL), pool_table)
 
 
@@ -132,7 +134,8 @@ def preview_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 def results(spark: SparkSession, base_dir: str, genre_source: str = "mood_table") -> DataFrame:
     """Wide results of every distinct generate request (lazy)."""
     return P.playlist_results(_requests(spark, base_dir), read_table(spark, base_dir, "hourly_payloads"),
-                              current_catalog(spark, base_dir), owners(spark, base_dir), genre_source)
+                              current_catalog(spark, base_dir), owners(spark, base_dir), genre_source,
+                              materialize_pools=lambda df: materialize(spark, df, "pools"))
 
 
 def write_results(spark: SparkSession, base_dir: str, res: DataFrame, name: str) -> DataFrame:
@@ -236,7 +239,7 @@ def latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Track tiles decoded from each session's latest preview."""
     state = latest_state(spark, base_dir)
-    rows = state.select("session_id", F.posexplode("preview").alias("p", "s"))
+    rows = explode_positions(state, F.col("preview"), ["session_id"], "p", "s")
     return decode_rows(rows, "session_id")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -67,3 +68,16 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     """
     base = f"{work_dir(spark)}/tables/{name}"
     return f"{base}/{source_tag(source)}" if source else base
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a (small) intermediate result to the shared work folder and read it back.
+
+    This cuts the lineage, so the result is computed once however often it is
+    used, and gives the planner the real on-disk size: a join against it is
+    broadcast only when that size is under ``spark.sql.autoBroadcastJoinThreshold``
+    and falls back to a shuffle join (split by AQE when skewed) otherwise.
+    """
+    path = f"{work_dir(spark)}/stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from skytune.functions.arrays import explode_positions
 from skytune.functions.conditions import condition_of
 from skytune.schemas import DAILY_BODY, HOURLY_BODY
 
@@ -81,10 +82,14 @@ def _code_at(codes: Column, slot: Column) -> Column:
     return F.get(codes, slot).try_cast("int")
 
 
+def _usable_time() -> Column:
+    return F.when((F.col("status") == "ok") & ~F.col("null_value"), F.col("time"))
+
+
 def hourly_slots(parsed: DataFrame) -> DataFrame:
     """Pivot parsed hourly payloads to one row per entry of ``time``."""
-    usable = parsed.filter((F.col("status") == "ok") & ~F.col("null_value"))
-    rows = usable.select("*", F.posexplode("time").alias("slot", "slot_time"))
+    keep = ["payload_id", "location_id", "issue_date", "fetched_at", "temps", "codes", "winds"]
+    rows = explode_positions(parsed, _usable_time(), keep, "slot", "slot_time")
     return rows.select(
         "payload_id", "location_id", "issue_date", "fetched_at",
         F.col("slot").cast("int").alias("slot"), F.col("slot_time").alias("time"),
@@ -95,8 +100,8 @@ def hourly_slots(parsed: DataFrame) -> DataFrame:
 
 def daily_slots(parsed: DataFrame) -> DataFrame:
     """Pivot parsed daily payloads to one row per day, with its condition."""
-    usable = parsed.filter((F.col("status") == "ok") & ~F.col("null_value"))
-    rows = usable.select("*", F.posexplode("time").alias("slot", "date"))
+    keep = ["payload_id", "location_id", "issue_date", "fetched_at", "tmax", "tmin", "codes"]
+    rows = explode_positions(parsed, _usable_time(), keep, "slot", "date")
     code = _code_at(F.col("codes"), F.col("slot"))
     return rows.select(
         "payload_id", "location_id", "issue_date", "fetched_at",

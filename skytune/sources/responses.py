@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from skytune import rules as R
+from skytune.functions.arrays import explode_positions
 from skytune.schemas import SEARCH_BODY, TRACKS_BODY, USER_BODY
 
 
@@ -39,8 +40,8 @@ def parse_search(responses: DataFrame) -> DataFrame:
 
 def search_hits(parsed: DataFrame) -> DataFrame:
     """One row per kept item, with its 1-based position among kept items."""
-    rows = parsed.filter(F.col("status") == "ok").select(
-        "response_id", "query", "market", "fetched_at", F.posexplode("items").alias("pos", "uri"))
+    rows = explode_positions(parsed, F.when(F.col("status") == "ok", F.col("items")),
+                             ["response_id", "query", "market", "fetched_at"], "pos", "uri")
     return rows.select("response_id", "query", "market", "fetched_at",
                        (F.col("pos") + 1).cast("int").alias("position"), "uri")
 
@@ -82,8 +83,8 @@ def track_entries(parsed: DataFrame) -> DataFrame:
 
     Null entries keep their position with null details and ``valid`` false.
     """
-    rows = parsed.filter(F.col("status") == "ok").select(
-        "response_id", "fetched_at", F.posexplode("tracks").alias("pos", "t"))
+    rows = explode_positions(parsed, F.when(F.col("status") == "ok", F.col("tracks")),
+                             ["response_id", "fetched_at"], "pos", "t")
     t = F.col("t")
     d = entry_details(t)
     n_artists = F.coalesce(F.size(t["artists"]), F.lit(0))
