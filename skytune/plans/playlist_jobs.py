@@ -192,10 +192,14 @@ def _created_items(spark, base_dir):
 
 
 def track_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of created playlists containing each track, and how often it opens one."""
+    """Number of created playlists containing each track, and how often it opens one.
+
+    A sample holds distinct tracks, so a track is at most once per playlist and
+    a plain count (partially aggregated per map task) counts playlists.
+    """
     items = _created_items(spark, base_dir)
     return items.groupBy("uri").agg(
-        F.count_distinct("playlist_id").alias("playlists"),
+        F.count(F.lit(1)).alias("playlists"),
         F.count(F.when(F.col("position") == 1, 1)).alias("first_position_1"))
 
 
