@@ -182,3 +182,35 @@ def serve_forecast_requests(spark: SparkSession, base_dir: str, days: int = 5) -
     return j.select("request_id", "slot", "date_label", "condition", "temp_label",
                     F.when(F.col("slot").isNull(), F.lit("Forecast unavailable")).alias("message"))
 
+
+
+def forecast_error(forecast_rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per place and lead day, how the forecast slots compare with the readings of the same hour.
+
+    ``forecast_rows`` are slot rows (location_id, issue_date, time, temperature,
+    weather_code, wind_speed) and ``readings`` one current reading per place
+    and hour (``clean_observations``).  The join key is (place, local hour),
+    which spreads every place over its hours.
+    """
+    slots = forecast_rows.select(
+        "location_id", "issue_date",
+        F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd'T'HH:mm")).cast("timestamp_ntz").alias("local_ts"),
+        F.col("temperature").alias("f_temp"), F.col("wind_speed").alias("f_wind"),
+        condition_of(F.col("weather_code")).alias("f_cond"))
+    obs = readings.select("location_id", "local_ts", F.col("temperature").alias("o_temp"),
+                          F.col("wind_speed").alias("o_wind"), condition_of(F.col("weather_code")).alias("o_cond"))
+    pairs = slots.filter(F.col("local_ts").isNotNull()).join(obs, ["location_id", "local_ts"])
+    pairs = pairs.withColumn("lead_days", F.datediff(F.to_date("local_ts"), F.col("issue_date")))
+    return pairs.groupBy("location_id", "lead_days").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(F.col("f_temp") - F.col("o_temp"))).alias("temperature_mae"),
+        F.avg(F.abs(F.col("f_wind") - F.col("o_wind"))).alias("wind_mae"),
+        F.avg((F.col("f_cond") == F.col("o_cond")).cast("double")).alias("condition_match"))
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast quality per place and lead day: latest hourly forecasts against later station readings."""
+    parsed = FC.parse_hourly(_hourly(spark, base_dir))
+    rows = FC.latest_slots(parsed, FC.hourly_slot_array(parsed), lambda s: s["time"].isNotNull())
+    readings = W.clean_observations(read_table(spark, base_dir, "observations"))
+    return forecast_error(rows, readings)

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from skytune.operators import weather as W
+from skytune.plans.forecast_jobs import forecast_error
 from skytune.sources import forecasts as FC
 from skytune.sources import responses as RS
 
@@ -155,3 +156,16 @@ def test_payload_latest_fetch_wins_ties_by_larger_id(spark):
     rows = [(1, 1, D0, T0, "a"), (2, 1, D0, T0, "b"), (3, 1, D0, T0 - dt.timedelta(hours=1), "c")]
     df = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
     assert [r.payload_id for r in FC.latest_payloads(df).select("payload_id").collect()] == [2]
+
+
+def test_forecast_error_against_readings(spark):
+    slots = spark.createDataFrame([
+        (1, D0, "2026-02-01T10:00", 5.0, 0, 10.0), (1, D0, "2026-02-02T10:00", 7.0, 61, 20.0),
+        (1, D0, "2026-02-02T11:00", 1.0, 0, 1.0), (1, D0, "junk", 1.0, 0, 1.0)],
+        "location_id bigint, issue_date date, time string, temperature double, weather_code int, wind_speed double")
+    readings = spark.createDataFrame([
+        (1, dt.datetime(2026, 2, 1, 10), 4.0, 1, 12.0), (1, dt.datetime(2026, 2, 2, 10), 7.5, 63, 18.0)],
+        "location_id bigint, local_ts timestamp_ntz, temperature double, weather_code int, wind_speed double")
+    got = {r.lead_days: r for r in forecast_error(slots, readings).collect()}
+    assert (got[0].hours, got[0].temperature_mae, got[0].wind_mae, got[0].condition_match) == (1, 1.0, 2.0, 0.0)
+    assert (got[1].hours, got[1].temperature_mae, got[1].wind_mae, got[1].condition_match) == (1, 0.5, 2.0, 1.0)
