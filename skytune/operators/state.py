@@ -39,15 +39,31 @@ def latest_state(events: DataFrame) -> DataFrame:
 def state_at_clicks(events: DataFrame, clicks: DataFrame) -> DataFrame:
     """For each click (request_id, session_id, local_ts), the session's state just before it.
 
-    Events and clicks are merged per session in (local_ts, request_id) order
-    and each click takes the last event before it.  Returns request_id and
-    preview (null without an earlier event).
+    The as-of lookup is split so that no task holds a whole session:
+
+    1. within each (session, local day), events and clicks are merged in
+       (local_ts, request_id) order and a click takes the last event before it;
+    2. a click with no earlier event that day takes the session's last event of
+       an earlier day, found by carrying each day's last event forward over one
+       row per (session, day).
+
+    Returns request_id and preview (null without an earlier event).
     """
-    ev = events.select("session_id", "local_ts", "request_id",
-                       F.struct("request_id", "preview").alias("ev"), F.lit(False).alias("is_click"))
-    ck = clicks.select("session_id", "local_ts", "request_id",
-                       F.lit(None).cast(ev.schema["ev"].dataType).alias("ev"), F.lit(True).alias("is_click"))
-    w = (Window.partitionBy("session_id").orderBy("local_ts", "request_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = ev.unionByName(ck).withColumn("before", F.last("ev", ignorenulls=True).over(w))
-    return merged.filter(F.col("is_click")).select("request_id", F.col("before.preview").alias("preview"))
+    ev_type = events.select(F.struct("local_ts", "request_id", "preview").alias("ev")).schema["ev"].dataType
+    ev = events.select("session_id", "local_ts", "request_id", F.to_date("local_ts").alias("day"),
+                       F.struct("local_ts", "request_id", "preview").alias("ev"), F.lit(False).alias("is_click"))
+    ck = clicks.select("session_id", "local_ts", "request_id", F.to_date("local_ts").alias("day"),
+                       F.lit(None).cast(ev_type).alias("ev"), F.lit(True).alias("is_click"))
+    merged = ev.unionByName(ck)
+    same_day = (Window.partitionBy("session_id", "day").orderBy("local_ts", "request_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = merged.withColumn("before", F.last("ev", ignorenulls=True).over(same_day))
+    per_day = merged.groupBy("session_id", "day").agg(
+        F.max_by(F.col("ev"), F.struct(F.col("ev.local_ts"), F.col("ev.request_id"))).alias("day_last"))
+    earlier = (Window.partitionBy("session_id").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_day = per_day.withColumn("prev", F.last("day_last", ignorenulls=True).over(earlier)).select(
+        "session_id", "day", "prev")
+    at = merged.filter(F.col("is_click")).join(per_day, ["session_id", "day"], "left")
+    state = F.coalesce(F.col("before"), F.col("prev"))
+    return at.select("request_id", state["preview"].alias("preview"))

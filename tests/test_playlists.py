@@ -178,10 +178,16 @@ def test_latest_state_and_state_at_clicks(spark):
         3, "Clear | 1.0°C | Wind 2.0 km/h", None, None)
     assert (state[200].last_request_id, state[200].weather_description) == (2, None)
     clicks = spark.createDataFrame([(9, 100, base + dt.timedelta(minutes=1)), (8, 200, base - dt.timedelta(minutes=1)),
-                                    (7, 200, base + dt.timedelta(seconds=30))],
+                                    (7, 200, base + dt.timedelta(seconds=30)),
+                                    (6, 100, base + dt.timedelta(days=2)),      # no event that day: carries over
+                                    (4, 300, base)],                            # session without events
                                    "request_id bigint, session_id bigint, local_ts timestamp_ntz")
     at = {r.request_id: r.preview for r in ST.state_at_clicks(events, clicks).collect()}
-    assert at == {9: ["A|x|"], 8: None, 7: ["B|y|"]}
+    assert at == {9: ["A|x|"], 8: None, 7: ["B|y|"], 6: None, 4: None}
+    later = spark.createDataFrame([(10, 200, base + dt.timedelta(days=3))],
+                                  "request_id bigint, session_id bigint, local_ts timestamp_ntz")
+    one_day = ST.state_events(results.filter("request_id = 5"), resets.limit(0))
+    assert [r.preview for r in ST.state_at_clicks(one_day, later).collect()] == [["B|y|"]]
 
 
 def test_catalog_merge_keeps_tombstones(spark):
