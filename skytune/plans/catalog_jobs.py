@@ -180,3 +180,35 @@ USER_DIMENSION_SQL = f"""WITH {USERS_CTE}
 SELECT session_id, owner_id, display_name FROM read_users
 QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY fetched_at DESC, response_id DESC) = 1
 """
+
+SEARCH_CTE = """
+parsed AS (SELECT response_id, query, market, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM search_responses),
+shaped AS (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.tracks')) = 'OBJECT'
+                  AND json_type(json_extract(j, '$.tracks.items')) = 'ARRAY'
+                 THEN json_extract(j, '$.tracks.items') END AS items
+  FROM parsed),
+status AS (
+  SELECT *, CASE WHEN body IS NULL THEN 'failed' WHEN items IS NULL THEN 'corrupt' ELSE 'ok' END AS status
+  FROM shaped),
+elems AS (
+  SELECT response_id, query, market, fetched_at, i, json_extract(items, '$[' || i || ']') AS item
+  FROM (SELECT *, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i FROM status WHERE status = 'ok')),
+cut AS (
+  SELECT *, min(CASE WHEN json_type(item) = 'NULL' THEN i END) OVER (PARTITION BY response_id) AS first_null
+  FROM elems),
+hits AS (
+  SELECT response_id, query, market, fetched_at,
+         CAST(row_number() OVER (PARTITION BY response_id ORDER BY i) AS INTEGER) AS position,
+         json_extract_string(item, '$.uri') AS uri
+  FROM cut
+  WHERE (first_null IS NULL OR i < first_null) AND coalesce(json_extract_string(item, '$.uri'), '') <> '')"""
+
+READ_SEARCH_HITS_SQL = f"""WITH {SEARCH_CTE}
+SELECT response_id, query, market, fetched_at, position, uri FROM hits
+"""
+
+INGEST_SEARCH_RESPONSES_SQL = f"""WITH {SEARCH_CTE}
+SELECT s.response_id, s.query, s.market, s.status, CAST(coalesce(h.n, 0) AS INTEGER) AS hit_count
+FROM status s LEFT JOIN (SELECT response_id, count(*) AS n FROM hits GROUP BY response_id) h USING (response_id)
+"""

@@ -9,6 +9,7 @@ from skytune.functions import labels
 from skytune.functions.conditions import condition_of
 from skytune.operators import mood as M
 from skytune.operators import weather as W
+from skytune.plans.weather_jobs import condition_sql
 from skytune.session import table_path
 from skytune.sources import forecasts as FC
 from skytune.sources.tables import read_table
@@ -214,3 +215,55 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = FC.latest_slots(parsed, FC.hourly_slot_array(parsed), lambda s: s["time"].isNotNull())
     readings = W.clean_observations(read_table(spark, base_dir, "observations"))
     return forecast_error(rows, readings)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+DAILY_CTE = f"""
+parsed AS (SELECT payload_id, location_id, issue_date, fetched_at, body, TRY_CAST(body AS JSON) AS j
+           FROM daily_payloads),
+sec AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.daily')) = 'OBJECT'
+                       THEN json_extract(j, '$.daily') END AS d FROM parsed),
+keyed AS (
+  SELECT *, CASE WHEN json_type(json_extract(d, '$.time')) = 'ARRAY' THEN json_extract(d, '$.time') END AS t,
+         CASE WHEN json_exists(d, '$.weathercode') THEN 'weathercode'
+              WHEN json_exists(d, '$.weather_code') THEN 'weather_code' END AS code_key
+  FROM sec),
+arrays AS (
+  SELECT *, json_extract(d, '$.temperature_2m_max') AS mx, json_extract(d, '$.temperature_2m_min') AS mn,
+         json_extract(d, '$.' || code_key) AS cd,
+         CASE WHEN body IS NULL THEN 'failed' WHEN t IS NULL THEN 'corrupt' ELSE 'ok' END AS status
+  FROM keyed),
+usable AS (
+  SELECT * FROM arrays
+  WHERE status = 'ok'
+    AND NOT (json_exists(d, '$.temperature_2m_max') AND coalesce(json_type(mx), '') <> 'ARRAY')
+    AND NOT (json_exists(d, '$.temperature_2m_min') AND coalesce(json_type(mn), '') <> 'ARRAY')
+    AND NOT (code_key IS NOT NULL AND coalesce(json_type(cd), '') <> 'ARRAY')),
+days AS (
+  SELECT payload_id, location_id, issue_date, fetched_at, CAST(i AS INTEGER) AS slot,
+         json_extract_string(t, '$[' || i || ']') AS date,
+         TRY_CAST(json_extract_string(mx, '$[' || i || ']') AS DOUBLE) AS temp_max,
+         TRY_CAST(json_extract_string(mn, '$[' || i || ']') AS DOUBLE) AS temp_min,
+         CAST(trunc(TRY_CAST(json_extract_string(cd, '$[' || i || ']') AS DOUBLE)) AS INTEGER) AS weather_code
+  FROM (SELECT *, unnest(range(CAST(json_array_length(t) AS BIGINT))) AS i FROM usable)),
+classified AS (SELECT *, {condition_sql('weather_code')} AS condition FROM days)"""
+
+READ_DAILY_SQL = f"""WITH {DAILY_CTE}
+SELECT payload_id, location_id, issue_date, slot, date, temp_max, temp_min, weather_code, condition FROM classified
+"""
+
+FIVE_DAY_FORECAST_SQL = f"""WITH {DAILY_CTE},
+latest AS (
+  SELECT payload_id FROM daily_payloads
+  QUALIFY row_number() OVER (PARTITION BY location_id, issue_date ORDER BY fetched_at DESC, payload_id DESC) = 1),
+kept AS (
+  SELECT c.*, TRY_CAST(strptime(date, '%Y-%m-%d') AS DATE) AS d FROM classified c
+  WHERE payload_id IN (SELECT payload_id FROM latest))
+SELECT location_id, issue_date, slot, date, condition,
+       strftime(d, '%a %d %b') AS date_label,
+       CASE WHEN temp_max IS NULL OR temp_max = 0 THEN '0' ELSE printf('%.0f', temp_max) END || '° / '
+         || CASE WHEN temp_min IS NULL OR temp_min = 0 THEN '0' ELSE printf('%.0f', temp_min) END || '°'
+         AS temp_label
+FROM kept WHERE d IS NOT NULL AND d BETWEEN issue_date AND issue_date + INTERVAL 4 DAY
+"""

@@ -103,7 +103,8 @@ def mood_mix_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------
 
-def _condition_sql(code: str) -> str:
+def condition_sql(code: str) -> str:
+    """SQL CASE expression classifying a weather-code column."""
     arms = " ".join(f"WHEN {code} IN ({', '.join(map(str, codes))}) THEN '{name}'"
                     for name, codes in CONDITION_CODES.items())
     return f"CASE {arms} ELSE 'Neutral' END"
@@ -118,7 +119,7 @@ obs AS (SELECT DISTINCT * FROM observations),
 flag AS (SELECT *, (temperature IS NULL OR wind_speed IS NULL) AS off FROM obs),
 offline AS (
   SELECT obs_id, location_id, local_ts, weather_code, off AS is_offline,
-         CASE WHEN off THEN 'Neutral' ELSE {_condition_sql('weather_code')} END AS condition,
+         CASE WHEN off THEN 'Neutral' ELSE {condition_sql('weather_code')} END AS condition,
          CASE WHEN off THEN CAST(15.0 AS DOUBLE) ELSE temperature END AS temperature,
          CASE WHEN off THEN CAST(10.0 AS DOUBLE) ELSE wind_speed END AS wind_speed,
          CASE WHEN off THEN 12 ELSE hour END AS hour
@@ -169,7 +170,7 @@ profile AS (
   FROM targets)"""
 
 CLASSIFY_CONDITION_SQL = f"""
-SELECT DISTINCT obs_id, weather_code, {_condition_sql('weather_code')} AS condition FROM observations
+SELECT DISTINCT obs_id, weather_code, {condition_sql('weather_code')} AS condition FROM observations
 """
 
 DAY_PART_SQL = """
