@@ -219,51 +219,183 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------
 
-DAILY_CTE = f"""
-parsed AS (SELECT payload_id, location_id, issue_date, fetched_at, body, TRY_CAST(body AS JSON) AS j
-           FROM daily_payloads),
-sec AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.daily')) = 'OBJECT'
-                       THEN json_extract(j, '$.daily') END AS d FROM parsed),
+def payload_sql(table: str, section: str, first: str, second: str, code_keys: tuple[str, str]) -> str:
+    """CTEs parsing one landed forecast table: status, arrays, flags, then one row per slot (``slots``)."""
+    k1, k2 = code_keys
+    return f"""
+parsed AS (SELECT payload_id, location_id, issue_date, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM {table}),
+sec AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.{section}')) = 'OBJECT'
+                       THEN json_extract(j, '$.{section}') END AS d FROM parsed),
 keyed AS (
   SELECT *, CASE WHEN json_type(json_extract(d, '$.time')) = 'ARRAY' THEN json_extract(d, '$.time') END AS t,
-         CASE WHEN json_exists(d, '$.weathercode') THEN 'weathercode'
-              WHEN json_exists(d, '$.weather_code') THEN 'weather_code' END AS code_key
+         CASE WHEN json_exists(d, '$.{k1}') THEN '{k1}' WHEN json_exists(d, '$.{k2}') THEN '{k2}' END AS ck
   FROM sec),
 arrays AS (
-  SELECT *, json_extract(d, '$.temperature_2m_max') AS mx, json_extract(d, '$.temperature_2m_min') AS mn,
-         json_extract(d, '$.' || code_key) AS cd,
+  SELECT *, json_extract(d, '$.{first}') AS v1, json_extract(d, '$.{second}') AS v2,
+         json_extract(d, '$.' || ck) AS cd,
          CASE WHEN body IS NULL THEN 'failed' WHEN t IS NULL THEN 'corrupt' ELSE 'ok' END AS status
   FROM keyed),
-usable AS (
-  SELECT * FROM arrays
-  WHERE status = 'ok'
-    AND NOT (json_exists(d, '$.temperature_2m_max') AND coalesce(json_type(mx), '') <> 'ARRAY')
-    AND NOT (json_exists(d, '$.temperature_2m_min') AND coalesce(json_type(mn), '') <> 'ARRAY')
-    AND NOT (code_key IS NOT NULL AND coalesce(json_type(cd), '') <> 'ARRAY')),
-days AS (
+flags AS (
+  SELECT *,
+    (json_exists(d, '$.{first}') AND coalesce(json_type(v1), '') <> 'ARRAY')
+    OR (json_exists(d, '$.{second}') AND coalesce(json_type(v2), '') <> 'ARRAY')
+    OR (ck IS NOT NULL AND coalesce(json_type(cd), '') <> 'ARRAY') AS null_value,
+    CAST(json_array_length(t) AS INTEGER) AS n,
+    coalesce(json_type(v1), '') <> 'ARRAY' OR json_array_length(v1) < json_array_length(t)
+    OR coalesce(json_type(v2), '') <> 'ARRAY' OR json_array_length(v2) < json_array_length(t)
+    OR coalesce(json_type(cd), '') <> 'ARRAY' OR json_array_length(cd) < json_array_length(t) AS short
+  FROM arrays),
+payload_status AS (
+  SELECT payload_id, location_id, issue_date, status,
+         CASE WHEN status = 'ok' THEN n END AS n, CASE WHEN status = 'ok' THEN ck END AS code_key,
+         CASE WHEN status = 'ok' THEN short END AS short
+  FROM flags),
+slots AS (
   SELECT payload_id, location_id, issue_date, fetched_at, CAST(i AS INTEGER) AS slot,
-         json_extract_string(t, '$[' || i || ']') AS date,
-         TRY_CAST(json_extract_string(mx, '$[' || i || ']') AS DOUBLE) AS temp_max,
-         TRY_CAST(json_extract_string(mn, '$[' || i || ']') AS DOUBLE) AS temp_min,
+         json_extract_string(t, '$[' || i || ']') AS time,
+         TRY_CAST(json_extract_string(v1, '$[' || i || ']') AS DOUBLE) AS v1,
+         TRY_CAST(json_extract_string(v2, '$[' || i || ']') AS DOUBLE) AS v2,
          CAST(trunc(TRY_CAST(json_extract_string(cd, '$[' || i || ']') AS DOUBLE)) AS INTEGER) AS weather_code
-  FROM (SELECT *, unnest(range(CAST(json_array_length(t) AS BIGINT))) AS i FROM usable)),
-classified AS (SELECT *, {condition_sql('weather_code')} AS condition FROM days)"""
+  FROM (SELECT *, unnest(range(CAST(json_array_length(t) AS BIGINT))) AS i FROM flags
+        WHERE status = 'ok' AND NOT null_value))"""
+
+
+LATEST_SQL = """
+  SELECT payload_id FROM {table}
+  QUALIFY row_number() OVER (PARTITION BY location_id, issue_date ORDER BY fetched_at DESC, payload_id DESC) = 1"""
+
+HOURLY_CTE = payload_sql("hourly_payloads", "hourly", "temperature_2m", "wind_speed_10m",
+                         ("weather_code", "weathercode")) + """,
+hourly AS (SELECT payload_id, location_id, issue_date, fetched_at, slot, time, v1 AS temperature, weather_code,
+                  v2 AS wind_speed FROM slots)"""
+
+DAILY_CTE = payload_sql("daily_payloads", "daily", "temperature_2m_max", "temperature_2m_min",
+                        ("weathercode", "weather_code")) + f""",
+classified AS (SELECT payload_id, location_id, issue_date, fetched_at, slot, time AS date, v1 AS temp_max,
+                      v2 AS temp_min, weather_code, {condition_sql('weather_code')} AS condition FROM slots)"""
+
+TEMP_LABEL_SQL = """CASE WHEN temp_max IS NULL OR temp_max = 0 THEN '0' ELSE printf('%.0f', temp_max) END || '° / '
+         || CASE WHEN temp_min IS NULL OR temp_min = 0 THEN '0' ELSE printf('%.0f', temp_min) END || '°'"""
+
+DATE_LABEL_SQL = "coalesce(strftime(TRY_CAST(strptime(date, '%Y-%m-%d') AS DATE), '%a %d %b'), date)"
 
 READ_DAILY_SQL = f"""WITH {DAILY_CTE}
 SELECT payload_id, location_id, issue_date, slot, date, temp_max, temp_min, weather_code, condition FROM classified
 """
 
-FIVE_DAY_FORECAST_SQL = f"""WITH {DAILY_CTE},
-latest AS (
-  SELECT payload_id FROM daily_payloads
-  QUALIFY row_number() OVER (PARTITION BY location_id, issue_date ORDER BY fetched_at DESC, payload_id DESC) = 1),
-kept AS (
+FIVE_DAY_CTE = DAILY_CTE + f""",
+latest AS ({LATEST_SQL.format(table="daily_payloads")}),
+five AS (
   SELECT c.*, TRY_CAST(strptime(date, '%Y-%m-%d') AS DATE) AS d FROM classified c
-  WHERE payload_id IN (SELECT payload_id FROM latest))
-SELECT location_id, issue_date, slot, date, condition,
-       strftime(d, '%a %d %b') AS date_label,
-       CASE WHEN temp_max IS NULL OR temp_max = 0 THEN '0' ELSE printf('%.0f', temp_max) END || '° / '
-         || CASE WHEN temp_min IS NULL OR temp_min = 0 THEN '0' ELSE printf('%.0f', temp_min) END || '°'
-         AS temp_label
-FROM kept WHERE d IS NOT NULL AND d BETWEEN issue_date AND issue_date + INTERVAL 4 DAY
+  WHERE payload_id IN (SELECT payload_id FROM latest)),
+five_kept AS (SELECT * FROM five WHERE d IS NOT NULL AND d BETWEEN issue_date AND issue_date + INTERVAL 4 DAY)"""
+
+FIVE_DAY_FORECAST_SQL = f"""WITH {FIVE_DAY_CTE}
+SELECT location_id, issue_date, slot, date, condition, {DATE_LABEL_SQL} AS date_label, {TEMP_LABEL_SQL} AS temp_label
+FROM five_kept
+"""
+
+READ_HOURLY_SQL = f"""WITH {HOURLY_CTE}
+SELECT payload_id, location_id, issue_date, slot, time, temperature, weather_code, wind_speed FROM hourly
+"""
+
+HOURS_FOR_DATE_SQL = f"""WITH {HOURLY_CTE}
+SELECT payload_id, location_id, issue_date, slot, time, temperature, weather_code, wind_speed FROM hourly
+WHERE starts_with(time, '2026-02-14')
+"""
+
+FORECAST_HORIZON_SQL = f"""WITH {DAILY_CTE}
+SELECT payload_id, location_id, issue_date, slot, date, temp_max, temp_min, weather_code, condition
+FROM classified
+WHERE TRY_CAST(strptime(date, '%Y-%m-%d') AS DATE) BETWEEN issue_date AND issue_date + INTERVAL 4 DAY
+"""
+
+FORECAST_REPORT_SQL = f"""WITH {DAILY_CTE}
+SELECT payload_id, slot, {DATE_LABEL_SQL} AS date_label, {TEMP_LABEL_SQL} AS temp_label FROM classified
+"""
+
+DAILY_CONDITION_CALENDAR_SQL = f"""WITH {FIVE_DAY_CTE}
+SELECT location_id, d AS date, issue_date, condition, temp_max, temp_min, weather_code FROM five_kept
+QUALIFY row_number() OVER (PARTITION BY location_id, d ORDER BY issue_date DESC) = 1
+"""
+
+HOURLY_FORECAST_DAY_SQL = f"""WITH {HOURLY_CTE},
+latest AS ({LATEST_SQL.format(table="hourly_payloads")})
+SELECT location_id, issue_date, slot, time, temperature, weather_code, wind_speed FROM hourly
+WHERE payload_id IN (SELECT payload_id FROM latest) AND starts_with(time, '2026-02-14')
+  AND TRY_CAST(strptime(substr(time, 1, 10), '%Y-%m-%d') AS DATE) BETWEEN issue_date AND issue_date + INTERVAL 4 DAY
+"""
+
+SERVE_FORECAST_REQUESTS_SQL = f"""WITH {FIVE_DAY_CTE},
+clicks AS (SELECT DISTINCT request_id, location_id, CAST(local_ts AS DATE) AS issue_date FROM requests
+           WHERE action = 'forecast'),
+report AS (SELECT location_id, issue_date, slot, {DATE_LABEL_SQL} AS date_label, condition,
+                  {TEMP_LABEL_SQL} AS temp_label FROM five_kept)
+SELECT request_id, slot, date_label, condition, temp_label,
+       CASE WHEN slot IS NULL THEN 'Forecast unavailable' END AS message
+FROM clicks LEFT JOIN report USING (location_id, issue_date)
+"""
+
+INGEST_HOURLY_PAYLOADS_SQL = "WITH " + payload_sql("hourly_payloads", "hourly", "temperature_2m", "wind_speed_10m",
+                                                   ("weather_code", "weathercode")) + """
+SELECT payload_id, location_id, issue_date, status, n AS slot_count, code_key, short FROM payload_status
+"""
+
+INGEST_DAILY_PAYLOADS_SQL = "WITH " + payload_sql("daily_payloads", "daily", "temperature_2m_max",
+                                                  "temperature_2m_min", ("weathercode", "weather_code")) + """
+SELECT payload_id, location_id, issue_date, status, n AS day_count, code_key, short FROM payload_status
+"""
+
+PAYLOAD_HEALTH_SQL = f"""
+WITH h AS ({INGEST_HOURLY_PAYLOADS_SQL.replace("WITH ", "WITH ", 1)}),
+d AS ({INGEST_DAILY_PAYLOADS_SQL}),
+both_sources AS (SELECT 'hourly' AS source, issue_date, status, short, code_key FROM h
+                 UNION ALL SELECT 'daily', issue_date, status, short, code_key FROM d)
+SELECT source, issue_date, count(*) AS payloads, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'corrupt') AS corrupt,
+       count(*) FILTER (WHERE status = 'ok' AND short) AS short,
+       count(*) FILTER (WHERE status = 'ok' AND code_key IS NULL) AS missing_code
+FROM both_sources GROUP BY source, issue_date
+"""
+
+CONDITIONS_CTE = payload_sql("hourly_payloads", "hourly", "temperature_2m", "wind_speed_10m",
+                             ("weather_code", "weathercode")) + f""",
+latest AS (SELECT * FROM flags
+           QUALIFY row_number() OVER (PARTITION BY location_id, issue_date
+                                      ORDER BY fetched_at DESC, payload_id DESC) = 1),
+gen AS (SELECT DISTINCT request_id, session_id, location_id, local_ts FROM requests WHERE action = 'generate'),
+joined AS (
+  SELECT g.request_id, g.session_id, g.location_id, g.local_ts, hour(g.local_ts) AS h, l.status, l.v1, l.v2, l.cd
+  FROM gen g LEFT JOIN latest l ON l.location_id = g.location_id AND l.issue_date = CAST(g.local_ts AS DATE)),
+read AS (
+  SELECT *, TRY_CAST(json_extract_string(v1, '$[' || h || ']') AS DOUBLE) AS t,
+         TRY_CAST(json_extract_string(v2, '$[' || h || ']') AS DOUBLE) AS w,
+         CAST(trunc(TRY_CAST(json_extract_string(cd, '$[' || h || ']') AS DOUBLE)) AS INTEGER) AS c
+  FROM joined),
+judged AS (
+  SELECT *, coalesce(status = 'ok'
+                     AND json_type(v1) = 'ARRAY' AND json_array_length(v1) > h
+                     AND json_type(v2) = 'ARRAY' AND json_array_length(v2) > h
+                     AND json_type(cd) = 'ARRAY' AND json_array_length(cd) > h
+                     AND t IS NOT NULL AND w IS NOT NULL, false) AS usable
+  FROM read),
+conditions AS (
+  SELECT request_id, session_id, location_id, local_ts,
+         CASE WHEN usable THEN h ELSE 12 END AS hour, CASE WHEN usable THEN c END AS weather_code,
+         CASE WHEN usable THEN t ELSE CAST(15.0 AS DOUBLE) END AS temperature,
+         CASE WHEN usable THEN w ELSE CAST(10.0 AS DOUBLE) END AS wind_speed,
+         CASE WHEN usable THEN {condition_sql('c')} ELSE 'Neutral' END AS condition,
+         NOT usable AS is_offline
+  FROM judged)"""
+
+CURRENT_CONDITIONS_SQL = f"""WITH {CONDITIONS_CTE}
+SELECT request_id, session_id, location_id, hour, weather_code, temperature, wind_speed, condition, is_offline
+FROM conditions
+"""
+
+OFFLINE_RATE_SQL = f"""WITH {CONDITIONS_CTE}
+SELECT location_id, CAST(local_ts AS DATE) AS local_date, count(*) AS requests,
+       count(*) FILTER (WHERE is_offline) AS offline,
+       CAST(count(*) FILTER (WHERE is_offline) AS DOUBLE) / count(*) AS offline_share
+FROM conditions GROUP BY ALL
 """
