@@ -159,18 +159,18 @@ FROM requests
 """
 
 USERS_CTE = """
-parsed AS (SELECT response_id, session_id, fetched_at, TRY_CAST(body AS JSON) AS j FROM user_responses),
-users AS (
+user_parsed AS (SELECT response_id, session_id, fetched_at, TRY_CAST(body AS JSON) AS j FROM user_responses),
+user_rows AS (
   SELECT response_id, session_id, fetched_at, coalesce(json_type(j), '') <> 'OBJECT' AS failed,
          CASE WHEN json_type(j) = 'OBJECT' THEN j END AS body
-  FROM parsed),
+  FROM user_parsed),
 read_users AS (
   SELECT response_id, session_id, fetched_at,
          CASE WHEN failed THEN NULL ELSE json_extract_string(body, '$.id') END AS owner_id,
          CASE WHEN failed THEN 'Guest'
               WHEN json_exists(body, '$.display_name') THEN json_extract_string(body, '$.display_name')
               ELSE 'Music Lover' END AS display_name
-  FROM users)"""
+  FROM user_rows)"""
 
 READ_USERS_SQL = f"""WITH {USERS_CTE}
 SELECT response_id, session_id, fetched_at, owner_id, display_name FROM read_users
@@ -212,3 +212,56 @@ INGEST_SEARCH_RESPONSES_SQL = f"""WITH {SEARCH_CTE}
 SELECT s.response_id, s.query, s.market, s.status, CAST(coalesce(h.n, 0) AS INTEGER) AS hit_count
 FROM status s LEFT JOIN (SELECT response_id, count(*) AS n FROM hits GROUP BY response_id) h USING (response_id)
 """
+
+TRACKS_CTE = """
+parsed AS (SELECT response_id, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM track_responses),
+shaped AS (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.tracks')) = 'ARRAY'
+                 THEN json_extract(j, '$.tracks') END AS tr
+  FROM parsed),
+status AS (SELECT *, CASE WHEN body IS NULL THEN 'failed' WHEN tr IS NULL THEN 'corrupt' ELSE 'ok' END AS status
+           FROM shaped),
+entries AS (
+  SELECT response_id, fetched_at, i, json_extract(tr, '$[' || i || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(tr) AS BIGINT))) AS i FROM status WHERE status = 'ok')),
+parts AS (
+  SELECT *, json_type(e) = 'NULL' AS is_null, json_extract(e, '$.artists') AS artists,
+         json_extract(e, '$.album.images') AS images
+  FROM entries),
+details AS (
+  SELECT response_id, fetched_at, CAST(i + 1 AS INTEGER) AS position, is_null,
+         json_extract_string(e, '$.uri') AS uri, json_extract_string(e, '$.name') AS title,
+         CASE WHEN json_type(artists) = 'ARRAY' AND json_array_length(artists) > 0
+              THEN json_extract_string(artists, '$[0].name') END AS artist,
+         CASE WHEN is_null THEN NULL
+              WHEN json_type(images) = 'ARRAY' AND json_array_length(images) > 0
+              THEN json_extract_string(images, '$[' || (json_array_length(images) - 1) || '].url')
+              ELSE '' END AS image_url,
+         NOT is_null AND json_type(artists) = 'ARRAY' AND json_array_length(artists) > 0 AS valid
+  FROM parts),
+encoded AS (
+  SELECT response_id, position,
+         coalesce(artist, 'None') || '|' || coalesce(title, 'None') || '|' || coalesce(image_url, 'None') AS encoded
+  FROM details WHERE NOT is_null)"""
+
+READ_TRACKS_SQL = f"""WITH {TRACKS_CTE}
+SELECT response_id, fetched_at, position, uri, artist, title, image_url, valid FROM details
+"""
+
+INGEST_TRACK_RESPONSES_SQL = f"""WITH {TRACKS_CTE}
+SELECT s.response_id, s.status, CAST(coalesce(c.n, 0) AS INTEGER) AS track_entries,
+       CAST(coalesce(c.z, 0) AS INTEGER) AS null_entries
+FROM status s LEFT JOIN (SELECT response_id, count(*) FILTER (WHERE NOT is_null) AS n,
+                                count(*) FILTER (WHERE is_null) AS z FROM details GROUP BY response_id) c
+USING (response_id)
+"""
+
+ENCODE_PREVIEWS_SQL = f"""WITH {TRACKS_CTE}
+SELECT response_id, position, encoded FROM encoded
+"""
+
+DECODE_PREVIEWS_SQL = f"""WITH {TRACKS_CTE},
+listed AS (SELECT response_id, CAST(row_number() OVER (PARTITION BY response_id ORDER BY position) AS INTEGER)
+                  AS position, string_split(encoded, '|') AS p FROM encoded)
+SELECT response_id, position, p[1] AS artist, p[2] AS title, p[3] AS image_url FROM listed WHERE len(p) = 3
+"""

@@ -17,7 +17,9 @@ from skytune.operators import candidates as C
 from skytune.operators import playlists as P
 from skytune.operators import state as ST
 from skytune.operators.weather import generate_requests
-from skytune.plans.catalog_jobs import CURRENT_CATALOG_CTE, current_catalog, decode_rows, owners
+from skytune.plans.catalog_jobs import CURRENT_CATALOG_CTE, USERS_CTE, current_catalog, decode_rows, owners
+from skytune.plans.forecast_jobs import CONDITIONS_CTE
+from skytune.plans.weather_jobs import profile_sql
 from skytune.session import materialize, table_path
 from skytune.sources import sinks
 from skytune.sources.tables import read_table
@@ -313,14 +315,15 @@ cands AS (SELECT * FROM stage0 UNION ALL SELECT * FROM stage1),
 firsts AS (SELECT market, uri, min((stage, genre_pos, position)) AS o FROM cands GROUP BY market, uri),
 pool AS (SELECT market, uri, CAST(row_number() OVER (PARTITION BY market ORDER BY o) AS INTEGER) AS pool_position
          FROM firsts),
-gen AS (SELECT DISTINCT request_id, coalesce(market, 'AT') AS market FROM requests WHERE action = 'generate'),
+gen_market AS (SELECT DISTINCT request_id, coalesce(market, 'AT') AS market FROM requests
+               WHERE action = 'generate'),
 sample AS (
   SELECT request_id, CAST(position AS INTEGER) AS position, uri FROM (
-    SELECT gen.request_id, pool.uri,
-           row_number() OVER (PARTITION BY gen.request_id
-                              ORDER BY md5('{R.SEED}:' || CAST(gen.request_id AS VARCHAR) || ':' || pool.uri),
+    SELECT g.request_id, pool.uri,
+           row_number() OVER (PARTITION BY g.request_id
+                              ORDER BY md5('{R.SEED}:' || CAST(g.request_id AS VARCHAR) || ':' || pool.uri),
                                        pool.uri) AS position
-    FROM gen JOIN pool USING (market))
+    FROM gen_market g JOIN pool USING (market))
   WHERE position <= {R.DESIRED_COUNT})"""
 
 TOP_UP_CANDIDATES_SQL = f"""WITH {POOL_CTE}
@@ -351,7 +354,7 @@ n AS (SELECT request_id, count(*) AS c FROM sample GROUP BY request_id)
 SELECT request_id, CAST(coalesce(c, 0) AS INTEGER) AS track_count, coalesce(c, 0) >= {R.MIN_TRACKS} AS accepted,
        CASE WHEN coalesce(c, 0) < {R.MIN_TRACKS}
             THEN 'Not enough tracks (' || CAST(coalesce(c, 0) AS VARCHAR) || ').' END AS message
-FROM (SELECT DISTINCT request_id FROM gen) LEFT JOIN n USING (request_id)
+FROM (SELECT DISTINCT request_id FROM gen_market) LEFT JOIN n USING (request_id)
 """
 
 APPROX_DISTINCT_SESSIONS_SQL = """
@@ -360,3 +363,119 @@ SELECT location_id, CAST(local_ts AS DATE) AS local_date,
 FROM (SELECT DISTINCT * FROM requests WHERE action = 'generate')
 GROUP BY ALL
 """
+
+RESULTS_CTE = f"""{CONDITIONS_CTE},
+described AS (
+  SELECT c.*, CASE WHEN is_offline THEN 'Offline Mode'
+                   ELSE condition || ' | ' || printf('%.1f', temperature) || '°C | Wind '
+                        || printf('%.1f', wind_speed) || ' km/h' END AS description,
+         coalesce(r.market, 'AT') AS market
+  FROM conditions c JOIN (SELECT DISTINCT request_id, market FROM requests) r USING (request_id)),
+{profile_sql("described")},
+{POOL_CTE},
+{USERS_CTE},
+owners AS (SELECT session_id, owner_id FROM read_users
+           QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY fetched_at DESC, response_id DESC) = 1),
+counted AS (SELECT request_id, count(*) AS n FROM sample GROUP BY request_id),
+shown AS (
+  SELECT s.request_id, s.position, s.uri,
+         CASE WHEN len(c.artists) > 0 THEN c.artists[1] END AS artist, c.title,
+         CASE WHEN len(c.images) > 0 THEN c.images[-1] ELSE '' END AS image_url
+  FROM sample s JOIN cat c USING (uri) WHERE s.position <= {R.PREVIEW_COUNT}),
+previews AS (
+  SELECT request_id,
+         CASE WHEN bool_or(artist IS NULL) THEN ['System|Preview Unavailable|']
+              ELSE list(artist || '|' || title || '|' || image_url ORDER BY position) END AS preview
+  FROM shown GROUP BY request_id),
+results AS (
+  SELECT p.request_id, p.session_id, p.local_ts, CAST(p.local_ts AS DATE) AS local_date, p.market, p.condition,
+         p.description, p.mood, p.is_offline, p.valence, p.energy, p.tempo, p.genres, o.owner_id,
+         CAST(coalesce(k.n, 0) AS INTEGER) AS n, v.preview AS sample_preview,
+         CASE WHEN coalesce(k.n, 0) < {R.MIN_TRACKS}
+              THEN 'Not enough tracks (' || CAST(coalesce(k.n, 0) AS VARCHAR) || ').'
+              WHEN o.owner_id IS NULL THEN 'Creation Error' ELSE 'Playlist Created!' END AS status
+  FROM profile p LEFT JOIN owners o USING (session_id) LEFT JOIN counted k USING (request_id)
+       LEFT JOIN previews v USING (request_id))"""
+
+GENERATE_PLAYLISTS_SQL = f"""WITH {RESULTS_CTE}
+SELECT request_id, session_id, status, mood, is_offline,
+       CASE WHEN status = 'Playlist Created!' THEN valence END AS valence,
+       CASE WHEN status = 'Playlist Created!' THEN energy END AS energy,
+       CASE WHEN status = 'Playlist Created!' THEN CAST(trunc(tempo) AS INTEGER) END AS tempo_int,
+       CASE WHEN status = 'Playlist Created!' THEN genres[1:3] END AS genres,
+       CASE WHEN status = 'Playlist Created!' THEN n END AS track_count,
+       CASE WHEN status = 'Playlist Created!' THEN sample_preview END AS preview
+FROM results
+"""
+
+PLAYLIST_HEADER_SQL = f"""WITH {RESULTS_CTE}
+SELECT request_id AS playlist_id, owner_id, 'City Mix: ' || condition || ' (AT)' AS name,
+       'Weather: ' || description || ' | Mood: ' || mood AS description, true AS public
+FROM results WHERE status = 'Playlist Created!'
+"""
+
+WRITE_PLAYLISTS_SQL = f"""WITH {RESULTS_CTE}
+SELECT s.request_id AS playlist_id, s.position, s.uri
+FROM sample s JOIN results r USING (request_id) WHERE r.status = 'Playlist Created!'
+"""
+
+PLAYLIST_STATUS_SUMMARY_SQL = f"""WITH {RESULTS_CTE}
+SELECT local_date, market, status, count(*) AS requests, count(*) FILTER (WHERE is_offline) AS offline
+FROM results GROUP BY ALL
+"""
+
+TRACK_EXPOSURE_SQL = f"""WITH {RESULTS_CTE}
+SELECT s.uri, count(DISTINCT s.request_id) AS playlists, count(*) FILTER (WHERE s.position = 1) AS first_position_1
+FROM sample s JOIN results r USING (request_id) WHERE r.status = 'Playlist Created!' GROUP BY s.uri
+"""
+
+PREVIEW_TRACKS_SQL = f"""WITH {RESULTS_CTE}
+SELECT request_id, position, artist, title, image_url FROM (
+  SELECT request_id, CAST(1 AS INTEGER) AS position, 'System' AS artist, 'Preview Unavailable' AS title,
+         '' AS image_url
+  FROM shown GROUP BY request_id HAVING bool_or(artist IS NULL)
+  UNION ALL
+  SELECT request_id, CAST(position AS INTEGER), artist, title, image_url FROM shown
+  WHERE request_id IN (SELECT request_id FROM shown GROUP BY request_id HAVING NOT bool_or(artist IS NULL)))
+WHERE request_id IN (SELECT request_id FROM counted WHERE n >= {R.MIN_TRACKS})
+"""
+
+LATEST_STATE_CTE = f"""{RESULTS_CTE},
+events AS (
+  SELECT session_id, request_id, local_ts, description AS weather_description,
+         CASE WHEN status = 'Playlist Created!' THEN mood END AS mood,
+         CASE WHEN status = 'Playlist Created!' THEN sample_preview END AS preview
+  FROM results
+  UNION ALL
+  SELECT DISTINCT session_id, request_id, local_ts, NULL, NULL, NULL FROM requests WHERE action = 'reset'),
+state AS (
+  SELECT session_id, request_id AS last_request_id, weather_description, mood, preview FROM events
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY local_ts DESC, request_id DESC) = 1)"""
+
+LATEST_STATE_SQL = f"""WITH {LATEST_STATE_CTE}
+SELECT session_id, last_request_id, weather_description, mood, preview FROM state
+"""
+
+PREVIEW_PANEL_SQL = f"""WITH {LATEST_STATE_CTE},
+entries AS (SELECT session_id, CAST(i AS INTEGER) AS position, string_split(preview[i], '|') AS p
+            FROM (SELECT session_id, preview, unnest(range(1, len(preview) + 1)) AS i FROM state
+                  WHERE preview IS NOT NULL))
+SELECT session_id, position, p[1] AS artist, p[2] AS title, p[3] AS image_url FROM entries WHERE len(p) = 3
+"""
+
+SERVE_PREVIEW_REQUESTS_SQL = f"""WITH {LATEST_STATE_CTE},
+clicks AS (SELECT DISTINCT request_id, session_id, local_ts FROM requests WHERE action = 'preview'),
+at_click AS (
+  SELECT c.request_id, e.preview FROM clicks c LEFT JOIN events e
+    ON e.session_id = c.session_id AND (e.local_ts < c.local_ts OR (e.local_ts = c.local_ts AND e.request_id < c.request_id))
+  QUALIFY row_number() OVER (PARTITION BY c.request_id ORDER BY e.local_ts DESC NULLS LAST, e.request_id DESC) = 1),
+entries AS (SELECT request_id, CAST(i AS INTEGER) AS position, string_split(preview[i], '|') AS p
+            FROM (SELECT request_id, preview, unnest(range(1, len(preview) + 1)) AS i FROM at_click
+                  WHERE preview IS NOT NULL)),
+tiles AS (SELECT request_id, position, p[1] AS artist, p[2] AS title, p[3] AS image_url, NULL AS message
+          FROM entries WHERE len(p) = 3)
+SELECT * FROM tiles
+UNION ALL
+SELECT request_id, NULL, NULL, NULL, NULL, 'Generate first!' FROM at_click
+WHERE request_id NOT IN (SELECT request_id FROM tiles)
+"""

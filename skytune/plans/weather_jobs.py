@@ -130,11 +130,13 @@ described AS (
                       || printf('%.1f', wind_speed) || ' km/h' END AS description
   FROM offline)"""
 
-PROFILE_CTE = OFFLINE_CTE + f""",
+def profile_sql(source: str) -> str:
+    """CTEs deriving day part, targets, genres and mood from a CTE of observations."""
+    return f"""
 parts AS (
   SELECT *, CASE WHEN hour BETWEEN 5 AND 11 THEN 'Morning' WHEN hour BETWEEN 12 AND 17 THEN 'Day'
                  WHEN hour BETWEEN 19 AND 22 THEN 'Evening' ELSE 'Night' END AS day_part
-  FROM described),
+  FROM {source}),
 base AS (
   SELECT *,
     CASE day_part WHEN 'Morning' THEN 0.5 - 0.2 WHEN 'Day' THEN 0.5 + 0.2
@@ -169,6 +171,9 @@ profile AS (
     20 AS track_limit
   FROM targets)"""
 
+
+PROFILE_CTE = OFFLINE_CTE + "," + profile_sql("described")
+
 CLASSIFY_CONDITION_SQL = f"""
 SELECT DISTINCT obs_id, weather_code, {condition_sql('weather_code')} AS condition FROM observations
 """
