@@ -265,3 +265,7 @@ listed AS (SELECT response_id, CAST(row_number() OVER (PARTITION BY response_id
                   AS position, string_split(encoded, '|') AS p FROM encoded)
 SELECT response_id, position, p[1] AS artist, p[2] AS title, p[3] AS image_url FROM listed WHERE len(p) = 3
 """
+
+STREAM_CATALOG_MERGE_SQL = f"""WITH {CURRENT_CATALOG_CTE}
+SELECT track_id, uri, title, popularity, markets, updated_at FROM cat
+"""

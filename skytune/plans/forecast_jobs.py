@@ -9,7 +9,7 @@ from skytune.functions import labels
 from skytune.functions.conditions import condition_of
 from skytune.operators import mood as M
 from skytune.operators import weather as W
-from skytune.plans.weather_jobs import condition_sql
+from skytune.plans.weather_jobs import condition_sql, profile_sql
 from skytune.session import table_path
 from skytune.sources import forecasts as FC
 from skytune.sources.tables import read_table
@@ -399,3 +399,37 @@ SELECT location_id, CAST(local_ts AS DATE) AS local_date, count(*) AS requests,
        CAST(count(*) FILTER (WHERE is_offline) AS DOUBLE) / count(*) AS offline_share
 FROM conditions GROUP BY ALL
 """
+
+HOURLY_MOOD_GRID_SQL = "WITH " + HOURLY_CTE + f""",
+latest AS ({LATEST_SQL.format(table="hourly_payloads")}),
+grid AS (
+  SELECT location_id, issue_date, slot, TRY_CAST(substr(time, 12, 2) AS INTEGER) AS clock_hour, temperature,
+         wind_speed, weather_code, (temperature IS NULL OR wind_speed IS NULL) AS is_offline
+  FROM hourly
+  WHERE payload_id IN (SELECT payload_id FROM latest) AND starts_with(time, strftime(issue_date, '%Y-%m-%d'))),
+observed AS (
+  SELECT location_id, issue_date, slot, is_offline, weather_code,
+         CASE WHEN is_offline THEN 'Neutral' ELSE {condition_sql('weather_code')} END AS condition,
+         CASE WHEN is_offline THEN 12 ELSE clock_hour END AS hour,
+         CASE WHEN is_offline THEN CAST(15.0 AS DOUBLE) ELSE temperature END AS temperature,
+         CASE WHEN is_offline THEN CAST(10.0 AS DOUBLE) ELSE wind_speed END AS wind_speed
+  FROM grid),
+{profile_sql("observed")}
+SELECT location_id, issue_date, slot, hour, mood, valence, energy, tempo, acousticness, genres, is_offline
+FROM profile
+"""
+
+FORECAST_ACCURACY_SQL = "WITH " + HOURLY_CTE + f""",
+latest AS ({LATEST_SQL.format(table="hourly_payloads")}),
+f AS (SELECT location_id, issue_date, TRY_CAST(strptime(time, '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS local_ts,
+             temperature AS f_temp, wind_speed AS f_wind, {condition_sql('weather_code')} AS f_cond
+      FROM hourly WHERE payload_id IN (SELECT payload_id FROM latest)),
+o AS (SELECT location_id, local_ts, temperature AS o_temp, wind_speed AS o_wind,
+             {condition_sql('weather_code')} AS o_cond
+      FROM (SELECT DISTINCT * FROM observations)
+      QUALIFY row_number() OVER (PARTITION BY location_id, local_ts ORDER BY received_at DESC, obs_id DESC) = 1)
+SELECT location_id, CAST(date_diff('day', issue_date, CAST(f.local_ts AS DATE)) AS INTEGER) AS lead_days,
+       count(*) AS hours, avg(abs(f_temp - o_temp)) AS temperature_mae, avg(abs(f_wind - o_wind)) AS wind_mae,
+       avg(CAST(f_cond = o_cond AS DOUBLE)) AS condition_match
+FROM f JOIN o USING (location_id, local_ts) GROUP BY ALL
+"""

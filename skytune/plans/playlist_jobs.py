@@ -479,3 +479,38 @@ UNION ALL
 SELECT request_id, NULL, NULL, NULL, NULL, 'Generate first!' FROM at_click
 WHERE request_id NOT IN (SELECT request_id FROM tiles)
 """
+
+ANY_GENRE_CANDIDATES_SQL = f"""WITH {CURRENT_CATALOG_CTE},
+mk AS (SELECT DISTINCT coalesce(market, 'AT') AS market FROM requests),
+lists AS (SELECT * FROM (VALUES {", ".join("(" + _genre_list_sql(g) + ")" for g in R.MOOD_GENRES.values())})
+          t(pool_genres)),
+tm AS (SELECT track_id, uri, popularity, genres, unnest(list_distinct(markets)) AS market FROM cat),
+matches AS (SELECT DISTINCT tm.market, array_to_string(l.pool_genres, ',') AS pool, tm.track_id, tm.uri, tm.popularity
+            FROM tm JOIN lists l ON list_has_any(tm.genres, l.pool_genres)
+            WHERE tm.market IN (SELECT market FROM mk))
+SELECT market, pool, CAST(position AS INTEGER) AS position, track_id, uri FROM (
+  SELECT *, row_number() OVER (PARTITION BY market, pool ORDER BY popularity DESC NULLS LAST, track_id) AS position
+  FROM matches)
+WHERE position <= {R.PER_SEARCH_LIMIT}
+"""
+
+APPROX_TOP_TRACKS_SQL = f"""WITH {RESULTS_CTE}
+SELECT s.uri, CAST(count(*) AS DOUBLE) AS playlists_estimate
+FROM sample s JOIN results r USING (request_id) WHERE r.status = 'Playlist Created!'
+GROUP BY s.uri ORDER BY count(*) DESC, s.uri LIMIT 100
+"""
+
+STREAM_PLAYLISTS_SQL = f"""WITH {RESULTS_CTE}
+SELECT request_id, session_id, 'generate' AS action, status, mood, is_offline,
+       CASE WHEN status = 'Playlist Created!' THEN n END AS track_count,
+       CASE WHEN status = 'Playlist Created!' THEN sample_preview END AS preview
+FROM results
+UNION ALL
+SELECT DISTINCT request_id, session_id, action, NULL, NULL, NULL, NULL, NULL FROM requests WHERE action = 'reset'
+"""
+
+STREAM_GENERATE_ACTIVITY_SQL = """
+SELECT location_id, date_trunc('hour', local_ts) AS window_start, count(DISTINCT request_id) AS generates,
+       count(DISTINCT session_id) AS sessions
+FROM requests WHERE action = 'generate' GROUP BY ALL
+"""

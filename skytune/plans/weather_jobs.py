@@ -240,3 +240,14 @@ SELECT location_id, CAST(local_ts AS DATE) AS local_date, mood, count(*) AS hour
        count(*) FILTER (WHERE is_offline) AS offline_hours
 FROM profile GROUP BY ALL
 """
+
+STREAM_LATEST_CONDITIONS_SQL = "WITH " + PROFILE_CTE.replace(
+    "obs AS (SELECT DISTINCT * FROM observations)",
+    """obs AS (SELECT DISTINCT * FROM observations
+           QUALIFY row_number() OVER (PARTITION BY location_id
+                                      ORDER BY local_ts DESC, received_at DESC, obs_id DESC) = 1)""").replace(
+    "  SELECT obs_id, location_id, local_ts, weather_code, off AS is_offline,",
+    "  SELECT obs_id, location_id, local_ts, weather_code, off AS is_offline, temperature AS t_raw,\n"
+    "         wind_speed AS w_raw,") + """
+SELECT location_id, obs_id, local_ts, t_raw AS temperature, w_raw AS wind_speed, mood, is_offline FROM profile
+"""
