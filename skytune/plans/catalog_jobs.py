@@ -182,26 +182,26 @@ QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY fetched_at DESC, res
 """
 
 SEARCH_CTE = """
-parsed AS (SELECT response_id, query, market, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM search_responses),
-shaped AS (
+s_parsed AS (SELECT response_id, query, market, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM search_responses),
+s_shaped AS (
   SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.tracks')) = 'OBJECT'
                   AND json_type(json_extract(j, '$.tracks.items')) = 'ARRAY'
                  THEN json_extract(j, '$.tracks.items') END AS items
-  FROM parsed),
-status AS (
+  FROM s_parsed),
+s_status AS (
   SELECT *, CASE WHEN body IS NULL THEN 'failed' WHEN items IS NULL THEN 'corrupt' ELSE 'ok' END AS status
-  FROM shaped),
-elems AS (
+  FROM s_shaped),
+s_elems AS (
   SELECT response_id, query, market, fetched_at, i, json_extract(items, '$[' || i || ']') AS item
-  FROM (SELECT *, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i FROM status WHERE status = 'ok')),
-cut AS (
+  FROM (SELECT *, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i FROM s_status WHERE status = 'ok')),
+s_cut AS (
   SELECT *, min(CASE WHEN json_type(item) = 'NULL' THEN i END) OVER (PARTITION BY response_id) AS first_null
-  FROM elems),
+  FROM s_elems),
 hits AS (
   SELECT response_id, query, market, fetched_at,
          CAST(row_number() OVER (PARTITION BY response_id ORDER BY i) AS INTEGER) AS position,
          json_extract_string(item, '$.uri') AS uri
-  FROM cut
+  FROM s_cut
   WHERE (first_null IS NULL OR i < first_null) AND coalesce(json_extract_string(item, '$.uri'), '') <> '')"""
 
 READ_SEARCH_HITS_SQL = f"""WITH {SEARCH_CTE}
@@ -210,25 +210,25 @@ SELECT response_id, query, market, fetched_at, position, uri FROM hits
 
 INGEST_SEARCH_RESPONSES_SQL = f"""WITH {SEARCH_CTE}
 SELECT s.response_id, s.query, s.market, s.status, CAST(coalesce(h.n, 0) AS INTEGER) AS hit_count
-FROM status s LEFT JOIN (SELECT response_id, count(*) AS n FROM hits GROUP BY response_id) h USING (response_id)
+FROM s_status s LEFT JOIN (SELECT response_id, count(*) AS n FROM hits GROUP BY response_id) h USING (response_id)
 """
 
 TRACKS_CTE = """
-parsed AS (SELECT response_id, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM track_responses),
-shaped AS (
+t_parsed AS (SELECT response_id, fetched_at, body, TRY_CAST(body AS JSON) AS j FROM track_responses),
+t_shaped AS (
   SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(json_extract(j, '$.tracks')) = 'ARRAY'
                  THEN json_extract(j, '$.tracks') END AS tr
-  FROM parsed),
-status AS (SELECT *, CASE WHEN body IS NULL THEN 'failed' WHEN tr IS NULL THEN 'corrupt' ELSE 'ok' END AS status
-           FROM shaped),
-entries AS (
+  FROM t_parsed),
+t_status AS (SELECT *, CASE WHEN body IS NULL THEN 'failed' WHEN tr IS NULL THEN 'corrupt' ELSE 'ok' END AS status
+           FROM t_shaped),
+t_entries AS (
   SELECT response_id, fetched_at, i, json_extract(tr, '$[' || i || ']') AS e
-  FROM (SELECT *, unnest(range(CAST(json_array_length(tr) AS BIGINT))) AS i FROM status WHERE status = 'ok')),
-parts AS (
+  FROM (SELECT *, unnest(range(CAST(json_array_length(tr) AS BIGINT))) AS i FROM t_status WHERE status = 'ok')),
+t_parts AS (
   SELECT *, json_type(e) = 'NULL' AS is_null, json_extract(e, '$.artists') AS artists,
          json_extract(e, '$.album.images') AS images
-  FROM entries),
-details AS (
+  FROM t_entries),
+t_details AS (
   SELECT response_id, fetched_at, CAST(i + 1 AS INTEGER) AS position, is_null,
          json_extract_string(e, '$.uri') AS uri, json_extract_string(e, '$.name') AS title,
          CASE WHEN json_type(artists) = 'ARRAY' AND json_array_length(artists) > 0
@@ -238,31 +238,31 @@ details AS (
               THEN json_extract_string(images, '$[' || (json_array_length(images) - 1) || '].url')
               ELSE '' END AS image_url,
          NOT is_null AND json_type(artists) = 'ARRAY' AND json_array_length(artists) > 0 AS valid
-  FROM parts),
-encoded AS (
+  FROM t_parts),
+t_encoded AS (
   SELECT response_id, position,
          coalesce(artist, 'None') || '|' || coalesce(title, 'None') || '|' || coalesce(image_url, 'None') AS encoded
-  FROM details WHERE NOT is_null)"""
+  FROM t_details WHERE NOT is_null)"""
 
 READ_TRACKS_SQL = f"""WITH {TRACKS_CTE}
-SELECT response_id, fetched_at, position, uri, artist, title, image_url, valid FROM details
+SELECT response_id, fetched_at, position, uri, artist, title, image_url, valid FROM t_details
 """
 
 INGEST_TRACK_RESPONSES_SQL = f"""WITH {TRACKS_CTE}
 SELECT s.response_id, s.status, CAST(coalesce(c.n, 0) AS INTEGER) AS track_entries,
        CAST(coalesce(c.z, 0) AS INTEGER) AS null_entries
-FROM status s LEFT JOIN (SELECT response_id, count(*) FILTER (WHERE NOT is_null) AS n,
-                                count(*) FILTER (WHERE is_null) AS z FROM details GROUP BY response_id) c
+FROM t_status s LEFT JOIN (SELECT response_id, count(*) FILTER (WHERE NOT is_null) AS n,
+                                count(*) FILTER (WHERE is_null) AS z FROM t_details GROUP BY response_id) c
 USING (response_id)
 """
 
 ENCODE_PREVIEWS_SQL = f"""WITH {TRACKS_CTE}
-SELECT response_id, position, encoded FROM encoded
+SELECT response_id, position, encoded FROM t_encoded
 """
 
 DECODE_PREVIEWS_SQL = f"""WITH {TRACKS_CTE},
 listed AS (SELECT response_id, CAST(row_number() OVER (PARTITION BY response_id ORDER BY position) AS INTEGER)
-                  AS position, string_split(encoded, '|') AS p FROM encoded)
+                  AS position, string_split(encoded, '|') AS p FROM t_encoded)
 SELECT response_id, position, p[1] AS artist, p[2] AS title, p[3] AS image_url FROM listed WHERE len(p) = 3
 """
 

@@ -364,15 +364,20 @@ FROM (SELECT DISTINCT * FROM requests WHERE action = 'generate')
 GROUP BY ALL
 """
 
-RESULTS_CTE = f"""{CONDITIONS_CTE},
+PROFILED_CTE = f"""{CONDITIONS_CTE},
 described AS (
   SELECT c.*, CASE WHEN is_offline THEN 'Offline Mode'
                    ELSE condition || ' | ' || printf('%.1f', temperature) || '°C | Wind '
                         || printf('%.1f', wind_speed) || ' km/h' END AS description,
          coalesce(r.market, 'AT') AS market
   FROM conditions c JOIN (SELECT DISTINCT request_id, market FROM requests) r USING (request_id)),
-{profile_sql("described")},
-{POOL_CTE},
+{profile_sql("described")}"""
+
+
+def results_sql(pools: str) -> str:
+    """Result CTEs over profiled requests, given CTEs defining ``cat`` and ``sample``."""
+    return f"""{PROFILED_CTE},
+{pools},
 {USERS_CTE},
 owners AS (SELECT session_id, owner_id FROM read_users
            QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY fetched_at DESC, response_id DESC) = 1),
@@ -397,7 +402,49 @@ results AS (
   FROM profile p LEFT JOIN owners o USING (session_id) LEFT JOIN counted k USING (request_id)
        LEFT JOIN previews v USING (request_id))"""
 
-GENERATE_PLAYLISTS_SQL = f"""WITH {RESULTS_CTE}
+
+PROFILE_POOL_CTE = f"""{CURRENT_CATALOG_CTE},
+plists AS (SELECT DISTINCT market, genres AS pool_genres FROM profile),
+pg AS (SELECT market, pool_genres, CAST(i AS INTEGER) AS genre_pos, pool_genres[i] AS genre
+       FROM (SELECT *, unnest(range(1, len(pool_genres) + 1)) AS i FROM plists)),
+tm AS (SELECT track_id, uri, popularity, genres, unnest(list_distinct(markets)) AS market FROM cat),
+tg AS (SELECT track_id, uri, popularity, market, unnest(list_distinct(genres)) AS genre FROM tm
+       WHERE market IN (SELECT market FROM plists)),
+gtop AS (
+  SELECT * FROM (
+    SELECT market, genre, track_id, uri,
+           row_number() OVER (PARTITION BY market, genre ORDER BY popularity DESC NULLS LAST, track_id) AS position
+    FROM tg WHERE (market, genre) IN (SELECT market, genre FROM pg))
+  WHERE position <= {R.PER_SEARCH_LIMIT}),
+stage0 AS (SELECT pg.market, pg.pool_genres, 0 AS stage, pg.genre_pos, g.position, g.uri
+           FROM pg JOIN gtop g USING (market, genre)),
+short AS (SELECT p.market, p.pool_genres FROM plists p
+          LEFT JOIN (SELECT market, pool_genres, count(*) AS n FROM stage0 GROUP BY ALL) c USING (market, pool_genres)
+          WHERE coalesce(n, 0) < {R.DESIRED_COUNT}),
+anyg AS (SELECT DISTINCT s.market, s.pool_genres, tm.track_id, tm.uri, tm.popularity
+         FROM short s JOIN tm ON tm.market = s.market AND list_has_any(tm.genres, s.pool_genres)),
+stage1 AS (
+  SELECT market, pool_genres, 1 AS stage, 0 AS genre_pos, position, uri FROM (
+    SELECT *, row_number() OVER (PARTITION BY market, pool_genres ORDER BY popularity DESC NULLS LAST, track_id)
+           AS position FROM anyg)
+  WHERE position <= {R.PER_SEARCH_LIMIT}),
+cands AS (SELECT * FROM stage0 UNION ALL SELECT * FROM stage1),
+firsts AS (SELECT market, pool_genres, uri, min((stage, genre_pos, position)) AS o FROM cands GROUP BY ALL),
+pool AS (SELECT market, pool_genres, uri,
+                row_number() OVER (PARTITION BY market, pool_genres ORDER BY o) AS pool_position FROM firsts),
+sample AS (
+  SELECT request_id, CAST(position AS INTEGER) AS position, uri FROM (
+    SELECT p.request_id, pool.uri,
+           row_number() OVER (PARTITION BY p.request_id
+                              ORDER BY md5('{R.SEED}:' || CAST(p.request_id AS VARCHAR) || ':' || pool.uri),
+                                       pool.uri) AS position
+    FROM profile p JOIN pool ON pool.market = p.market AND pool.pool_genres = p.genres)
+  WHERE position <= {R.DESIRED_COUNT})"""
+
+RESULTS_CTE = results_sql(POOL_CTE)
+PROFILE_RESULTS_CTE = results_sql(PROFILE_POOL_CTE)
+
+RESULT_SELECT = """
 SELECT request_id, session_id, status, mood, is_offline,
        CASE WHEN status = 'Playlist Created!' THEN valence END AS valence,
        CASE WHEN status = 'Playlist Created!' THEN energy END AS energy,
@@ -408,6 +455,10 @@ SELECT request_id, session_id, status, mood, is_offline,
 FROM results
 """
 
+GENERATE_PLAYLISTS_SQL = f"WITH {RESULTS_CTE}" + RESULT_SELECT
+
+GENERATE_PLAYLISTS_PROFILE_GENRES_SQL = f"WITH {PROFILE_RESULTS_CTE}" + RESULT_SELECT
+
 PLAYLIST_HEADER_SQL = f"""WITH {RESULTS_CTE}
 SELECT request_id AS playlist_id, owner_id, 'City Mix: ' || condition || ' (AT)' AS name,
        'Weather: ' || description || ' | Mood: ' || mood AS description, true AS public
