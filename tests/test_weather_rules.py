@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from skytune.operators import mood as M
@@ -114,3 +116,15 @@ def test_profile_summary_truncates_tempo_and_keeps_three_genres(spark):
     got = {r.obs_id: r for r in M.profile_summary(df).collect()}
     assert (got[1].tempo_int, got[1].summary_genres) == (125, ["a", "b", "c"])
     assert (got[2].tempo_int, got[2].summary_genres) == (130, ["x"])
+
+
+def test_labels_agree_with_half_even_formatting_on_many_values(spark):
+    rnd = random.Random(11)
+    values = [round(rnd.uniform(-60, 60), rnd.choice([1, 2, 3])) for _ in range(4000)]
+    values += [x / 100 for x in range(-1000, 1000, 5)] + [0.05, 0.15, 0.25, 0.35, 2.5, -2.5, -0.0, 0.45]
+    df = spark.createDataFrame([(i, 0, 10, v, abs(v)) for i, v in enumerate(values)], OBS_SCHEMA)
+    got = {r.obs_id: r for r in W.describe_weather(W.with_offline_default(df)).collect()}
+    for i, v in enumerate(values):
+        assert got[i].description == f"Clear | {v:.1f}°C | Wind {abs(v):.1f} km/h", v
+        assert got[i].temp_label == f"{v:.0f}°", v
+        assert got[i].wind_label == f"Clear | {abs(v)} km/h", v
