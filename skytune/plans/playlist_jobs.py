@@ -250,19 +250,22 @@ def preview_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_preview_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer each preview click with the tiles of the session's state at that click."""
+    """Answer each preview click with the tiles of the session's state at that click.
+
+    A click whose state has no preview (no earlier request, a reset, a failed
+    generate) gets one 'Generate first!' row; otherwise its decodable tiles.
+    """
     clicks = (_requests(spark, base_dir).filter(F.col("action") == "preview").distinct()
               .select("request_id", "session_id", "local_ts"))
     at_click = ST.state_at_clicks(_state_events(spark, base_dir), clicks)
-    rows = at_click.select("request_id", F.posexplode_outer("preview").alias("p", "s"))
-    tiles = decode_rows(rows.filter(F.col("s").isNotNull()), "request_id")
-    answered = tiles.select("request_id").distinct()
-    notice = (at_click.select("request_id").join(answered, "request_id", "left_anti")
-              .select("request_id", F.lit(None).cast("int").alias("position"),
-                      *[F.lit(None).cast("string").alias(c) for c in ("artist", "title", "image_url")],
-                      F.lit("Generate first!").alias("message")))
-    return tiles.withColumn("message", F.lit(None).cast("string")).unionByName(notice)
-
+    rows = explode_positions(at_click, F.col("preview"), ["request_id"], "p", "s")
+    tiles = decode_rows(rows, "request_id").withColumn("message", F.lit(None).cast("string"))
+    empty = F.coalesce(F.size("preview"), F.lit(0)) <= 0
+    notice = at_click.filter(empty).select(
+        "request_id", F.lit(None).cast("int").alias("position"),
+        *[F.lit(None).cast("string").alias(c) for c in ("artist", "title", "image_url")],
+        F.lit("Generate first!").alias("message"))
+    return tiles.unionByName(notice)
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------
@@ -527,8 +530,7 @@ tiles AS (SELECT request_id, position, p[1] AS artist, p[2] AS title, p[3] AS im
           FROM entries WHERE len(p) = 3)
 SELECT * FROM tiles
 UNION ALL
-SELECT request_id, NULL, NULL, NULL, NULL, 'Generate first!' FROM at_click
-WHERE request_id NOT IN (SELECT request_id FROM tiles)
+SELECT request_id, NULL, NULL, NULL, NULL, 'Generate first!' FROM at_click WHERE coalesce(len(preview), 0) = 0
 """
 
 ANY_GENRE_CANDIDATES_SQL = f"""WITH {CURRENT_CATALOG_CTE},
