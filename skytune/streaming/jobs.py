@@ -228,8 +228,8 @@ STREAM_RESULT_COLUMNS = ["request_id", "session_id", "action", "status", "mood",
 
 
 def _serving_inputs(spark: SparkSession, base_dir: str, out: str):
-    """Build forecast hours, the Neutral pools of every catalog market and owners once."""
-    static = f"{out}/static"
+    """Build forecast hours, the Neutral pools of every catalog market and owners once per input folder."""
+    static = f"{out}/static/{source_tag(base_dir)}"
     if not sinks.exists(spark, f"{static}/owners"):
         W.forecast_hours(read_table(spark, base_dir, "hourly_payloads")).write.mode("overwrite").parquet(
             f"{static}/hours")
