@@ -229,6 +229,34 @@ def approx_distinct_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return keys.groupBy("location_id", "local_date").agg(F.count(F.lit(1)).cast("double").alias("sessions_estimate"))
 
 
+def session_playlist_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per local day and market: sessions active, and how many generated, created, previewed and reset.
+
+    Requests and created playlists are unioned into one set of per-session
+    flags and aggregated twice (per session, then per day and market), both
+    partially aggregated, so a very busy session is reduced map-side.
+    """
+    req = _requests(spark, base_dir).distinct().select(
+        F.to_date("local_ts").alias("local_date"),
+        F.coalesce(F.col("market"), F.lit(R.DEFAULT_MARKET)).alias("market"), "session_id", "action",
+        F.lit(False).alias("created"))
+    made = (results(spark, base_dir).filter(F.col("status") == R.STATUS_CREATED)
+            .select("local_date", "market", "session_id", F.lit(None).cast("string").alias("action"),
+                    F.lit(True).alias("created")))
+    flags = req.unionByName(made).groupBy("local_date", "market", "session_id").agg(
+        F.max(F.col("action").isNotNull()).alias("active"),
+        F.max(F.col("action") == "generate").alias("generated"),
+        F.max("created").alias("created"),
+        F.max(F.col("action") == "preview").alias("previewed"),
+        F.max(F.col("action") == "reset").alias("was_reset"))
+    return flags.groupBy("local_date", "market").agg(
+        F.count(F.when(F.col("active"), 1)).alias("sessions"),
+        F.count(F.when(F.col("generated"), 1)).alias("generated"),
+        F.count(F.when(F.col("created"), 1)).alias("created"),
+        F.count(F.when(F.col("previewed"), 1)).alias("previewed"),
+        F.count(F.when(F.col("was_reset"), 1)).alias("reset"))
+
+
 # --- session state -------------------------------------------------------------
 
 def _state_events(spark, base_dir):
@@ -567,3 +595,18 @@ SELECT location_id, date_trunc('hour', local_ts) AS window_start, count(DISTINCT
        count(DISTINCT session_id) AS sessions
 FROM requests WHERE action = 'generate' GROUP BY ALL
 """
+
+SESSION_PLAYLIST_FUNNEL_SQL = f"""WITH {RESULTS_CTE},
+req AS (SELECT DISTINCT request_id, session_id, CAST(local_ts AS DATE) AS local_date,
+               coalesce(market, 'AT') AS market, action FROM requests),
+session_flags AS (
+  SELECT local_date, market, session_id, bool_or(action = 'generate') AS generated,
+         bool_or(action = 'preview') AS previewed, bool_or(action = 'reset') AS was_reset
+  FROM req GROUP BY ALL),
+created_sessions AS (SELECT DISTINCT local_date, market, session_id FROM results WHERE status = 'Playlist Created!')
+SELECT local_date, market, count(*) AS sessions, count(*) FILTER (WHERE generated) AS generated,
+       count(*) FILTER (WHERE m.session_id IS NOT NULL) AS created, count(*) FILTER (WHERE previewed) AS previewed,
+       count(*) FILTER (WHERE was_reset) AS reset
+FROM session_flags f LEFT JOIN created_sessions m USING (local_date, market, session_id)
+GROUP BY local_date, market
+"""

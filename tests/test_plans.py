@@ -21,7 +21,7 @@ LAZY_JOBS = [
     pj.top_up_candidates, pj.dedupe_candidates, pj.pool_outcomes, pj.sample_tracks, pj.gate_min_tracks,
     pj.preview_tracks, pj.playlist_header, pj.playlist_status_summary, pj.track_exposure, pj.approx_top_tracks,
     pj.approx_distinct_sessions, pj.latest_state, pj.preview_panel, pj.serve_preview_requests,
-    rj.target_matched_tracks,
+    rj.target_matched_tracks, pj.session_playlist_funnel, fj.forecast_accuracy,
 ]
 
 
