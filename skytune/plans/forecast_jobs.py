@@ -202,10 +202,14 @@ def forecast_error(forecast_rows: DataFrame, readings: DataFrame) -> DataFrame:
                           F.col("wind_speed").alias("o_wind"), condition_of(F.col("weather_code")).alias("o_cond"))
     pairs = slots.filter(F.col("local_ts").isNotNull()).join(obs, ["location_id", "local_ts"])
     pairs = pairs.withColumn("lead_days", F.datediff(F.to_date("local_ts"), F.col("issue_date")))
+    def exact_mean_abs(a, b):
+        # Summed as decimals, so the mean does not depend on the order rows are added in.
+        return F.avg(F.abs(a - b).cast("decimal(38,10)")).cast("double")
+
     return pairs.groupBy("location_id", "lead_days").agg(
         F.count(F.lit(1)).alias("hours"),
-        F.avg(F.abs(F.col("f_temp") - F.col("o_temp"))).alias("temperature_mae"),
-        F.avg(F.abs(F.col("f_wind") - F.col("o_wind"))).alias("wind_mae"),
+        exact_mean_abs(F.col("f_temp"), F.col("o_temp")).alias("temperature_mae"),
+        exact_mean_abs(F.col("f_wind"), F.col("o_wind")).alias("wind_mae"),
         F.avg((F.col("f_cond") == F.col("o_cond")).cast("double")).alias("condition_match"))
 
 
@@ -429,7 +433,9 @@ o AS (SELECT location_id, local_ts, temperature AS o_temp, wind_speed AS o_wind,
       FROM (SELECT DISTINCT * FROM observations)
       QUALIFY row_number() OVER (PARTITION BY location_id, local_ts ORDER BY received_at DESC, obs_id DESC) = 1)
 SELECT location_id, CAST(date_diff('day', issue_date, CAST(f.local_ts AS DATE)) AS INTEGER) AS lead_days,
-       count(*) AS hours, avg(abs(f_temp - o_temp)) AS temperature_mae, avg(abs(f_wind - o_wind)) AS wind_mae,
+       count(*) AS hours,
+       CAST(avg(CAST(abs(f_temp - o_temp) AS DECIMAL(38, 10))) AS DOUBLE) AS temperature_mae,
+       CAST(avg(CAST(abs(f_wind - o_wind) AS DECIMAL(38, 10))) AS DOUBLE) AS wind_mae,
        avg(CAST(f_cond = o_cond AS DOUBLE)) AS condition_match
 FROM f JOIN o USING (location_id, local_ts) GROUP BY ALL
 """
