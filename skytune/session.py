@@ -40,24 +40,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none and runs in local mode (local runs and tests) a
-    fresh folder is made and registered, so later calls in the same session
-    reuse it.  A cluster session without the setting is refused: a folder on
-    the driver's disk would not be visible to executors.
+    On a cluster this is the very folder named by ``spark.checkpoint.dir``, so
+    a later application with the same setting finds the tables and stream
+    checkpoints of an earlier one.  Only when the session has none and runs in
+    local mode (local runs and tests) a fresh folder is made, which later calls
+    in the same session reuse.  A cluster session without the setting is
+    refused: a folder on the driver's disk would not be visible to executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-            current = tempfile.mkdtemp(prefix="skytune-")
-            log.warning("spark.checkpoint.dir is unset; using %s", current)
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="skytune-")
+        log.warning("spark.checkpoint.dir is unset; using %s", folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def source_tag(source: str) -> str:
