@@ -55,6 +55,8 @@ class ContextTrees:
     @classmethod
     def of(cls, counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> ContextTrees:
         """Build from (lang, window, n), how often each window of four symbols stands in each language."""
+        if counts.empty:
+            return cls([], np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
         languages = sorted(counts["lang"].unique())
         lang = np.searchsorted(languages, counts["lang"])
         window, n = counts["window"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from struct import Struct
 
 import numpy as np
 import regex
@@ -19,6 +20,7 @@ WORD_START = re.compile(r" (?<=\S )(?=\S)")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_WORDS = 500_000
 ID_TYPE = np.dtype("<u4")
+PACKED = [Struct(f"<{n}I").pack for n in range(32)]  # most pieces are a few tokens
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,8 +54,9 @@ class WordEncoder:
         ids = self.pieces.get(piece)
         if ids is None:
             letters = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(letters))
-            self.pieces[piece] = ids
+            tokens = self.model.tokenize(letters)
+            ids = self.pieces[piece] = PACKED[len(tokens)](*[t.id for t in tokens]) if len(tokens) < len(PACKED) \
+                else np.array([t.id for t in tokens], ID_TYPE).tobytes()
         return ids
 
     def _word(self, word: str) -> bytes:
