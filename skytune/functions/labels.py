@@ -18,8 +18,11 @@ def fixed(x: Column, decimals: int) -> Column:
 
 
 def shortest(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, with at least one decimal."""
-    return x.cast("string")
+    """Shortest round-trip decimal text of a double, with at least one decimal, never in powers of ten."""
+    text = x.cast("string")
+    plain = F.rtrim(text.try_cast("decimal(38,18)").cast("string"), F.lit("0"))
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def weather_description(condition: Column, temperature: Column, wind: Column) -> Column:

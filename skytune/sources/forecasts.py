@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from skytune.functions.arrays import explode_positions
 from skytune.functions.conditions import condition_of
+from skytune.functions.json import parse_json
 from skytune.schemas import DAILY_BODY, HOURLY_BODY
 
 HOURLY_CODE_KEYS = ("weather_code", "weathercode")   # preferred spelling first
@@ -43,7 +44,7 @@ def _parse(payloads: DataFrame, section_name: str, body_schema: str, value_keys:
     """Add status, time, the two value arrays, code array and their flags."""
     sec = F.col("_sec")
     first_key, second_key = value_keys
-    df = payloads.withColumn("_sec", F.from_json("body", body_schema)[section_name])
+    df = payloads.withColumn("_sec", parse_json(F.col("body"), body_schema)[section_name])
     df = (df.withColumn("time", _array(sec, "time", "string"))
             .withColumn("code_key", _code_key(sec, code_keys))
             .withColumn("v1", _array(sec, first_key, "double"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from skytune import rules as R
 from skytune.functions.arrays import explode_positions
+from skytune.functions.json import parse_json
 from skytune.schemas import SEARCH_BODY, TRACKS_BODY, USER_BODY
 
 
@@ -27,7 +28,7 @@ def parse_search(responses: DataFrame) -> DataFrame:
     Items are walked in order up to the first JSON null item; of those before
     it, items with a missing, null or empty uri are dropped.
     """
-    items = F.from_json("body", SEARCH_BODY)["tracks"]["items"]
+    items = parse_json(F.col("body"), SEARCH_BODY)["tracks"]["items"]
     df = responses.withColumn("_items", items)
     first_null = F.array_min(F.filter(
         F.transform("_items", lambda x, i: F.when(x.isNull(), i)), lambda i: i.isNotNull()))
@@ -61,7 +62,7 @@ def search_report(parsed: DataFrame) -> DataFrame:
 
 def parse_tracks(responses: DataFrame) -> DataFrame:
     """Add ``status`` and ``tracks`` (entries, null entries kept)."""
-    df = responses.withColumn("tracks", F.from_json("body", TRACKS_BODY)["tracks"])
+    df = responses.withColumn("tracks", parse_json(F.col("body"), TRACKS_BODY)["tracks"])
     return df.withColumn("status", _status("body", F.col("tracks").isNotNull()))
 
 
@@ -119,7 +120,7 @@ def read_users(responses: DataFrame) -> DataFrame:
     display name as given, null when explicitly null, 'Music Lover' when the
     key is missing.
     """
-    m = F.from_json("body", USER_BODY)
+    m = parse_json(F.col("body"), USER_BODY)
     df = responses.withColumn("_m", m)
     failed = F.col("_m").isNull()
     has_name = F.coalesce(F.map_contains_key("_m", F.lit("display_name")), F.lit(False))
