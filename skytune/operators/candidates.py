@@ -31,18 +31,20 @@ def pool_name(genres: Column) -> Column:
     return F.array_join(genres, ",")
 
 
-def market_genre_tracks(catalog: DataFrame, markets: DataFrame) -> DataFrame:
+def market_genre_tracks(catalog: DataFrame, markets: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One row per (market, genre, track) of the current catalog, for the given markets.
 
-    Genres and markets listed twice on a track count once.  ``markets`` is a
-    one-column DataFrame of market codes; it is bounded by the two-letter code
-    space, so it is broadcast.
+    Genres and markets listed twice on a track count once.  With ``wanted`` (a
+    column ``genre``), tracks of other genres are dropped before the others are
+    multiplied by their markets.
     """
-    rows = catalog.select(
-        "track_id", "uri", "popularity", F.col("genres").alias("track_genres"),
-        F.explode(F.array_distinct("markets")).alias("market"))
-    rows = rows.join(F.broadcast(markets.select("market").distinct()), "market", "left_semi")
-    return rows.select("*", F.explode(F.array_distinct("track_genres")).alias("genre"))
+    rows = catalog.select("track_id", "uri", "popularity", F.col("genres").alias("track_genres"), "markets",
+                          F.explode(F.array_distinct("genres")).alias("genre"))
+    if wanted is not None:
+        rows = rows.join(wanted.select("genre").distinct(), "genre", "left_semi")
+    rows = rows.select("track_id", "uri", "popularity", "track_genres", "genre",
+                       F.explode(F.array_distinct("markets")).alias("market"))
+    return rows.join(markets.select("market").distinct(), "market", "left_semi")
 
 
 def _rank_order():
@@ -51,7 +53,7 @@ def _rank_order():
 
 def genre_top(tracks: DataFrame, wanted: DataFrame, limit: int = R.PER_SEARCH_LIMIT) -> DataFrame:
     """Top ``limit`` tracks per wanted (market, genre), as a single-genre search returns them."""
-    keys = F.broadcast(wanted.select("market", "genre").distinct())
+    keys = wanted.select("market", "genre").distinct()
     rows = tracks.join(keys, ["market", "genre"], "left_semi")
     w = Window.partitionBy("market", "genre").orderBy(*_rank_order())
     ranked = rows.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= limit)
@@ -71,7 +73,7 @@ def any_genre_top(tracks: DataFrame, pools: DataFrame, limit: int = R.PER_SEARCH
     A track matching several genres of a pool keeps only the row of its first
     matching genre, so the ranking needs no separate distinct.
     """
-    pg = F.broadcast(pool_genre_rows(pools).select(*POOL, "genre"))
+    pg = pool_genre_rows(pools).select(*POOL, "genre")
     rows = tracks.join(pg, ["market", "genre"])
     first_match = F.try_element_at(
         F.filter(F.array_distinct("track_genres"), lambda g: F.array_contains(F.col("pool_genres"), g)), F.lit(1))

@@ -16,7 +16,7 @@ from skytune.functions import previews
 from skytune.functions.arrays import explode_positions
 from skytune.operators import candidates as C
 from skytune.operators.mood import mood_profile, resolve_mood_genres
-from skytune.operators.weather import current_conditions
+from skytune.operators.weather import current_conditions, generate_requests
 
 GENRE_SOURCES = ("mood_table", "profile")
 
@@ -40,9 +40,18 @@ def request_pools(profiled: DataFrame) -> DataFrame:
     return profiled.select(*C.POOL).distinct()
 
 
+def searched_pools(requests: DataFrame) -> DataFrame:
+    """Pools of the mood table's searches: one per market of a generate request.
+
+    Mood labels never match the table's keys, so all of them search the Neutral genres.
+    """
+    neutral = F.array(*[F.lit(g) for g in R.MOOD_GENRES[R.NEUTRAL]])
+    return generate_requests(requests).select("market").distinct().withColumn("pool_genres", neutral)
+
+
 def pool_candidates(pools: DataFrame, catalog: DataFrame, desired: int = R.DESIRED_COUNT) -> DataFrame:
     """Ordered candidates (stage, genre_pos, position) of each pool from the current catalog."""
-    tracks = C.market_genre_tracks(catalog, pools.select("market"))
+    tracks = C.market_genre_tracks(catalog, pools.select("market"), C.pool_genre_rows(pools))
     per_genre = C.genre_top(tracks, C.pool_genre_rows(pools))
     any_genre = C.any_genre_top(tracks, pools)
     return C.top_up_candidates(pools, per_genre, any_genre, desired)
@@ -77,8 +86,9 @@ def sample_requests(profiled: DataFrame, pool_table: DataFrame, n: int = R.DESIR
                     seed: int = R.SEED) -> DataFrame:
     """Attach each request's seeded sample (array of pool entries) and its size."""
     joined = profiled.join(pool_table, C.POOL, "left")
-    sampled = C.sample_from_pool(joined, n=n, seed=seed).drop("pool")
-    return sampled.withColumn("track_count", F.size("sample").cast("int"))
+    # A pool's tracks are distinct, so its size gives the count; reports that only count draw no sample.
+    count = F.least(F.lit(n), F.coalesce(F.greatest(F.size("pool"), F.lit(0)), F.lit(0))).cast("int")
+    return C.sample_from_pool(joined.withColumn("track_count", count), n=n, seed=seed).drop("pool")
 
 
 def finish(sampled: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -> DataFrame:
@@ -117,7 +127,8 @@ def playlist_results(requests: DataFrame, hourly_payloads: DataFrame, catalog: D
     a stored table lets the planner decide that from its real size.
     """
     profiled = profiled_requests(requests, hourly_payloads, genre_source)
-    pool_table = build_pool_table(request_pools(profiled), catalog, n)
+    pools = searched_pools(requests) if genre_source == "mood_table" else request_pools(profiled)
+    pool_table = build_pool_table(pools, catalog, n)
     if materialize_pools is not None:
         pool_table = materialize_pools(pool_table)
     return finish(sample_requests(profiled, pool_table, n, seed), owners, minimum)

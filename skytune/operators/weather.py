@@ -80,25 +80,26 @@ def generate_requests(requests: DataFrame) -> DataFrame:
 def forecast_hours(hourly_payloads: DataFrame) -> DataFrame:
     """Readings for hours 0-23 of each place-day from its latest hourly payload.
 
-    Values are read by array index = hour (the time array is not read).  The
+    Values are read by array index = hour (the time array is not read, nor need it be there).  The
     arrays are cut to 24 entries before the shuffle that picks the latest
     payload, so bodies never cross the network.
     """
     parsed = forecasts.parse_hourly(hourly_payloads)
     small = parsed.select(
-        "location_id", "issue_date", "fetched_at", "payload_id", "status",
+        "location_id", "issue_date", "fetched_at", "payload_id",
         F.slice("temps", 1, 24).alias("temps"), F.slice("codes", 1, 24).alias("codes"),
         F.slice("winds", 1, 24).alias("winds"))
     latest = forecasts.latest_payloads(small)
     h = F.col("h")
-    rows = latest.select("location_id", "issue_date", "status", "temps", "codes", "winds",
+    rows = latest.select("location_id", "issue_date", "temps", "codes", "winds",
                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
     def has(arr):
         return arr.isNotNull() & (F.size(arr) > h)
 
     temp, wind = F.get("temps", h), F.get("winds", h)
-    usable = ((F.col("status") == "ok") & has(F.col("temps")) & has(F.col("codes")) & has(F.col("winds"))
+    usable = (has(F.col("temps")) & has(F.col("codes")) & has(F.col("winds"))
               & temp.isNotNull() & wind.isNotNull())
+    usable = F.coalesce(usable, F.lit(False))
     return rows.select(
         "location_id", F.col("issue_date").alias("local_date"), h.cast("int").alias("h"),
         F.when(usable, temp).alias("f_temperature"),

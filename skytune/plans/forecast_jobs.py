@@ -369,7 +369,7 @@ latest AS (SELECT * FROM flags
                                       ORDER BY fetched_at DESC, payload_id DESC) = 1),
 gen AS (SELECT DISTINCT request_id, session_id, location_id, local_ts FROM requests WHERE action = 'generate'),
 joined AS (
-  SELECT g.request_id, g.session_id, g.location_id, g.local_ts, hour(g.local_ts) AS h, l.status, l.v1, l.v2, l.cd
+  SELECT g.request_id, g.session_id, g.location_id, g.local_ts, hour(g.local_ts) AS h, l.v1, l.v2, l.cd
   FROM gen g LEFT JOIN latest l ON l.location_id = g.location_id AND l.issue_date = CAST(g.local_ts AS DATE)),
 read AS (
   SELECT *, TRY_CAST(json_extract_string(v1, '$[' || h || ']') AS DOUBLE) AS t,
@@ -377,8 +377,7 @@ read AS (
          CAST(trunc(TRY_CAST(json_extract_string(cd, '$[' || h || ']') AS DOUBLE)) AS INTEGER) AS c
   FROM joined),
 judged AS (
-  SELECT *, coalesce(status = 'ok'
-                     AND json_type(v1) = 'ARRAY' AND json_array_length(v1) > h
+  SELECT *, coalesce(json_type(v1) = 'ARRAY' AND json_array_length(v1) > h
                      AND json_type(v2) = 'ARRAY' AND json_array_length(v2) > h
                      AND json_type(cd) = 'ARRAY' AND json_array_length(cd) > h
                      AND t IS NOT NULL AND w IS NOT NULL, false) AS usable

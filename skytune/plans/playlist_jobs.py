@@ -51,7 +51,7 @@ def genre_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 50 current tracks per (market, genre) for every rule genre and request market."""
     markets = request_markets(spark, base_dir)
     wanted = markets.select("market", F.explode(_lit_genres(R.all_genres())).alias("genre"))
-    tracks = C.market_genre_tracks(current_catalog(spark, base_dir), markets)
+    tracks = C.market_genre_tracks(current_catalog(spark, base_dir), markets, wanted)
     return C.genre_top(tracks, wanted)
 
 
@@ -133,40 +133,56 @@ def preview_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- end to end --------------------------------------------------------------
 
-def results(spark: SparkSession, base_dir: str, genre_source: str = "mood_table") -> DataFrame:
-    """Wide results of every distinct generate request (lazy)."""
-    return P.playlist_results(_requests(spark, base_dir), read_table(spark, base_dir, "hourly_payloads"),
+def results(spark: SparkSession, base_dir: str, genre_source: str = "mood_table", requests: DataFrame | None = None,
+            **options) -> DataFrame:
+    """Wide results of every distinct generate request (lazy).
+
+    ``options`` are those of ``operators.playlists.playlist_results``: seed,
+    n (tracks in a playlist) and minimum (tracks it needs).
+    """
+    return P.playlist_results(_requests(spark, base_dir) if requests is None else requests,
+                              read_table(spark, base_dir, "hourly_payloads"),
                               current_catalog(spark, base_dir), owners(spark, base_dir), genre_source,
-                              materialize_pools=lambda df: materialize(spark, df, "pools"))
+                              materialize_pools=lambda df: materialize(spark, df, "pools"), **options)
 
 
 def write_results(spark: SparkSession, base_dir: str, res: DataFrame, name: str) -> DataFrame:
-    """Write results, playlist headers and items; return the results read back.
+    """Write results, playlist headers and items; return this run's results.
 
-    Results are written once and the headers and items are derived from the
-    written table, so the plan runs once.  Every table is partitioned by the
-    request's local date and only the dates present are replaced, which makes
-    a rerun over the same input leave all three tables unchanged.
+    Results are computed once; headers and items are derived from what was
+    written.  The tables are partitioned by the request's local date.  What
+    they have for these requests is replaced, so a rerun changes nothing and a
+    request that fails now loses its playlist; those of other requests stay.
     """
     base = table_path(spark, name, base_dir)
     keep = P.RESULT_COLUMNS + ["local_date", "market", "condition", "description", "owner_id", "sample",
                                "sampled_count"]
-    sinks.overwrite_partitions(res.select(*keep), f"{base}/results", ["local_date"])
-    written = spark.read.parquet(f"{base}/results")
-    sinks.overwrite_partitions(P.playlist_header(written, extra=["local_date"]), f"{base}/playlists",
-                               ["local_date"])
-    sinks.overwrite_partitions(P.playlist_items(written), f"{base}/playlist_items", ["local_date"])
+    written = materialize(spark, res.select(*keep), "results")
+    asked = written.select("request_id", "local_date")
+    sinks.replace_by_key(spark, written, asked, f"{base}/results", "request_id", "local_date")
+    playlists = asked.withColumnRenamed("request_id", "playlist_id")
+    sinks.replace_by_key(spark, P.playlist_header(written, extra=["local_date"]), playlists, f"{base}/playlists",
+                         "playlist_id", "local_date")
+    sinks.replace_by_key(spark, P.playlist_items(written), playlists, f"{base}/playlist_items", "playlist_id",
+                         "local_date")
     return written
 
 
-def generate_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
+def written_table(spark: SparkSession, base_dir: str, name: str, part: str) -> DataFrame:
+    """Rows of a table of ``write_results``: results, playlists or playlist_items."""
+    key = "request_id" if part == "results" else "playlist_id"
+    return sinks.read_written(spark, f"{table_path(spark, name, base_dir)}/{part}").where(F.col(key).isNotNull())
+
+
+def generate_playlists(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """End-to-end playlist job (mood-table genres); writes results, playlists and items."""
-    return write_results(spark, base_dir, results(spark, base_dir), "playlists_mood_table").select(*P.RESULT_COLUMNS)
+    res = results(spark, base_dir, **options)
+    return write_results(spark, base_dir, res, "playlists_mood_table").select(*P.RESULT_COLUMNS)
 
 
-def generate_playlists_profile_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+def generate_playlists_profile_genres(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """End-to-end playlist job where pools search the profile's own seed genres."""
-    res = results(spark, base_dir, "profile")
+    res = results(spark, base_dir, "profile", **options)
     return write_results(spark, base_dir, res, "playlists_profile").select(*P.RESULT_COLUMNS)
 
 
@@ -175,11 +191,14 @@ def playlist_header(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.playlist_header(results(spark, base_dir))
 
 
-def write_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Persist created playlists (headers and ordered items) and return the items read back."""
-    write_results(spark, base_dir, results(spark, base_dir), "playlists_mood_table")
-    items = spark.read.parquet(f"{table_path(spark, 'playlists_mood_table', base_dir)}/playlist_items")
-    return items.select("playlist_id", "position", "uri")
+def write_playlists(spark: SparkSession, base_dir: str, requests: DataFrame | None = None, **options) -> DataFrame:
+    """Persist created playlists (headers and ordered items) and return all items, read back.
+
+    With ``requests`` only these are served; playlists written earlier stay.
+    """
+    write_results(spark, base_dir, results(spark, base_dir, requests=requests, **options), "playlists_mood_table")
+    return written_table(spark, base_dir, "playlists_mood_table", "playlist_items").select(
+        "playlist_id", "position", "uri")
 
 
 def playlist_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,15 +278,18 @@ def session_playlist_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- session state -------------------------------------------------------------
 
-def _state_events(spark, base_dir):
-    res = results(spark, base_dir)
-    resets = (_requests(spark, base_dir).filter(F.col("action") == "reset").distinct())
-    return ST.state_events(res, resets)
-
-
 def latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest weather description, mood and preview per session."""
-    return ST.latest_state(_state_events(spark, base_dir))
+    """Latest weather description, mood and preview per session.
+
+    The newest generate or reset request of each session decides, so only
+    these are served; it is found on three narrow columns.
+    """
+    requests = _requests(spark, base_dir).where(F.col("action").isin("generate", "reset"))
+    newest = requests.groupBy("session_id").agg(F.max(F.struct("local_ts", "request_id")).alias("last"))
+    deciding = requests.join(newest.select(F.col("last.request_id").alias("request_id")).distinct(), "request_id",
+                             "left_semi").select(requests.columns)
+    resets = deciding.where("action = 'reset'").distinct()
+    return ST.latest_state(ST.state_events(results(spark, base_dir, requests=deciding), resets))
 
 
 def preview_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,7 +307,16 @@ def serve_preview_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     clicks = (_requests(spark, base_dir).filter(F.col("action") == "preview").distinct()
               .select("request_id", "session_id", "local_ts"))
-    at_click = ST.state_at_clicks(_state_events(spark, base_dir), clicks)
+    # The request that decides a click's state is found on narrow columns; only such requests are served.
+    requests = _requests(spark, base_dir).where(F.col("action").isin("generate", "reset"))
+    changes = requests.select("session_id", "request_id", "local_ts", F.col("request_id").alias("preview"))
+    decided = materialize(spark, ST.state_at_clicks(changes.distinct(), clicks)
+                          .withColumnRenamed("preview", "deciding_id"), "clicks")
+    deciding = requests.join(decided.select(F.col("deciding_id").alias("request_id")).distinct(), "request_id",
+                             "left_semi").select(requests.columns)
+    shown = (results(spark, base_dir, requests=deciding).where(F.col("status") == R.STATUS_CREATED)
+             .select(F.col("request_id").alias("deciding_id"), "preview"))
+    at_click = decided.join(shown, "deciding_id", "left").select("request_id", "preview")
     rows = explode_positions(at_click, F.col("preview"), ["request_id"], "p", "s")
     tiles = decode_rows(rows, "request_id").withColumn("message", F.lit(None).cast("string"))
     empty = F.coalesce(F.size("preview"), F.lit(0)) <= 0

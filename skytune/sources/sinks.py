@@ -24,9 +24,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
 
 
+def _keep_schema(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Store the columns of a partitioned table beside it: without rows it has no file that would tell them."""
+    if not exists(spark, f"{path}-schema"):
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}-schema")
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of the writers below back, also if no row was written yet."""
+    schema = spark.read.parquet(f"{path}-schema").schema
+    return spark.read.schema(schema).parquet(path) if _written(spark, path) else spark.createDataFrame([], schema)
+
+
+def _written(spark: SparkSession, path: str) -> bool:
+    """True once a partitioned table has a folder; replacing partitions leaves no mark of success there."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are brought together by partition first, so each gets few files.
+    """
+    _keep_schema(df.sparkSession, df, path)
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
@@ -40,12 +62,29 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: str, partitio
     skipped together).
     """
     fresh = df.dropDuplicates([key]) if one_row_per_key else df
-    if exists(spark, path):
+    if _written(spark, path):
         parts = fresh.select(partition_col).distinct()
-        seen = (spark.read.parquet(path).select(key, partition_col)
-                .join(F.broadcast(parts), partition_col, "left_semi").select(key))
+        seen = (read_written(spark, path).select(key, partition_col)
+                .join(parts, partition_col, "left_semi").select(key))
         fresh = fresh.join(seen, key, "left_anti")
-    fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+    _keep_schema(spark, df, path)
+    fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def replace_by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str, key: str,
+                   partition_col: str) -> None:
+    """Replace what the table has for ``keys`` (key, partition) by ``rows``; rows of other keys stay.
+
+    Only the partitions of ``keys`` are read and written.  Each gets one row
+    without a key as well, so that a partition which loses its last row is
+    written, too; readers skip that row.
+    """
+    parts = keys.select(partition_col).distinct()
+    merged = rows.unionByName(parts, allowMissingColumns=True)
+    if _written(spark, path):
+        old = read_written(spark, path).where(F.col(key).isNotNull()).join(parts, partition_col, "left_semi")
+        merged = merged.unionByName(old.join(keys.select(key), key, "left_anti"))
+    overwrite_partitions(merged, path, [partition_col])
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

@@ -13,8 +13,8 @@ schema, keeps its progress in a checkpoint folder and writes through
 Ranking windows do not run on streaming DataFrames, so the playlist service
 runs the batch operators inside ``foreachBatch``; requests are independent,
 which makes results independent of how the stream is cut into batches.
-Static inputs of a serving stream (forecast hours, pools, owners) are built
-once, written to the work folder and reused by every batch.
+Static inputs of a serving stream (forecast hours, pools, owners) are built at
+each start, written to the work folder and reused by every batch.
 
 Each job returns its output table read back as a batch DataFrame after the
 available input has been processed (``trigger(availableNow=True)``).
@@ -30,7 +30,7 @@ from skytune.operators import mood as M
 from skytune.operators import playlists as P
 from skytune.operators import state as ST
 from skytune.operators import weather as W
-from skytune.session import source_tag, work_dir
+from skytune.session import materialize, source_tag, work_dir
 from skytune.sources import catalog as CAT
 from skytune.sources import forecasts as FC
 from skytune.sources import requests as RQ
@@ -82,7 +82,7 @@ def stream_dedupe_requests(spark: SparkSession, base_dir: str, source: str | Non
         sinks.append_new(spark, RQ.clean_requests(batch), table, "request_id", "local_date")
 
     run_stream(_source(spark, base_dir, "requests", source, files_per_batch), handle, f"{out}/checkpoint")
-    return spark.read.parquet(table).select(*RQ.REQUEST_COLUMNS)
+    return sinks.read_written(spark, table).select(*RQ.REQUEST_COLUMNS)
 
 
 def stream_mood_profiles(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -99,7 +99,7 @@ def stream_mood_profiles(spark: SparkSession, base_dir: str, source: str | None
         sinks.append_new(spark, prof, table, "obs_id", "local_date")
 
     run_stream(_source(spark, base_dir, "observations", source, files_per_batch), handle, f"{out}/checkpoint")
-    return spark.read.parquet(table).select(*cols)
+    return sinks.read_written(spark, table).select(*cols)
 
 
 def stream_ingest_hourly_payloads(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -121,9 +121,7 @@ def stream_ingest_hourly_payloads(spark: SparkSession, base_dir: str, source: st
 
     run_stream(_source(spark, base_dir, "hourly_payloads", source, files_per_batch), handle,
                f"{out}/checkpoint")
-    if not sinks.exists(spark, slots):
-        return FC.read_hourly(read_table(spark, base_dir, "hourly_payloads").limit(0))
-    return spark.read.parquet(slots).select(*FC.HOURLY_COLUMNS)
+    return sinks.read_written(spark, slots).select(*FC.HOURLY_COLUMNS)
 
 
 # --- keyed latest-state tables ----------------------------------------------
@@ -209,16 +207,14 @@ def stream_generate_activity(spark: SparkSession, base_dir: str, source: str | N
                        F.date_trunc("hour", "local_ts").alias("window_start"),
                        F.to_date("local_ts").alias("local_date")))
         sinks.append_new(spark, gen, seen, "request_id", "local_date")
-        dates = F.broadcast(gen.select("local_date").distinct())
-        if not sinks.exists(spark, seen):
-            return
-        touched = spark.read.parquet(seen).join(dates, "local_date", "left_semi")
+        dates = gen.select("local_date").distinct()
+        touched = sinks.read_written(spark, seen).join(dates, "local_date", "left_semi")
         counts = touched.groupBy("local_date", "location_id", "window_start").agg(
             F.count(F.lit(1)).alias("generates"), F.count_distinct("session_id").alias("sessions"))
         sinks.overwrite_partitions(counts, activity, ["local_date"])
 
     run_stream(_source(spark, base_dir, "requests", source, files_per_batch), handle, f"{out}/checkpoint")
-    return spark.read.parquet(activity).select("location_id", "window_start", "generates", "sessions")
+    return sinks.read_written(spark, activity).select("location_id", "window_start", "generates", "sessions")
 
 
 # --- serving ----------------------------------------------------------------
@@ -227,20 +223,14 @@ STREAM_RESULT_COLUMNS = ["request_id", "session_id", "action", "status", "mood",
                          "preview"]
 
 
-def _serving_inputs(spark: SparkSession, base_dir: str, out: str):
-    """Build forecast hours, the Neutral pools of every catalog market and owners once per input folder."""
-    static = f"{out}/static/{source_tag(base_dir)}"
-    if not sinks.exists(spark, f"{static}/owners"):
-        W.forecast_hours(read_table(spark, base_dir, "hourly_payloads")).write.mode("overwrite").parquet(
-            f"{static}/hours")
-        catalog = CAT.merge_track_catalog(read_table(spark, base_dir, "track_catalog"))
-        markets = catalog.select(F.explode(F.array_distinct("markets")).alias("market")).distinct()
-        pools = markets.withColumn("pool_genres", F.array(*[F.lit(g) for g in R.MOOD_GENRES[R.NEUTRAL]]))
-        P.build_pool_table(pools, catalog).write.mode("overwrite").parquet(f"{static}/pools")
-        RS.user_dimension(read_table(spark, base_dir, "user_responses")).write.mode("overwrite").parquet(
-            f"{static}/owners")
-    return (spark.read.parquet(f"{static}/hours"), spark.read.parquet(f"{static}/pools"),
-            spark.read.parquet(f"{static}/owners"))
+def _serving_inputs(spark: SparkSession, base_dir: str):
+    """Forecast hours, the Neutral pools of every catalog market and owners, built anew at each start."""
+    catalog = CAT.merge_track_catalog(read_table(spark, base_dir, "track_catalog"))
+    markets = catalog.select(F.explode(F.array_distinct("markets")).alias("market")).distinct()
+    pools = markets.withColumn("pool_genres", F.array(*[F.lit(g) for g in R.MOOD_GENRES[R.NEUTRAL]]))
+    return (materialize(spark, W.forecast_hours(read_table(spark, base_dir, "hourly_payloads")), "serving_hours"),
+            materialize(spark, P.build_pool_table(pools, catalog), "serving_pools"),
+            materialize(spark, RS.user_dimension(read_table(spark, base_dir, "user_responses")), "serving_owners"))
 
 
 def serve_requests(batch: DataFrame, hours: DataFrame, pools: DataFrame, owners: DataFrame) -> DataFrame:
@@ -270,14 +260,14 @@ def stream_playlists(spark: SparkSession, base_dir: str, source: str | None = No
     """
     out = stream_dir(spark, "playlists", source or base_dir)
     results_t, headers_t, items_t = f"{out}/results", f"{out}/playlists", f"{out}/playlist_items"
-    hours, pools, owners = _serving_inputs(spark, base_dir, out)
+    hours, pools, owners = _serving_inputs(spark, base_dir)
 
     def handle(batch, _):
         todo = batch.filter(F.col("action").isin("generate", "reset")).distinct()
         todo = todo.withColumn("local_date", F.to_date("local_ts"))
         if sinks.exists(spark, results_t):
-            dates = F.broadcast(todo.select("local_date").distinct())
-            done = spark.read.parquet(results_t).select("request_id", "local_date").join(
+            dates = todo.select("local_date").distinct()
+            done = sinks.read_written(spark, results_t).select("request_id", "local_date").join(
                 dates, "local_date", "left_semi")
             todo = todo.join(done.select("request_id"), "request_id", "left_anti")
         res = serve_requests(todo.drop("local_date"), hours, pools, owners).persist(StorageLevel.MEMORY_AND_DISK)
@@ -291,7 +281,7 @@ def stream_playlists(spark: SparkSession, base_dir: str, source: str | None = No
             res.unpersist()
 
     run_stream(_source(spark, base_dir, "requests", source, files_per_batch), handle, f"{out}/checkpoint")
-    return spark.read.parquet(results_t).select(*STREAM_RESULT_COLUMNS)
+    return sinks.read_written(spark, results_t).select(*STREAM_RESULT_COLUMNS)
 
 
 def stream_session_state(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -306,7 +296,7 @@ def stream_session_state(spark: SparkSession, base_dir: str, source: str | None
     stream_playlists(spark, base_dir, source, files_per_batch)
     out = stream_dir(spark, "session_state", source or base_dir)
     results_path = f"{stream_dir(spark, 'playlists', source or base_dir)}/results"
-    schema = spark.read.parquet(results_path).schema
+    schema = sinks.read_written(spark, results_path).schema
     results = spark.readStream.schema(schema).parquet(results_path)
     events = results.select("session_id", "request_id", "local_ts",
                             F.col("description").alias("weather_description"),
