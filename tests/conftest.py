@@ -15,10 +15,8 @@ from skytune.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    yield session
+    shared = str(tmp_path_factory.mktemp("shared"))
+    yield build_session("local[4]", shuffle_partitions=8, extra={"spark.checkpoint.dir": shared})
 
 
 @pytest.fixture(scope="session")
