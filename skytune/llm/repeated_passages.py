@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytune.session import materialize
@@ -67,17 +67,15 @@ def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return digests.view(np.int64), ends
 
 
-def without_spans(text: str, spans: list[tuple[int, int]], min_words: int) -> tuple[str, list[str], int]:
-    """Cut runs of adjoining byte spans out of a text if they have enough words; also returns runs and words cut."""
+def without_chunks(text: str, shared: np.ndarray, min_words: int) -> tuple[str, list[str], int]:
+    """Cut runs of adjoining shared chunks out of a text if they have enough words; also returns runs and words cut."""
     raw = text.encode("utf-8", "replace")
-    runs: list[list[int]] = []
-    for start, end in sorted(spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
-        else:
-            runs.append([start, end])
+    digests, ends = chunks(text)
+    edges = np.flatnonzero(np.diff(np.isin(digests, shared), prepend=False, append=False))
+    bounds = [0, *ends.tolist()]
     kept, cut, words, at = [], [], 0, 0
-    for start, end in runs:
+    for first, last in edges.reshape(-1, 2).tolist():
+        start, end = bounds[first], bounds[last]
         if (n := len(raw[start:end].split())) >= min_words:
             kept.append(raw[at:start])
             cut.append(f"{start}:{end}")
@@ -105,35 +103,32 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [chunks(t) for t in batch.pop("text")]
-            batch["digests"], batch["ends"] = [p[0] for p in parts], [p[1] for p in parts]
+            batch["digests"] = [np.unique(chunks(t)[0]) for t in batch.pop("text")]
             yield batch
 
-    source = docs.select(row_key.alias("row"), own_id.alias("id"), text.alias("text"))
-    cut_up = materialize(spark, source.mapInPandas(cut, "row long, id long, digests array<long>, ends array<long>"), "chunks")
-    owners = (cut_up.select("id", F.explode("digests").alias("digest")).groupBy("digest")
-              .agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last").select("digest", "owner"))
-    places = cut_up.select("row", "id", "ends", F.posexplode("digests").alias("at", "digest")).select(
-        "row", "id", "digest", F.coalesce(F.get("ends", F.col("at") - 1), F.lit(0)).alias("start"),
-        F.get("ends", F.col("at")).alias("end"))
-    owners = materialize(spark, owners, "owners")
-    shared = (places.join(owners, "digest").where("owner < id").groupBy("row")
-              .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    def digests(key: Column) -> DataFrame:
+        # Chunks are found anew at each use: that takes less than to store and read them.
+        cut_up = docs.select(key.alias("key"), text.alias("text")).mapInPandas(cut, "key long, digests array<long>")
+        return cut_up.select("key", F.explode("digests").alias("digest"))
+
+    owners = (digests(own_id).groupBy("digest").agg(F.min("key").alias("owner"), F.max("key").alias("last"))
+              .where("owner < last").select("digest", "owner"))
+    shared = (digests(row_key).join(materialize(spark, owners, "owners"), "digest").groupBy(F.col("key").alias("_row"))
+              .agg(F.collect_set(F.struct("digest", "owner")).alias("_shared")))
     added = ["removed_words", "removed_spans"]
     columns = [c for c in docs.columns if c not in added]
-    joined = docs.select(*[F.col(f"`{c}`") for c in columns], row_key.alias("_row")).join(
-        shared.withColumnRenamed("row", "_row").withColumnRenamed("spans", "_spans"), "_row", "left")
+    joined = docs.select(*[F.col(f"`{c}`") for c in columns], row_key.alias("_row")).join(shared, "_row", "left")
+    others = F.transform(F.filter("_shared", lambda c: c["owner"] < own_id), lambda c: c["digest"])
 
     @F.pandas_udf("text string, removed_words long, removed_spans string")
-    def rest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def rest(texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, own in zip(texts, spans, strict=True):
-            left, runs, words = (text, [], 0) if own is None else without_spans(
-                text, [(s["start"], s["end"]) for s in own], min_words)
+        for text, own in zip(texts, shared, strict=True):
+            left, runs, words = (text, [], 0) if own is None or not len(own) else without_chunks(text, own, min_words)
             rows.append((left, words, ",".join(runs)))
         return pd.DataFrame(rows, columns=["text", *added])
 
-    result = joined.withColumn("_rest", rest(text, F.col("_spans")))
+    result = joined.withColumn("_rest", rest(text, others))
     return result.select(*[F.col("_rest.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
                          "_rest.removed_words", "_rest.removed_spans")
 
