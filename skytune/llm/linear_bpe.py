@@ -31,8 +31,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 # White space as tokenizers see it; str.split() also cuts at the four separators below.
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-CACHED_WORDS = 500_000
-IDS_AT_ONCE = 1 << 20
+CACHED_WORDS = 250_000
+IDS_AT_ONCE = 1 << 18
 
 
 class OffsetTable:
@@ -81,7 +81,7 @@ class LinearBpe:
         self.names = OffsetTable([names.get(i, "") for i in range(max(names) + 1)])
         self.decimals = OffsetTable([str(i) for i in range(max(names) + 1)])
         self.letters = byte_letters()
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.words: dict[str, bytes] = {}
 
     @staticmethod
@@ -180,20 +180,27 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     return source.mapInPandas(run, "doc_id long, ids array<int>")
 
 
-def round_trip_digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): decode encoded documents and digest ids and text."""
+def round_trip_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): encode each text, decode its ids, and digest both.
+
+    The ids are digested as decimal numbers with a space between them.  A text
+    is encoded and decoded in the same task, so ids never leave it.  A null
+    text counts as empty; other columns are not read.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = linear_bpe(tokenizer)
         for batch in batches:
-            bpe = linear_bpe(tokenizer)
-            rows = [(len(ids), _sha256(bpe.decimals.joined(ids)), _sha256(bpe.decode(ids))) for ids in batch["ids"]]
+            rows = []
+            for ids in map(bpe.encode, batch["text"]):
+                rows.append((len(ids), _sha256(bpe.decimals.joined(ids)), _sha256(bpe.decode(ids))))
             result = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             result.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield result
 
-    return encoded.mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return source.mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ``documents`` table encoded and decoded again, as digests."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    return round_trip_digests(encode_documents(spark.read.parquet(table_file(base_dir, "documents")), tokenizer), tokenizer)
+    return round_trip_digests(spark.read.parquet(table_file(base_dir, "documents")), tokenizer_file("word_bpe_49k.json"))

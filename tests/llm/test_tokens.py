@@ -30,9 +30,10 @@ def test_linear_encoder_and_decoder_equal_the_library(documents, odd_texts, toke
     library, rnd = Tokenizer.from_file(path), random.Random(1)
     random_words = " ".join("".join(rnd.choice("aeinrst") for _ in range(rnd.randint(1, 30))) for _ in range(3000))
     texts = [*odd_texts, *TRICKY, random_words]
-    encoded = linear_bpe.encode_documents(documents(texts), path)
-    for row in linear_bpe.round_trip_digests(encoded, path).collect():
+    encoded = {r.doc_id: r.ids for r in linear_bpe.encode_documents(documents(texts), path).collect()}
+    for row in linear_bpe.round_trip_digests(documents(texts), path).collect():
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert encoded[row.doc_id] == ids
         text = library.decode(ids, skip_special_tokens=False)
         digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (len(ids), digest(" ".join(map(str, ids))), digest(text))
