@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -83,6 +84,7 @@ class LinearBpe:
         self.letters = byte_letters()
         self.compatible = lru_cache(1 << 17)(self._compatible)
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     @staticmethod
     def _key(token: str) -> str:
@@ -105,39 +107,53 @@ class LinearBpe:
             else:  # of equal merges, the one further left comes first
                 limit, right = right + 1, self.halves[right][0]
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         """Token ids of one piece of text within which pairs merge."""
         letters = piece.encode("utf-8").decode("latin-1").translate(self.letters)
         letters = letters[:-1] + chr(ord(letters[-1]) + LAST)
-        longest: list[int | None] = [None] * (len(letters) + 1)
-        for end, token in self.automaton.iter(letters):  # by rising end: the last one found is the longest
-            longest[end + 1 - self.length[token]] = token
+        tokens = [token for _, token in self.automaton.iter_long(letters)]
+        if not all(map(self.compatible, tokens, tokens[1:])):
+            tokens = self._with_steps_back(letters)
+        return array("I", tokens).tobytes()
+
+    def _with_steps_back(self, letters: str) -> list[int]:
+        """Tokens of a piece in which the longest ones don't all stand beside their neighbours."""
+        length, shorter, compatible, end = self.length, self.shorter, self.compatible, len(letters)
+        longest: list[int | None] = [None] * (end + 1)
+        for last, token in self.automaton.iter(letters):  # by rising end: the last one found is the longest
+            longest[last + 1 - length[token]] = token
         tokens: list[int] = []
         dead, at = set(), 0
         token = longest[0]
-        while at < len(letters):
-            while token is not None and (at + self.length[token] in dead
-                                         or tokens and not self.compatible(tokens[-1], token)):
-                token = self.shorter[token]
+        while at < end:
+            while token is not None and (at + length[token] in dead or tokens and not compatible(tokens[-1], token)):
+                token = shorter[token]
             if token is None:  # nothing fits here: take back the token before
                 dead.add(at)
                 token = tokens.pop()
-                at -= self.length[token]
+                at -= length[token]
             else:
                 tokens.append(token)
-                at += self.length[token]
+                at += length[token]
                 token = longest[at]
         return tokens
 
     def _word(self, word: str) -> bytes:
         # Lower-casing goes letter by letter, without the special form of a final sigma.
         plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return np.array([i for piece in PIECE.findall(plain) for i in self._piece(piece)], np.uint32).tobytes()
+        coded = []
+        for piece in [plain] if plain.isalpha() else PIECE.findall(plain):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = self.pieces[piece] = self._piece(piece)
+            coded.append(ids)
+        return b"".join(coded)
 
     def _plain(self, text: str) -> bytes:
         words = WHITE_SPACE.split(text) if any(c in text for c in SEPARATORS) else text.split()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        for known in (self.words, self.pieces):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         coded = list(map(self.words.get, words))
         if None in coded:
             for i, ids in enumerate(coded):
