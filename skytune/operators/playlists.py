@@ -9,7 +9,7 @@ skew-split shuffle join) -> per-row sample, gate and preview (projections)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from skytune import rules as R
 from skytune.functions import previews
@@ -166,3 +166,34 @@ def playlist_items(results: DataFrame) -> DataFrame:
                              ["playlist_id", "local_date"])
     return rows.select("playlist_id", (F.col("p") + 1).cast("int").alias("position"),
                        F.col("e.uri").alias("uri"), "local_date")
+
+
+def number_playlists(playlists: DataFrame) -> DataFrame:
+    """Add each playlist's 1-based ``number`` within its session, by (local_ts, playlist_id).
+
+    Playlists are ordered within a day and each day starts after the count of
+    the days before, so no task orders a whole session.
+    """
+    day = ["session_id", "local_date"]
+    earlier = Window.partitionBy("session_id").orderBy("local_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = playlists.groupBy(*day).agg(F.count("*").alias("n")).select(
+        *day, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_day = F.row_number().over(Window.partitionBy(*day).orderBy("local_ts", "playlist_id"))
+    return (playlists.withColumn("in_day", in_day).join(days, day)
+            .withColumn("number", (F.col("before") + F.col("in_day")).cast("int")).drop("before", "in_day"))
+
+
+def track_novelty(numbered: DataFrame, items: DataFrame) -> DataFrame:
+    """Per numbered playlist: its tracks, those new to the session and those in the playlist just before.
+
+    ``items`` has (playlist_id, uri).  A track is followed through the
+    playlists of its session that hold it, one small group per track.
+    """
+    track = Window.partitionBy("session_id", "uri").orderBy("number")
+    keys = ["playlist_id", "session_id", "number"]
+    seen = numbered.select(*keys).join(items.select("playlist_id", "uri"), "playlist_id").withColumn(
+        "last_number", F.lag("number").over(track))
+    return seen.groupBy(*keys).agg(
+        F.count("*").cast("int").alias("track_count"),
+        F.count_if(F.col("last_number").isNull()).cast("int").alias("new_tracks"),
+        F.count_if(F.col("last_number") == F.col("number") - 1).cast("int").alias("repeated_from_previous"))

@@ -118,6 +118,24 @@ def current_conditions(requests: DataFrame, hourly_payloads: DataFrame) -> DataF
     return conditions_from_hours(generate_requests(requests), forecast_hours(hourly_payloads))
 
 
+def covering_forecasts(requests: DataFrame, hourly_payloads: DataFrame) -> DataFrame:
+    """Add ``forecast``: the newest reading for the request's hour, of any issue date, fetched before it arrived.
+
+    It is null where there is none.  Readings are gathered by place and hour,
+    so each request meets one row that holds that hour's few forecasts.
+    """
+    slots = forecasts.hourly_slots(forecasts.parse_hourly(hourly_payloads)).filter(
+        F.col("has_code") & F.col("temperature").isNotNull() & F.col("wind_speed").isNotNull())
+    reading = F.struct("fetched_at", "payload_id", (-F.col("slot")).alias("order"), "issue_date", "temperature",
+                       "wind_speed", "weather_code")
+    by_hour = slots.groupBy("location_id", F.col("time").alias("slot_time")).agg(
+        F.collect_set(reading).alias("readings"))
+    hour = F.date_format(F.date_trunc("hour", "local_ts"), "yyyy-MM-dd'T'HH:mm")
+    known = F.filter("readings", lambda r: r["fetched_at"] <= F.col("received_at"))
+    return (requests.withColumn("slot_time", hour).join(by_hour, ["location_id", "slot_time"], "left")
+            .withColumn("forecast", F.array_max(known)).drop("readings", "slot_time"))
+
+
 def conditions_from_hours(gen: DataFrame, hours: DataFrame) -> DataFrame:
     """Attach observations from a ``forecast_hours`` table to distinct generate requests."""
     gen = gen.withColumn("local_date", F.to_date("local_ts")).withColumn("h", F.hour("local_ts"))

@@ -164,6 +164,21 @@ def current_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
                      "wind_speed", "condition", "is_offline")
 
 
+def recover_offline_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For requests served offline: the newest forecast then on hand for their hour, and the mood it gives.
+
+    A request without such a forecast keeps the offline mood.
+    """
+    hourly = _hourly(spark, base_dir)
+    offline = W.current_conditions(read_table(spark, base_dir, "requests"), hourly).filter("is_offline")
+    found = W.covering_forecasts(offline, hourly).withColumn("recovered", F.col("forecast").isNotNull())
+    reading = {"condition": condition_of(F.col("forecast.weather_code")), "hour": F.hour("local_ts"),
+               "temperature": F.col("forecast.temperature"), "wind_speed": F.col("forecast.wind_speed")}
+    observed = found.withColumns({c: F.when(F.col("recovered"), v).otherwise(F.col(c)) for c, v in reading.items()})
+    return M.mood_profile(observed).select("request_id", "recovered", "forecast.payload_id", "forecast.issue_date",
+                                           "forecast.temperature", "forecast.wind_speed", "mood")
+
+
 def offline_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per place and local day, generate requests and how many fell back to offline."""
     cc = W.current_conditions(read_table(spark, base_dir, "requests"), _hourly(spark, base_dir))
@@ -396,6 +411,28 @@ SELECT request_id, session_id, location_id, hour, weather_code, temperature, win
 FROM conditions
 """
 
+RECOVER_OFFLINE_REQUESTS_SQL = f"""WITH {CONDITIONS_CTE},
+missed AS (SELECT c.request_id, c.location_id, c.local_ts, r.received_at
+           FROM conditions c JOIN (SELECT DISTINCT request_id, received_at FROM requests) r USING (request_id)
+           WHERE is_offline),
+covering AS (
+  SELECT m.request_id, s.payload_id, s.issue_date, s.v1, s.v2, s.weather_code
+  FROM missed m JOIN slots s ON s.location_id = m.location_id AND s.fetched_at <= m.received_at
+                            AND s.time = strftime(m.local_ts, '%Y-%m-%dT%H:00')
+  JOIN (SELECT DISTINCT payload_id, json_array_length(cd) AS codes FROM flags) f
+    ON f.payload_id = s.payload_id AND f.codes > s.slot
+  WHERE s.v1 IS NOT NULL AND s.v2 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY m.request_id ORDER BY s.fetched_at DESC, s.payload_id DESC, s.slot) = 1),
+observed AS (
+  SELECT m.request_id, c.payload_id, c.issue_date, c.v1 AS temperature, c.v2 AS wind_speed,
+         CASE WHEN c.payload_id IS NULL THEN 12 ELSE hour(m.local_ts) END AS hour,
+         CASE WHEN c.payload_id IS NULL THEN 'Neutral' ELSE {condition_sql('c.weather_code')} END AS condition
+  FROM missed m LEFT JOIN covering c USING (request_id)),
+{profile_sql("observed")}
+SELECT request_id, payload_id IS NOT NULL AS recovered, payload_id, issue_date, temperature, wind_speed, mood
+FROM profile
+"""
+
 OFFLINE_RATE_SQL = f"""WITH {CONDITIONS_CTE}
 SELECT location_id, CAST(local_ts AS DATE) AS local_date, count(*) AS requests,
        count(*) FILTER (WHERE is_offline) AS offline,

@@ -278,6 +278,16 @@ def session_playlist_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- session state -------------------------------------------------------------
 
+def playlist_novelty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tracks of each created playlist its session never had, and how many repeat its last playlist."""
+    created = results(spark, base_dir).filter(F.col("status") == R.STATUS_CREATED)
+    created = materialize(spark, created.select(
+        F.col("request_id").alias("playlist_id"), "session_id", "local_ts", "local_date",
+        F.col("sample.uri").alias("uris")), "created")
+    return P.track_novelty(P.number_playlists(created.drop("uris")),
+                           created.select("playlist_id", F.explode("uris").alias("uri")))
+
+
 def latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest weather description, mood and preview per session.
 
@@ -542,6 +552,19 @@ SELECT s.uri, count(DISTINCT s.request_id) AS playlists, count(*) FILTER (WHERE
 FROM sample s JOIN results r USING (request_id) WHERE r.status = 'Playlist Created!' GROUP BY s.uri
 """
 
+PLAYLIST_NOVELTY_SQL = f"""WITH {RESULTS_CTE},
+numbered AS (SELECT request_id, session_id,
+                    row_number() OVER (PARTITION BY session_id ORDER BY local_ts, request_id) AS number
+             FROM results WHERE status = 'Playlist Created!'),
+tracks AS (SELECT n.*, s.uri FROM numbered n JOIN sample s USING (request_id))
+SELECT request_id AS playlist_id, session_id, number, count(*) AS track_count,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM tracks e WHERE e.session_id = t.session_id
+                                          AND e.uri = t.uri AND e.number < t.number)) AS new_tracks,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tracks e WHERE e.session_id = t.session_id
+                                      AND e.uri = t.uri AND e.number = t.number - 1)) AS repeated_from_previous
+FROM tracks t GROUP BY ALL
+"""
+
 PREVIEW_TRACKS_SQL = f"""WITH {RESULTS_CTE}
 SELECT request_id, position, artist, title, image_url FROM (
   SELECT request_id, CAST(1 AS INTEGER) AS position, 'System' AS artist, 'Preview Unavailable' AS title,

@@ -96,7 +96,8 @@ def hourly_slots(parsed: DataFrame) -> DataFrame:
         F.col("slot").cast("int").alias("slot"), F.col("slot_time").alias("time"),
         F.get("temps", F.col("slot")).alias("temperature"),
         _code_at(F.col("codes"), F.col("slot")).alias("weather_code"),
-        F.get("winds", F.col("slot")).alias("wind_speed"))
+        F.get("winds", F.col("slot")).alias("wind_speed"),
+        F.coalesce(F.size("codes") > F.col("slot"), F.lit(False)).alias("has_code"))
 
 
 def daily_slots(parsed: DataFrame) -> DataFrame:

@@ -197,3 +197,15 @@ def test_catalog_merge_keeps_tombstones(spark):
     again = CAT.current_catalog(CAT.merge_state(older, state))
     assert 0 not in [r.track_id for r in again.collect()]
     assert again.count() == 4
+
+
+def test_novelty_follows_tracks_through_a_session(spark):
+    day1, day2 = dt.datetime(2026, 2, 1, 9), dt.datetime(2026, 2, 2, 9)
+    playlists = spark.createDataFrame(
+        [(12, 1, day1), (11, 1, day1), (13, 1, day2), (14, 1, day2 + dt.timedelta(hours=1)), (20, 2, day1)],
+        "playlist_id long, session_id long, local_ts timestamp").withColumn("local_date", F.to_date("local_ts"))
+    tracks = {11: "abc", 12: "bcd", 13: "ae", 14: "aeb", 20: "ab"}
+    items = spark.createDataFrame([(p, u) for p, uris in tracks.items() for u in uris], "playlist_id long, uri string")
+    got = {r.playlist_id: tuple(r)[2:] for r in P.track_novelty(P.number_playlists(playlists), items).collect()}
+    # number, tracks, new to the session, also in the playlist before
+    assert got == {11: (1, 3, 3, 0), 12: (2, 3, 1, 2), 13: (3, 2, 1, 0), 14: (4, 3, 0, 2), 20: (1, 2, 2, 0)}
