@@ -2,6 +2,7 @@
 
 A gear rolling hash of the last bytes decides where chunks end, so a passage
 falls into the same chunks wherever it stands and whatever comes before it.
+Chunks are a few words long; only groups of them tell that a passage is shared.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uin
 CUT_BITS = 4  # a chunk end every 16 bytes on average, before it moves to the end of the word
 MIN_WORDS = 20
 BLOCK = 1 << 20
+BASE = 0x9E3779B97F4A7C17  # odd, so it has an inverse modulo 2^64
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 NO_ID = (1 << 63) - 1
 
 
@@ -56,30 +59,43 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return np.unique(np.append(ends[ends > 0], len(data)))
 
 
-def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """(digests, ends) of a text's chunks."""
-    raw = (text or "").encode("utf-8", "replace")
-    if not raw:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    ends = chunk_ends(np.frombuffer(raw, np.uint8))
-    bounds = [0, *ends.tolist()]
-    digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)), np.uint64)
-    return digests.view(np.int64), ends
+def groups(raw: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(digests, firsts, lasts, bounds) of a text's groups: the shortest runs of chunks with at least ``min_words`` words.
 
-
-def without_chunks(text: str, shared: np.ndarray, min_words: int) -> tuple[str, list[str], int]:
-    """Cut runs of adjoining shared chunks out of a text if they have enough words; also returns runs and words cut."""
+    Group i reaches from ``bounds[firsts[i]]`` to ``bounds[lasts[i]]``.  There
+    is one from every chunk on and one up to every chunk, so the groups inside
+    a passage cover all of its chunks.
+    """
+    data = np.frombuffer(raw, np.uint8)
+    bounds = np.append(0, chunk_ends(data)) if raw else np.zeros(1, np.int64)
+    space = WHITE_SPACE[data]
+    words = np.searchsorted(np.flatnonzero(~space & np.append(True, space[:-1])[:len(data)]), bounds)
+    n = len(bounds)
+    last, first = np.searchsorted(words, words + min_words), np.searchsorted(words, words - min_words, "right") - 1
+    pairs = np.concatenate([(np.arange(n) * n + last)[last < n], (first * n + np.arange(n))[first >= 0]])
+    firsts, lasts = np.divmod(np.unique(pairs), n)
+    if not len(firsts):
+        return np.empty(0, np.int64), firsts, lasts, bounds
+    ends = bounds.tolist()
+    own = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(ends, ends[1:], strict=False)), np.uint64, n - 1)
+    # Sums of digests times powers give the digest of any run at once, however long it is.
+    power, inverse = (np.cumprod(np.append(np.uint64(1), np.full(n - 1, x, np.uint64))) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(own * power[:-1]))
+    return ((sums[lasts] - sums[firsts]) * inverse[firsts]).view(np.int64), firsts, lasts, bounds
+
+
+def without_groups(text: str, shared: np.ndarray, min_words: int) -> tuple[str, list[str], int]:
+    """Cut the chunks that lie in a shared group out of a text; also returns runs and words cut."""
     raw = text.encode("utf-8", "replace")
-    digests, ends = chunks(text)
-    edges = np.flatnonzero(np.diff(np.isin(digests, shared), prepend=False, append=False))
-    bounds = [0, *ends.tolist()]
+    digests, firsts, lasts, bounds = groups(raw, min_words)
+    known = np.isin(digests, shared)
+    depth = np.cumsum(np.bincount(firsts[known], minlength=len(bounds)) - np.bincount(lasts[known], minlength=len(bounds)))
+    edges = bounds[np.flatnonzero(np.diff(depth > 0, prepend=False))]
     kept, cut, words, at = [], [], 0, 0
-    for first, last in edges.reshape(-1, 2).tolist():
-        start, end = bounds[first], bounds[last]
-        if (n := len(raw[start:end].split())) >= min_words:
-            kept.append(raw[at:start])
-            cut.append(f"{start}:{end}")
-            words, at = words + n, end
+    for start, end in edges.reshape(-1, 2).tolist():
+        kept.append(raw[at:start])
+        cut.append(f"{start}:{end}")
+        words, at = words + len(raw[start:end].split()), end
     return (b"".join([*kept, raw[at:]]).decode("utf-8"), cut, words) if cut else (text, cut, 0)
 
 
@@ -87,10 +103,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
                              text_col: str = "text") -> DataFrame:
     """``docs`` without passages that a document with a smaller id also has.
 
-    Each chunk belongs to the smallest id that has it.  Where a document's
-    chunks belong to others for ``min_words`` words or more on end, they are
-    cut out.  Digests have 64 bits; a chance agreement of one chunk is too
-    short to cut anything.  Two columns are added: ``removed_words`` and
+    Documents are compared by groups of adjoining chunks that have at least
+    ``min_words`` words together.  A group belongs to the smallest id that has
+    it as a whole, and is cut out of all others; phrases that are known one by
+    one from different documents stay.  Digests have 64 bits: of n groups,
+    about n^2 / 2^65 pairs agree by chance.  Two columns are added: ``removed_words`` and
     ``removed_spans`` (``start:end`` in bytes of the old text, comma-joined);
     columns of these names in ``docs`` are replaced.
 
@@ -103,11 +120,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["digests"] = [np.unique(chunks(t)[0]) for t in batch.pop("text")]
+            batch["digests"] = [np.unique(groups((t or "").encode("utf-8", "replace"), min_words)[0]) for t in batch.pop("text")]
             yield batch
 
     def digests(key: Column) -> DataFrame:
-        # Chunks are found anew at each use: that takes less than to store and read them.
+        # Groups are found anew at each use: that takes less than to store and read them.
         cut_up = docs.select(key.alias("key"), text.alias("text")).mapInPandas(cut, "key long, digests array<long>")
         return cut_up.select("key", F.explode("digests").alias("digest"))
 
@@ -124,7 +141,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
     def rest(texts: pd.Series, shared: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, shared, strict=True):
-            left, runs, words = (text, [], 0) if own is None or not len(own) else without_chunks(text, own, min_words)
+            left, runs, words = (text, [], 0) if own is None or not len(own) else without_groups(text, own, min_words)
             rows.append((left, words, ",".join(runs)))
         return pd.DataFrame(rows, columns=["text", *added])
 
