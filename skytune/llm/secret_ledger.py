@@ -14,6 +14,7 @@ from skytune.sources.sinks import exists
 from skytune.sources.tables import table_file
 
 MASK = "<secret>"
+BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -135,16 +136,46 @@ def secret_reports(docs: DataFrame, entries: DataFrame, rules: tuple[SecretRule,
         F.coalesce("spans", F.lit("")).alias("spans"))
 
 
+def kept_parts(entries: DataFrame) -> DataFrame:
+    """(blob, parts, rest) of the texts with secrets: what stands before each masked span, and where the last one ends.
+
+    Secrets that overlap make one span.  Positions are in code points.
+    """
+    before = "PARTITION BY blob ORDER BY s.start, s.end, s.rule ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    spans = (entries.select("blob", F.explode("secrets").alias("s"))
+             .select("blob", "s.start", "s.end", F.expr(f"coalesce(max(s.end) OVER ({before}), 0L)").alias("from")))
+    part = F.when(F.col("start") >= F.col("from"), F.struct("from", F.col("start").alias("to")))
+    return spans.groupBy("blob").agg(F.sort_array(F.collect_list(part)).alias("parts"), F.max("end").alias("rest"))
+
+
 def mask_secrets(docs: DataFrame, entries: DataFrame, rules: tuple[SecretRule, ...] = RULES,
                  text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret replaced by ``<secret>``; other texts and columns stay as they are."""
+    """``docs`` with every secret replaced by ``<secret>``; other texts and columns stay as they are.
+
+    The spans of the ledger are masked in the text as it was scanned.  A value
+    that a shorter match hid from the scan (``token: secret: ...``) is masked
+    afterwards.
+    """
     text = F.col(f"`{text_col}`")
-    masked = text
+    # Cut into blocks first, so that a part is found without counting from the start of the text.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def masked(blocks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.array_join(near, "").substr((start % BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+        parts = F.transform("_parts", lambda p: F.concat(piece(p["from"], p["to"]), F.lit(MASK)))
+        return F.concat(F.array_join(parts, ""), piece(F.col("_rest"), F.length(text).cast("long")))
+
+    whole = F.element_at(F.transform(F.array(blocks), masked), 1)
     for rule in rules:
-        masked = F.regexp_replace(masked, rule.masking, MASK)
-    found = entries.where(F.size("secrets") > 0).select(F.col("blob").alias("_blob"))
+        if rule.group:
+            whole = F.regexp_replace(whole, rule.masking, MASK)
+    found = kept_parts(entries).select(F.col("blob").alias("_blob"), F.col("parts").alias("_parts"), F.col("rest").alias("_rest"))
     return docs.join(found, blob(text) == F.col("_blob"), "left").select(*[
-        F.when(F.col("_blob").isNotNull(), masked).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
+        F.when(F.col("_blob").isNotNull(), whole).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
         for c in docs.columns])
 
 
