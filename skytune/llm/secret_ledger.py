@@ -34,13 +34,14 @@ class SecretRule:
 
 
 # Hex digits and access keys are taken in whole runs, so a least length in the
-# pattern finds the same runs as a check afterwards.
+# pattern finds the same runs as a check afterwards.  The body of a private key
+# may have its line breaks written as a backslash and a letter, as in JSON.
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                group=2, length=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}+"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(-----END [A-Z ]{0,40}PRIVATE KEY-----)?",
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(-----END [A-Z ]{0,40}PRIVATE KEY-----)?",
                base=False),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", base=False),
     SecretRule("service_token", r"(gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{20,}+)", base=False),
