@@ -22,7 +22,8 @@ from skytune.sources.tables import table_file
 
 KINDS = ("email", "ip", "card", "phone")
 NO, ABSTAIN, YES = 0, 1, 2
-LABELERS = 3
+UNSEEN = 0.4  # chance of personal data where no labeler votes
+LEAST_RIGHT = 0.75
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -94,8 +95,8 @@ def votes(text: str, kind: int, start: int, end: int, certain: bool) -> int:
         known = NO if span.split(".")[0] in ("0", "127", "255") else YES
     elif kind == 2:
         known = YES if span[0] in "3456" else NO
-    else:  # exchange codes never start with 0 or 1
-        known = YES if certain else NO if re.sub("[^0-9]", "", span)[3] in "01" else ABSTAIN
+    else:  # codes differ by country, so no list tells local numbers from others
+        known = ABSTAIN
     before = {w.strip(".,:;()\"'") for w in text[max(0, start - CONTEXT):start].lower().split()}
     context = YES if before & CUES[KINDS[kind]] else NO if before & OTHER_NUMBERS else ABSTAIN
     return (YES if certain else ABSTAIN) * 9 + known * 3 + context
@@ -118,28 +119,34 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def reliabilities(ballots: np.ndarray, n: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Probability that each ballot (a vote per labeler, cast ``n`` times) is on personal data, by EM."""
-    cast = np.eye(3)[ballots]  # ballot, labeler, vote
-    p = np.clip(0.5 + (ballots - ABSTAIN).sum(1) / (2 * LABELERS + 1), 0.05, 0.95)
+    """Probability that each ballot (a vote per labeler, cast ``n`` times) is on personal data, by EM.
+
+    Only yes and no votes count; an abstention says nothing.  Each labeler is
+    right in a share of its votes, ``LEAST_RIGHT`` at least, so that how common
+    a form is cannot turn the meaning of a vote.
+    """
+    side = ballots - ABSTAIN  # 1 yes, -1 no
+    cast = n[:, None] * (side != 0)
+    before = np.log(UNSEEN / (1 - UNSEEN))
+    p = 1 / (1 + np.exp(-before - side.sum(1)))
     for _ in range(rounds):
-        like = []
-        for weight in (p * n, (1 - p) * n):
-            share = (weight[:, None, None] * cast).sum(0) + 0.5  # half a vote of each kind in advance
-            share /= share.sum(1, keepdims=True)
-            like.append(np.log((weight.sum() + 1) / (n.sum() + 2)) + (np.log(share) * cast).sum((1, 2)))
-        p = 1 / (1 + np.exp(np.clip(like[1] - like[0], -50, 50)))
+        right = np.where(side > 0, p[:, None], 1 - p[:, None])
+        share = np.clip(((cast * right).sum(0) + 3) / (cast.sum(0) + 4), LEAST_RIGHT, 0.99)  # three of four right in advance
+        p = 1 / (1 + np.exp(-before - side @ np.log(share / (1 - share))))
     return p
 
 
-def train_classifier(ballots: np.ndarray, kinds: np.ndarray, n: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression on votes and kind, with uncertain labels; returns the weights."""
+def train_classifier(ballots: np.ndarray, kinds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression on votes and kind, with uncertain labels; returns the weights.
+
+    Every ballot counts alike, so common ones don't decide on rare ones.
+    """
     x = features(ballots, kinds)
     w = np.zeros(x.shape[1])
-    scale = n / n.sum()
     for _ in range(50):  # Newton's method with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        curve = (x * (scale * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w))
-        w -= np.linalg.solve(curve, x.T @ (scale * (p - labels)) + 1e-3 * w)
+        curve = (x * (p * (1 - p) / len(x))[:, None]).T @ x + 1e-3 * np.eye(len(w))
+        w -= np.linalg.solve(curve, x.T @ (p - labels) / len(x) + 1e-3 * w)
     return w
 
 
@@ -162,7 +169,7 @@ def learn_votes(candidates: DataFrame) -> dict[tuple[int, int], float]:
     labels = np.empty(len(seen))
     for kind in np.unique(kinds):
         labels[kinds == kind] = reliabilities(ballots[kinds == kind], n[kinds == kind])
-    p = 1 / (1 + np.exp(-features(ballots, kinds) @ train_classifier(ballots, kinds, n, labels)))
+    p = 1 / (1 + np.exp(-features(ballots, kinds) @ train_classifier(ballots, kinds, labels)))
     return dict(zip(zip(kinds.tolist(), cast.tolist(), strict=True), p.tolist(), strict=True))
 
 
