@@ -28,7 +28,7 @@ SCORE_SCALE = 2_000_000
 SHARD_WORDS = 1_000_000
 BUCKET_PHRASES = 2_000_000
 BLOCK_BYTES = 1_000_000
-BUCKET_WORDS = 50_000
+BUCKET_WORDS = 100_000
 
 BREAK = b"."  # stands for every character that ends a piece
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -73,7 +73,8 @@ def text_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
             for lang, known in words.items():
                 numbers = np.concatenate(parts[lang])
                 counts = np.bincount(numbers, minlength=len(known))
-                rows.append((next(shards), lang, list(known)[1:], counts[1:], numbers.tobytes()))
+                rows.append((next(shards), lang, list(known)[1:], counts[1:],
+                             numbers.astype(np.min_scalar_type(len(known) - 1)).tobytes()))
             return pd.DataFrame(rows, columns=["shard", "lang", "words", "counts", "numbers"])
 
         for batch in batches:
@@ -92,35 +93,36 @@ def text_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     return source.mapInPandas(run, "shard long, lang string, words array<binary>, counts array<long>, numbers binary")
 
 
-def frequent_words(spark: SparkSession, shards: DataFrame, min_count: int) -> DataFrame:
-    """(lang, word, n, id) of words found at least ``min_count`` times; ids start at 1 and leave few gaps."""
-    words = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-    counted = words.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n"))
-    frequent = materialize(spark, counted.where(F.col("n") >= min_count), "frequent-words")
-    buckets = frequent.count() // BUCKET_WORDS + 1
-    bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(buckets))
-    in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy("lang", "word"))
-    numbered = frequent.withColumn("bucket", bucket).withColumn("id", (in_bucket - 1) * F.lit(buckets) + F.col("bucket") + 1)
-    return materialize(spark, numbered.drop("bucket"), "vocabulary")
+def frequent_words(shards: DataFrame, min_count: int) -> DataFrame:
+    """Places of frequent words in the shards' dictionaries: shard, at, lang, word, n and id.
+
+    ``n`` is how often the word is found in its language, at least
+    ``min_count`` times.  Ids start at 1 and leave few gaps.
+    """
+    buckets = (shards.agg(F.sum(F.size("words"))).first()[0] or 0) // BUCKET_WORDS + 1
+    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
+        "shard", "at", "lang", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
+    words = words.withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(buckets)))
+    counted = words.withColumn("n", F.sum("count").over(Window.partitionBy("bucket", "lang", "word")))
+    in_bucket = F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word"))
+    return counted.where(F.col("n") >= min_count).select(
+        "shard", "at", "lang", "word", "n", ((in_bucket - 1) * F.lit(buckets) + F.col("bucket") + 1).alias("id"))
 
 
-def count_phrases(shards: DataFrame, vocabulary: DataFrame, min_count: int) -> DataFrame:
+def count_phrases(shards: DataFrame, places: DataFrame, vocabulary: DataFrame, min_count: int) -> DataFrame:
     """(ids, n) of phrases of two to four frequent words that stand together at least ``min_count`` times."""
-    size = shards.agg(F.sum(F.octet_length("numbers"))).first()[0] or 0
+    size = shards.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
     bits = int(vocabulary.agg(F.max("id")).first()[0] or 1).bit_length()
     keys = PhraseKeys(bits)
-    bucket_bits = min(keys.half, (size // 4 * (MAX_WORDS - 1) // BUCKET_PHRASES).bit_length())
+    bucket_bits = min(keys.half, (size * (MAX_WORDS - 1) // BUCKET_PHRASES).bit_length())
     high_bits = keys.half - bucket_bits
-
-    local = shards.select("shard", "lang", F.posexplode("words").alias("at", "word"))
-    ids = local.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("shard").agg(
-        F.collect_list("at").alias("at"), F.collect_list("id").alias("id"))
+    ids = places.groupBy("shard").agg(F.collect_list("at").alias("at"), F.collect_list("id").alias("id"))
 
     def count_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for numbers, at, own in zip(batch["numbers"], batch["at"], batch["id"], strict=True):
-                numbers = np.frombuffer(numbers, np.int32)
-                known = np.zeros(int(numbers.max()) + 1, np.uint64)  # 0: rare words and ends of pieces
+            for numbers, size, at, own in batch.itertuples(index=False):
+                numbers = np.frombuffer(numbers, np.min_scalar_type(size))
+                known = np.zeros(size + 1, np.uint64)  # 0: rare words and ends of pieces
                 known[np.asarray(at) + 1] = own
                 words = np.concatenate([known[numbers], np.zeros(MAX_WORDS, np.uint64)])
                 parts, starts, none = [], np.flatnonzero(words), np.uint64(0)
@@ -143,7 +145,7 @@ def count_phrases(shards: DataFrame, vocabulary: DataFrame, min_count: int) -> D
         words = np.stack(keys.restore(high, low[often]), axis=1).astype(np.int64)
         return pd.DataFrame({"ids": [row[row > 0] for row in words], "n": counts[often]})
 
-    filters = shards.select("shard", "numbers").join(ids, "shard").select("numbers", "at", "id").mapInPandas(
+    filters = shards.select("shard", "numbers", F.size("words").alias("size")).join(ids, "shard").drop("shard").mapInPandas(
         count_shard, "bucket long, filter binary")
     return filters.groupBy("bucket").applyInPandas(merge, "ids array<long>, n long")
 
@@ -190,8 +192,9 @@ def find_collocations(spark: SparkSession, docs: DataFrame, min_count: int = MIN
     Other columns are not read.
     """
     shards = materialize(spark, text_shards(docs, text_col, lang_col), "text-shards")
-    vocabulary = frequent_words(spark, shards, min_count)
-    phrases = materialize(spark, count_phrases(shards, vocabulary, min_count), "phrases")
+    places = materialize(spark, frequent_words(shards, min_count), "frequent-words")
+    vocabulary = materialize(spark, places.groupBy("lang", "word", "id").agg(F.first("n").alias("n")), "vocabulary")
+    phrases = materialize(spark, count_phrases(shards, places, vocabulary, min_count), "phrases")
     counts = phrases.unionByName(vocabulary.select(F.array("id").alias("ids"), "n"))
     scored = drop_absorbed(score_cuts(phrases, counts))
 
