@@ -17,7 +17,7 @@ from skytune.sources.tables import table_file
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 SCHEDULE_TYPE = "weight double, lines array<struct<start:double,weight:double,slope:double,area:double>>"
 
 # Weights 1, 2 and 3 over the whole of training: the first source fades, the third grows.
