@@ -162,3 +162,37 @@ def sample_from_pool(df: DataFrame, n: int = R.DESIRED_COUNT, seed: int = R.SEED
     entries = F.transform(picked, lambda k: F.get(F.col(pool_col),
                                                   F.substring_index(k, SORT_SEPARATOR, -1).cast("int")))
     return df.withColumn(out, F.coalesce(entries, F.array().cast(df.schema[pool_col].dataType)))
+
+
+def audio_features(catalog: DataFrame) -> DataFrame:
+    """Audio features per uri; of several tracks with one uri, those of the smallest track_id."""
+    features = F.struct(*R.AUDIO_FEATURES)
+    return catalog.groupBy("uri").agg(F.min_by(features, "track_id").alias("f")).select("uri", "f.*")
+
+
+def featured_pools(deduped: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per pool: its distinct tracks with their audio features."""
+    entry = F.struct("uri", *R.AUDIO_FEATURES)
+    return deduped.join(features, "uri", "left").groupBy(*POOL).agg(F.collect_list(entry).alias("pool"))
+
+
+def weighted_sample(n: int = R.DESIRED_COUNT, seed: int = R.SEED, pool_col: str = "pool") -> Column:
+    """Up to ``n`` tracks per request row, drawn without replacement; near ones are likelier.
+
+    A track's weight falls with its distance from the row's audio targets.  Each
+    track gets an exponential waiting time with its weight as rate, from the
+    digest that also orders plain samples, and the first ``n`` to arrive are
+    taken: the same as drawing one after the other by weight, yet fixed for
+    every run.  Entries are structs of waiting time, uri and weight.
+    """
+    def distance(track: Column, feature: str) -> Column:
+        apart = F.abs(track[feature] - F.col(feature)) / F.lit(R.TEMPO_SPAN if feature == "tempo" else 1.0)
+        return F.coalesce(apart, F.lit(1.0))
+
+    def arrival(track: Column) -> Column:
+        weight = F.exp(-2 * sum((distance(track, f) for f in R.AUDIO_FEATURES[1:]), distance(track, R.AUDIO_FEATURES[0])))
+        digits = F.conv(F.substring(sample_key(seed, F.col("request_id"), track["uri"]), 1, 13), 16, 10)
+        uniform = (digits.cast("long") + F.lit(0.5)) / F.lit(float(1 << 52))
+        return F.struct((-F.ln(uniform) / weight).alias("wait"), track["uri"].alias("uri"), weight.alias("weight"))
+
+    return F.slice(F.sort_array(F.transform(pool_col, arrival)), 1, n)

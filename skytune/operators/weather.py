@@ -77,21 +77,22 @@ def generate_requests(requests: DataFrame) -> DataFrame:
                     .withColumn("market", F.coalesce(F.col("market"), F.lit(R.DEFAULT_MARKET))))
 
 
-def forecast_hours(hourly_payloads: DataFrame) -> DataFrame:
-    """Readings for hours 0-23 of each place-day from its latest hourly payload.
-
-    Values are read by array index = hour (the time array is not read, nor need it be there).  The
-    arrays are cut to 24 entries before the shuffle that picks the latest
-    payload, so bodies never cross the network.
-    """
-    parsed = forecasts.parse_hourly(hourly_payloads)
-    small = parsed.select(
+def hour_arrays(hourly_payloads: DataFrame) -> DataFrame:
+    """Each hourly payload's values for hours 0-23, so that bodies never cross the network."""
+    return forecasts.parse_hourly(hourly_payloads).select(
         "location_id", "issue_date", "fetched_at", "payload_id",
         F.slice("temps", 1, 24).alias("temps"), F.slice("codes", 1, 24).alias("codes"),
         F.slice("winds", 1, 24).alias("winds"))
-    latest = forecasts.latest_payloads(small)
+
+
+def hour_readings(arrays: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per hour of each row of ``hour_arrays``, with its reading where it is usable.
+
+    Values are read by array index = hour (the time array is not read, nor need it be there).
+    """
     h = F.col("h")
-    rows = latest.select("location_id", "issue_date", "temps", "codes", "winds",
+    keep = keep or []
+    rows = arrays.select("location_id", "issue_date", "temps", "codes", "winds", *keep,
                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
     def has(arr):
         return arr.isNotNull() & (F.size(arr) > h)
@@ -101,13 +102,18 @@ def forecast_hours(hourly_payloads: DataFrame) -> DataFrame:
               & temp.isNotNull() & wind.isNotNull())
     usable = F.coalesce(usable, F.lit(False))
     return rows.select(
-        "location_id", F.col("issue_date").alias("local_date"), h.cast("int").alias("h"),
+        "location_id", F.col("issue_date").alias("local_date"), h.cast("int").alias("h"), *keep,
         F.when(usable, temp).alias("f_temperature"),
         F.when(usable, F.get("codes", h).try_cast("int")).alias("f_weather_code"),
         F.when(usable, wind).alias("f_wind_speed"),
         usable.alias("f_usable"))
 
 
+def forecast_hours(hourly_payloads: DataFrame) -> DataFrame:
+    """Readings for hours 0-23 of each place-day from its latest hourly payload."""
+    return hour_readings(forecasts.latest_payloads(hour_arrays(hourly_payloads)))
+
+
 def current_conditions(requests: DataFrame, hourly_payloads: DataFrame) -> DataFrame:
     """Attach each generate request's observation from its place's hourly forecast.
 
@@ -138,8 +144,48 @@ def covering_forecasts(requests: DataFrame, hourly_payloads: DataFrame) -> DataF
 
 def conditions_from_hours(gen: DataFrame, hours: DataFrame) -> DataFrame:
     """Attach observations from a ``forecast_hours`` table to distinct generate requests."""
-    gen = gen.withColumn("local_date", F.to_date("local_ts")).withColumn("h", F.hour("local_ts"))
-    joined = gen.join(hours, ["location_id", "local_date", "h"], "left")
+    return observe(with_local_hour(gen).join(hours, ["location_id", "local_date", "h"], "left"))
+
+
+def known_readings(hourly_payloads: DataFrame) -> DataFrame:
+    """Usable readings for hours 0-23 of every payload, each with its payload_id and fetched_at."""
+    rows = hour_readings(hour_arrays(hourly_payloads), ["payload_id", "fetched_at"])
+    return rows.where("f_usable").drop("f_usable")
+
+
+def await_readings(requests: DataFrame, readings: DataFrame, wait_seconds: int = 3600) -> DataFrame:
+    """Answer distinct generate requests with a reading on hand, or the first that is fetched in time.
+
+    ``readings`` are ``known_readings``.  The latest one fetched by the time a
+    request arrived is taken at once, else the earliest fetched within
+    ``wait_seconds`` after; without either the request is answered offline when
+    the wait is over.  The few readings of one place and hour are gathered in a row.
+    """
+    keys = ["location_id", "local_date", "h"]
+    reading = F.struct("fetched_at", "payload_id", "f_temperature", "f_weather_code", "f_wind_speed")
+    by_hour = readings.groupBy(*keys).agg(F.collect_set(reading).alias("readings"))
+    late = F.unix_micros("received_at") + F.lit(wait_seconds * 1_000_000)
+    on_hand = F.array_max(F.filter("readings", lambda r: r["fetched_at"] <= F.col("received_at")))
+    awaited = F.filter("readings", lambda r: (r["fetched_at"] > F.col("received_at")) & (F.unix_micros(r["fetched_at"]) <= late))
+    first = F.array_min(F.transform("awaited", lambda r: r["fetched_at"]))
+    joined = with_local_hour(requests).join(by_hour, keys, "left").withColumn("awaited", awaited)
+    joined = joined.withColumn("used", F.coalesce(on_hand, F.array_max(F.filter("awaited", lambda r: r["fetched_at"] == first))))
+    used = F.col("used")
+    waited = (F.unix_micros(used["fetched_at"]) - F.unix_micros("received_at")) / F.lit(1e6)
+    return observe(joined.select(
+        *requests.columns, "local_date", "h", used["payload_id"].alias("payload_id"),
+        F.when(used.isNull(), F.lit(float(wait_seconds))).otherwise(F.greatest(F.lit(0.0), waited)).alias("waited_seconds"),
+        *[used[c].alias(c) for c in ("f_temperature", "f_weather_code", "f_wind_speed")],
+        used.isNotNull().alias("f_usable")))
+
+
+def with_local_hour(requests: DataFrame) -> DataFrame:
+    """Add ``local_date`` and ``h``, by which ``hour_readings`` are looked up."""
+    return requests.withColumn("local_date", F.to_date("local_ts")).withColumn("h", F.hour("local_ts"))
+
+
+def observe(joined: DataFrame) -> DataFrame:
+    """Turn the reading that a request was joined to into its observation, or the offline default."""
     usable = F.coalesce(F.col("f_usable"), F.lit(False))
     out = (joined.withColumn("is_offline", ~usable)
                  .withColumn("hour", F.when(usable, F.col("h")).otherwise(F.lit(R.OFFLINE["hour"])))

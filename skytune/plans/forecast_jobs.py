@@ -475,3 +475,28 @@ SELECT location_id, CAST(date_diff('day', issue_date, CAST(f.local_ts AS DATE))
        avg(CAST(f_cond = o_cond AS DOUBLE)) AS condition_match
 FROM f JOIN o USING (location_id, local_ts) GROUP BY ALL
 """
+
+AWAIT_FORECASTS_SQL = f"""WITH {payload_sql("hourly_payloads", "hourly", "temperature_2m", "wind_speed_10m",
+                                              ("weather_code", "weathercode"))},
+asked AS (SELECT DISTINCT request_id, location_id, local_ts, received_at, hour(local_ts) AS h FROM requests
+          WHERE action = 'generate'),
+offered AS (
+  SELECT a.request_id, a.received_at, p.payload_id, p.fetched_at,
+         TRY_CAST(json_extract_string(v1, '$[' || h || ']') AS DOUBLE) AS t,
+         TRY_CAST(json_extract_string(v2, '$[' || h || ']') AS DOUBLE) AS w,
+         CAST(trunc(TRY_CAST(json_extract_string(cd, '$[' || h || ']') AS DOUBLE)) AS INTEGER) AS code
+  FROM asked a JOIN flags p ON p.location_id = a.location_id AND p.issue_date = CAST(a.local_ts AS DATE)
+  WHERE json_type(v1) = 'ARRAY' AND json_array_length(v1) > h AND json_type(v2) = 'ARRAY'
+    AND json_array_length(v2) > h AND json_type(cd) = 'ARRAY' AND json_array_length(cd) > h
+    AND p.fetched_at <= a.received_at + INTERVAL 1 HOUR),
+served AS (
+  SELECT * FROM offered WHERE t IS NOT NULL AND w IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at > received_at,
+    CASE WHEN fetched_at <= received_at THEN -epoch_us(fetched_at) ELSE epoch_us(fetched_at) END, payload_id DESC) = 1)
+SELECT request_id, payload_id,
+       CASE WHEN payload_id IS NULL THEN 3600.0 ELSE greatest(0, (epoch_us(s.fetched_at) - epoch_us(s.received_at)) / 1e6) END
+         AS waited_seconds,
+       CASE WHEN payload_id IS NULL THEN 'Neutral' ELSE {condition_sql('code')} END AS condition,
+       coalesce(t, 15.0) AS temperature, coalesce(w, 10.0) AS wind_speed, payload_id IS NULL AS is_offline
+FROM asked LEFT JOIN served s USING (request_id)
+"""

@@ -118,6 +118,16 @@ def sample_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.sample_rows(s)
 
 
+def weighted_sample_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded draw of up to 20 tracks per generate request; those near its weather's audio targets are likelier."""
+    catalog = current_catalog(spark, base_dir)
+    tracks = C.dedupe_candidates(P.pool_candidates(neutral_pools(spark, base_dir), catalog))
+    pools = materialize(spark, C.featured_pools(tracks, C.audio_features(catalog)), "featured-pools")
+    asked = P.profiled_requests(_requests(spark, base_dir), read_table(spark, base_dir, "hourly_payloads"))
+    rows = explode_positions(asked.join(pools, C.POOL), C.weighted_sample(), ["request_id"])
+    return rows.select("request_id", (F.col("p") + 1).cast("int").alias("position"), "e.uri", "e.weight")
+
+
 def gate_min_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accept or reject each generate request by its sampled track count."""
     s = _neutral_samples(spark, base_dir)
@@ -664,3 +674,17 @@ SELECT local_date, market, count(*) AS sessions, count(*) FILTER (WHERE generate
 FROM session_flags f LEFT JOIN created_sessions m USING (local_date, market, session_id)
 GROUP BY local_date, market
 """
+
+WEIGHTED_SAMPLE_TRACKS_SQL = f"""WITH {PROFILED_CTE},
+{POOL_CTE},
+features AS (SELECT * FROM cat QUALIFY row_number() OVER (PARTITION BY uri ORDER BY track_id) = 1),
+near AS (
+  SELECT p.request_id, o.uri, md5('{R.SEED}:' || CAST(p.request_id AS VARCHAR) || ':' || o.uri) AS digest,
+         exp(-2 * (coalesce(abs(f.valence - p.valence), 1) + coalesce(abs(f.energy - p.energy), 1)
+                   + coalesce(abs(f.acousticness - p.acousticness), 1) + coalesce(abs(f.tempo - p.tempo) / 100, 1)))
+           AS weight
+  FROM profile p JOIN pool o USING (market) LEFT JOIN features f USING (uri)),
+waits AS (SELECT *, -ln((CAST('0x' || digest[1:13] AS BIGINT) + 0.5) / 4503599627370496) / weight AS wait FROM near)
+SELECT request_id, CAST(row_number() OVER w AS INTEGER) AS position, uri, weight FROM waits
+WINDOW w AS (PARTITION BY request_id ORDER BY wait, uri) QUALIFY position <= {R.DESIRED_COUNT}
+"""

@@ -67,6 +67,11 @@ GUEST_NAME = "Guest"
 DEFAULT_DISPLAY_NAME = "Music Lover"
 
 
+# Features by which a track's distance from a profile's targets is measured; tempo counts per 100 BPM.
+AUDIO_FEATURES = ("valence", "energy", "acousticness", "tempo")
+TEMPO_SPAN = 100.0
+
+
 def all_genres() -> list[str]:
     """Every genre named by the profile rules and the mood table, sorted."""
     names = set(START_GENRES) | set(NIGHT_GENRES) | set(CLOUDY_GENRES) | set(RAIN_NIGHT_GENRES)

@@ -182,4 +182,4 @@ def latest_slots(parsed: DataFrame, slots: Column, keep) -> DataFrame:
     small = parsed.select("location_id", "issue_date", "fetched_at", "payload_id",
                           F.filter(slots, keep).alias("slots"))
     latest = latest_payloads(small)
-    return latest.select("location_id", "issue_date", "payload_id", F.inline("slots"))
+    return latest.select("location_id", "issue_date", "payload_id", "fetched_at", F.inline("slots"))

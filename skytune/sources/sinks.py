@@ -83,7 +83,7 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, path:
     merged = rows.unionByName(parts, allowMissingColumns=True)
     if _written(spark, path):
         old = read_written(spark, path).where(F.col(key).isNotNull()).join(parts, partition_col, "left_semi")
-        merged = merged.unionByName(old.join(keys.select(key), key, "left_anti"))
+        merged = merged.unionByName(old.join(keys.select(key, partition_col), [key, partition_col], "left_anti"))
     overwrite_partitions(merged, path, [partition_col])
 
 

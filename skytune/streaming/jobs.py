@@ -29,6 +29,7 @@ from skytune import rules as R
 from skytune.operators import mood as M
 from skytune.operators import playlists as P
 from skytune.operators import state as ST
+from skytune.operators import visits as V
 from skytune.operators import weather as W
 from skytune.session import materialize, source_tag, work_dir
 from skytune.sources import catalog as CAT
@@ -48,7 +49,7 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{work_dir(spark)}/streams/{name}/{source_tag(source)}"
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through ``handler(batch, batch_id)`` and stop.
 
     The batch is persisted while the handler runs, since the handler reads it
@@ -61,7 +62,7 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
         finally:
             batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(each).outputMode(output_mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -217,8 +218,80 @@ def stream_generate_activity(spark: SparkSession, base_dir: str, source: str | N
     return sinks.read_written(spark, activity).select("location_id", "window_start", "generates", "sessions")
 
 
+VISIT_DELAY = "5 days"      # three days of late arrival, and places a day apart
+
+
+def stream_session_visits(spark: SparkSession, base_dir: str, source: str | None = None,
+                          files_per_batch: int | None = None, gap_seconds: int = V.GAP_SECONDS) -> DataFrame:
+    """Visits of every session as its clicks arrive; late clicks extend and join visits.
+
+    A streaming aggregation keeps the distinct clicks of each session and day
+    until the watermark has passed that day.  A batch rewrites the visits of the
+    sessions and days it touched; visits are joined across midnight on reading.
+    """
+    out = stream_dir(spark, "session_visits", source or base_dir)
+    table = f"{out}/day_visits"
+    clicks = _source(spark, base_dir, "requests", source, files_per_batch).withColumn(
+        "clock", F.col("local_ts").cast("timestamp")).withWatermark("clock", VISIT_DELAY)
+    days = clicks.groupBy("session_id", F.window("clock", "1 day")).agg(
+        F.collect_set(F.struct("request_id", "local_ts", "action")).alias("clicks"))
+
+    def handle(batch, _):
+        visits = V.day_visits(batch.select("session_id", F.inline("clicks")), gap_seconds)
+        touched = visits.select("session_id", "local_date").distinct()
+        sinks.replace_by_key(spark, visits, touched, table, "session_id", "local_date")
+
+    run_stream(days, handle, f"{out}/checkpoint", output_mode="update")
+    return V.join_days(sinks.read_written(spark, table).where(F.col("session_id").isNotNull()), gap_seconds)
+
+
 # --- serving ----------------------------------------------------------------
 
+AWAITED_COLUMNS = ["request_id", "payload_id", "waited_seconds", "condition", "temperature", "wind_speed", "is_offline"]
+
+
+def await_forecasts(spark: SparkSession, base_dir: str, requests: str | None = None, payloads: str | None = None,
+                    files_per_batch: int | None = None, wait_seconds: int = 3600, input_ended: bool = True) -> DataFrame:
+    """Answer generate requests with the forecast on hand, or wait a limited time for one to arrive.
+
+    Forecasts are read first; the latest fetch among them is the clock.  A
+    request gets its one answer when the clock has passed the moment that
+    decides it: its arrival, the awaited fetch, or the end of the wait.  Until
+    then it stands in a small table of open requests, written anew by each
+    batch.  With ``input_ended`` the open ones are answered at the end.
+    Payloads must land in the order in which they were fetched if the job is
+    stopped and goes on later.  A join of two streams would hold back the last
+    requests until more input comes, which is why answers are settled here.
+    """
+    out = stream_dir(spark, "await_forecasts", f"{requests or base_dir}|{payloads or base_dir}")
+    readings_t, open_t, answers_t = f"{out}/readings", f"{out}/open", f"{out}/answers"
+
+    def land(batch, _):
+        sinks.append_new(spark, W.known_readings(batch), readings_t, "payload_id", "local_date", one_row_per_key=False)
+
+    run_stream(_source(spark, base_dir, "hourly_payloads", payloads, files_per_batch), land, f"{out}/payloads")
+    readings = sinks.read_written(spark, readings_t)
+    clock = readings.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0
+
+    def settle(asked: DataFrame, everything: bool = False) -> None:
+        stored = sinks.read_latest_version(spark, open_t)
+        todo = (asked if stored is None else asked.unionByName(stored)).distinct()
+        near = readings.join(todo.select(F.to_date("local_ts").alias("local_date")).distinct(), "local_date", "left_semi")
+        answers = materialize(spark, W.await_readings(todo, near, wait_seconds), "answers")
+        decided_at = F.unix_micros("received_at") + (F.col("waited_seconds") * 1e6).cast("long")
+        final = F.lit(everything) | (decided_at < clock)
+        sinks.append_new(spark, answers.where(final).select(*AWAITED_COLUMNS, "local_date"), answers_t, "request_id",
+                         "local_date")
+        sinks.write_next_version(spark, answers.where(~final).select(*todo.columns), open_t)
+
+    columns = ["request_id", "location_id", "local_ts", "received_at"]
+    run_stream(_source(spark, base_dir, "requests", requests, files_per_batch),
+               lambda batch, _: settle(W.generate_requests(batch).select(*columns)), f"{out}/requests")
+    if input_ended:
+        settle(sinks.read_latest_version(spark, open_t).limit(0), everything=True)
+    return sinks.read_written(spark, answers_t).select(*AWAITED_COLUMNS)
+
+
 STREAM_RESULT_COLUMNS = ["request_id", "session_id", "action", "status", "mood", "is_offline", "track_count",
                          "preview"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -9,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
+from skytune import schemas
+from skytune.plans import activity_jobs as aj
 from skytune.plans import catalog_jobs as cj
 from skytune.plans import forecast_jobs as fj
 from skytune.plans import playlist_jobs as pj
@@ -107,3 +110,44 @@ def test_playlist_stream_equals_batch_and_state(spark, sf01, feed):
     created = batch.filter("status = 'Playlist Created!'")
     assert items.select("playlist_id").distinct().count() == created.count()
     assert items.count() == created.agg({"track_count": "sum"}).first()[0]
+
+
+def test_visits_survive_restarts_late_clicks_and_copies(spark, sf01, feed, tmp_path):
+    folder = tmp_path / "clicks"
+    feed("requests", parts=5, last=2, folder=folder)
+    sj.stream_session_visits(spark, sf01, source=str(folder), files_per_batch=1)
+    feed("requests", parts=5, first=2, folder=folder)
+    got = sj.stream_session_visits(spark, sf01, source=str(folder), files_per_batch=2)
+    want = aj.session_visits(spark, sf01)
+    assert spark_rows(got) == spark_rows(want)
+    assert got.agg({"clicks": "sum"}).first()[0] == cj.ingest_requests(spark, sf01).count()
+
+
+def test_a_late_click_joins_two_visits(spark, tmp_path):
+    noon, schema = dt.datetime(2026, 2, 3, 23, 40), schemas.TABLES["requests"]
+
+    def land(name, *minutes):
+        rows = [(m, 7, 1, noon + dt.timedelta(minutes=m), noon, "generate", "AT", "web") for m in minutes]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        visits = sj.stream_session_visits(spark, name, source=str(tmp_path / "in")).collect()
+        return sorted((r.visit_start, r.visit_end, r.clicks) for r in visits)
+
+    at = lambda m: noon + dt.timedelta(minutes=m)
+    assert land("late", 0, 50, 81) == [(at(0), at(0), 1), (at(50), at(50), 1), (at(81), at(81), 1)]
+    assert land("late", 25, 50) == [(at(0), at(50), 3), (at(81), at(81), 1)]
+
+
+def test_awaited_forecasts_are_answered_once(spark, sf01, feed, tmp_path):
+    payloads = pq.read_table(f"{sf01}/hourly_payloads.parquet").sort_by("fetched_at")
+    (tmp_path / "sorted").mkdir()
+    pq.write_table(payloads, tmp_path / "sorted/hourly_payloads.parquet")
+    whole = spark_rows(sj.await_forecasts(spark, sf01))
+    clicks, fetched = tmp_path / "clicks", tmp_path / "fetched"
+    options = {"requests": str(clicks), "payloads": str(fetched), "files_per_batch": 1}
+    feed("requests", parts=3, last=2, folder=clicks)
+    split_table(str(tmp_path / "sorted/hourly_payloads.parquet"), str(fetched), 3, last=2)
+    early = spark_rows(sj.await_forecasts(spark, sf01, input_ended=False, **options))
+    assert early and not early - whole        # what was answered before the stop is final
+    feed("requests", parts=3, first=2, folder=clicks)
+    split_table(str(tmp_path / "sorted/hourly_payloads.parquet"), str(fetched), 3, first=2)
+    assert spark_rows(sj.await_forecasts(spark, sf01, **options)) == whole
