@@ -86,14 +86,18 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 def keep_one_per_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each group, one row with the smallest doc_id stays.
 
-    Repeated rows of that doc_id are reduced to one, and rows without a doc_id
-    stay if nothing identifies them as the copy of another row.
+    Rows are told apart by id and text together, so different texts under one
+    doc_id, or under none, are each judged alone.  Equal rows are reduced to
+    one; rows without a doc_id give way to those that have one.
     """
-    groups = near_duplicate_groups(spark, docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    known = docs.where("doc_id IS NOT NULL")
-    unknown = docs.where("doc_id IS NULL")
-    return known.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]).unionByName(unknown)
+    row = "_" + max(docs.columns, key=len)      # no column has this name
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(spark, rows, id_col=f"`{row}`").select("doc_id", "component_id").distinct()
+    known = rows.select(F.col(row).alias("key"), F.col("doc_id").alias("own_id"))
+    best = F.min(F.struct(F.col("own_id").isNull(), "own_id", "key"))
+    kept = known.join(groups, F.col("key") == F.col("doc_id")).groupBy("component_id").agg(best.alias("best"))
+    return (rows.join(kept.select(F.col("best.key").alias(row)), row, "left_semi")
+            .dropDuplicates([row, "doc_id"]).select([F.col(f"`{c}`") for c in docs.columns]))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

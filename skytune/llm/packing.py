@@ -143,24 +143,22 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacit
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     numbered = pieces.join(before, ["task", "length"]).withColumn("number", F.col("place") + F.col("before"))
-    result = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            length, number = batch["length"].to_numpy(), batch.pop("number").to_numpy()
-            at = np.empty(len(batch), np.int64)
-            for n in np.unique(length):
-                own = length == n
-                low, high = bounds[n], bounds[n + 1]
-                at[own] = low + np.searchsorted(firsts[low:high], number[own], "right") - 1
-            nth = number - firsts[at]
-            batch["sequence_id"] = sequences[at] + nth // copies[at]
-            batch["offset"] = offsets[at] + nth % copies[at] * length
-            yield batch
-
-    schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, " + "ids array<int>, " * keep_ids
-              + "sequence_id long, offset long")
-    return numbered.select(*result, "number").mapInPandas(place, schema)
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        length, number = length.to_numpy(), number.to_numpy()
+        at = np.empty(len(length), np.int64)
+        for n in np.unique(length):
+            own = length == n
+            low, high = bounds[n], bounds[n + 1]
+            at[own] = low + np.searchsorted(firsts[low:high], number[own], "right") - 1
+        nth = number - firsts[at]
+        return pd.DataFrame({"sequence_id": sequences[at] + nth // copies[at],
+                             "offset": offsets[at] + nth % copies[at] * length})
+
+    # Only the two numbers go through Python; the ids stay where they are.
+    return numbered.withColumn("placed", place("length", "number")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, "placed.*")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

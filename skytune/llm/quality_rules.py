@@ -15,13 +15,22 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 0.2
-# The most frequent words of English, French, German and Spanish.
+# Some of the most frequent words of languages in Latin letters.
 STOP_WORDS = (
-    "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "was", "for", "on", "it", "at", "by",
-    "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "dans", "pour", "en", "du", "par",
-    "der", "die", "das", "und", "ist", "zu", "den", "von", "mit", "im", "ein", "eine", "nicht", "auf",
-    "el", "los", "las", "y", "una", "por", "con", "del", "se", "no", "al", "es",
+    "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "was", "for", "on", "it", "at", "by",  # English
+    "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "dans", "pour", "en", "du", "par",  # French
+    "der", "die", "das", "und", "ist", "zu", "den", "von", "mit", "im", "ein", "eine", "nicht", "auf",  # German
+    "el", "los", "las", "y", "una", "por", "con", "del", "se", "no", "al", "es",  # Spanish
+    "il", "di", "che", "non", "per", "della", "sono",  # Italian
+    "o", "os", "do", "da", "em", "um", "uma", "não", "com",  # Portuguese
+    "het", "een", "van", "dat", "niet", "op", "voor",  # Dutch
+    "w", "na", "nie", "z", "jest", "się",  # Polish
+    "och", "att", "som", "det", "av", "är", "og", "på", "ikke", "til",  # Swedish, Danish, Norwegian
+    "ja", "ei", "että", "oli", "je", "že", "az", "egy", "hogy",  # Finnish, Czech, Hungarian
+    "şi", "și", "nu", "din", "ve", "bir", "bu", "için", "yang", "dan", "là", "và", "của",  # Romanian, Turkish, Indonesian, Vietnamese
 )
+# A letter of another script, for whose languages there is no list.
+OTHER_LETTER = r"[\p{L}&&[^\p{IsLatin}]]"
 
 
 @dataclass(frozen=True)
@@ -78,7 +87,7 @@ def measures(text: Column) -> Column:
     by_words = _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         _repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).cast("long").alias("n_stop_words")))
+        F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS) | x.rlike(OTHER_LETTER))).cast("long").alias("n_stop_words")))
     by_lines = _let(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
@@ -100,7 +109,8 @@ def judge_quality(docs: DataFrame, rules: tuple[Ratio, ...] = RULES, id_col: str
 
     ``base_failed`` marks texts of fewer than ten words and those of which over
     a fifth of the words stand in repeated five-word windows; ``kept`` also
-    asks for all ``rules``.  Null and empty texts have no words and fail.
+    asks for all ``rules``.  Words in scripts other than Latin count as stop
+    words, since there is no list for them.  Null and empty texts have no words and fail.
     Repeated rows each get a row; other columns are not read.
     """
     measured = docs.select(F.col(id_col).alias("doc_id"), measures(F.col(text_col)).alias("m"))

@@ -27,22 +27,25 @@ class SecretRule:
     length: int = 1
     base: bool = True
 
-    @property
-    def masking(self) -> str:
-        """The pattern for matches that are long enough alone."""
-        return self.pattern.replace("]+)", f"]{{{self.length},}})") if self.group else self.pattern
 
+NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+VALUE = "[A-Za-z0-9+/_.=-]+"
+KEY_NAME = "[A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
 
 # Hex digits and access keys are taken in whole runs, so a least length in the
-# pattern finds the same runs as a check afterwards.  The body of a private key
-# may have its line breaks written as a backslash and a letter, as in JSON.
+# pattern finds the same runs as a check afterwards.  A private key goes up to
+# its END line, whatever header lines it has.  Without one it goes on as long as
+# there are runs of key text, so a mere mention of the BEGIN line ends there;
+# line breaks may be written as a backslash and a letter, as in JSON.  An
+# assignment takes the name after it for its value, so behind an even number of
+# names the value itself is found by a rule of its own.
 RULES = (
-    SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-               group=2, length=6),
+    SecretRule("assign", f"{NAME}({VALUE})", group=1, length=6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}+"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(-----END [A-Z ]{0,40}PRIVATE KEY-----)?",
-               base=False),
+    SecretRule("private_key", f"-----BEGIN {KEY_NAME}(?:[^-]*+(?:-(?!----)[^-]*+){{0,200}}+-----END {KEY_NAME}"
+               r"|(?:(?:\s|\\+[nrt])*+[A-Za-z0-9+/=]{24,}+)*+)", base=False),
+    SecretRule("named_twice", f"(?:{NAME}{NAME})++(?:{NAME}{VALUE}|({VALUE}))", group=1, length=6, base=False),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", base=False),
     SecretRule("service_token", r"(gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{20,}+)", base=False),
 )
@@ -149,13 +152,10 @@ def kept_parts(entries: DataFrame) -> DataFrame:
     return spans.groupBy("blob").agg(F.sort_array(F.collect_list(part)).alias("parts"), F.max("end").alias("rest"))
 
 
-def mask_secrets(docs: DataFrame, entries: DataFrame, rules: tuple[SecretRule, ...] = RULES,
-                 text_col: str = "text") -> DataFrame:
+def mask_secrets(docs: DataFrame, entries: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret replaced by ``<secret>``; other texts and columns stay as they are.
 
-    The spans of the ledger are masked in the text as it was scanned.  A value
-    that a shorter match hid from the scan (``token: secret: ...``) is masked
-    afterwards.
+    The spans of the ledger are masked in the text as it was scanned.
     """
     text = F.col(f"`{text_col}`")
     # Cut into blocks first, so that a part is found without counting from the start of the text.
@@ -171,9 +171,6 @@ def mask_secrets(docs: DataFrame, entries: DataFrame, rules: tuple[SecretRule, .
         return F.concat(F.array_join(parts, ""), piece(F.col("_rest"), F.length(text).cast("long")))
 
     whole = F.element_at(F.transform(F.array(blocks), masked), 1)
-    for rule in rules:
-        if rule.group:
-            whole = F.regexp_replace(whole, rule.masking, MASK)
     found = kept_parts(entries).select(F.col("blob").alias("_blob"), F.col("parts").alias("_parts"), F.col("rest").alias("_rest"))
     return docs.join(found, blob(text) == F.col("_blob"), "left").select(*[
         F.when(F.col("_blob").isNotNull(), whole).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
