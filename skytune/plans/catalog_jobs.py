@@ -47,7 +47,7 @@ def ingest_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     path = table_path(spark, "requests", base_dir)
     feed = RQ.clean_requests(read_table(spark, base_dir, "requests"))
     sinks.append_new(spark, feed, path, "request_id", "local_date")
-    return spark.read.parquet(path).select(*RQ.REQUEST_COLUMNS)
+    return sinks.read_written(spark, path).select(*RQ.REQUEST_COLUMNS)
 
 
 def read_search_hits(spark: SparkSession, base_dir: str) -> DataFrame:

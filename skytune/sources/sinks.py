@@ -87,7 +87,8 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, path:
     overwrite_partitions(merged, path, [partition_col])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of a versioned table's complete versions, in order."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -102,10 +103,10 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest committed version of a versioned table, or None."""
-    versions = _versions(spark, path)
-    if not versions:
+    written = versions(spark, path)
+    if not written:
         return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v{versions[-1]:06d}")
+    return spark.read.parquet(f"{path.rstrip('/')}/v{written[-1]:06d}")
 
 
 def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -115,7 +116,7 @@ def write_next_version(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     new state be computed from the previous one, and a failed write never
     damages the committed version.
     """
-    versions = _versions(spark, path)
-    target = f"{path.rstrip('/')}/v{(versions[-1] + 1) if versions else 1:06d}"
+    written = versions(spark, path)
+    target = f"{path.rstrip('/')}/v{(written[-1] + 1) if written else 1:06d}"
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

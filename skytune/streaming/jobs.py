@@ -6,9 +6,9 @@ schema, keeps its progress in a checkpoint folder and writes through
 
 * keyed appends skip keys already present in the touched partitions, so a
   replayed micro-batch (after a failure or restart) adds nothing;
-* per-key "latest" tables are merged by their ordering columns and written
-  as a new version, so older records never overwrite newer ones and a replay
-  gives the same version content.
+* per-key "latest" tables are merged by their ordering columns, so older
+  records never overwrite newer ones; a batch writes new versions of the
+  buckets that hold its keys and leaves the others alone.
 
 Ranking windows do not run on streaming DataFrames, so the playlist service
 runs the batch operators inside ``foreachBatch``; requests are independent,
@@ -32,11 +32,13 @@ from skytune.operators import state as ST
 from skytune.operators import visits as V
 from skytune.operators import weather as W
 from skytune.session import materialize, source_tag, work_dir
+from skytune.sources import buckets
 from skytune.sources import catalog as CAT
 from skytune.sources import forecasts as FC
 from skytune.sources import requests as RQ
 from skytune.sources import responses as RS
 from skytune.sources import sinks
+from skytune.schemas import TABLES
 from skytune.sources.tables import read_table, stream_table, table_file
 
 
@@ -127,22 +129,13 @@ def stream_ingest_hourly_payloads(spark: SparkSession, base_dir: str, source: st
 
 # --- keyed latest-state tables ----------------------------------------------
 
-def _merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str, order: list[str]) -> None:
-    """Merge per-key updates into a versioned table, keeping the greatest ``order`` per key."""
-    stored = sinks.read_latest_version(spark, path)
-    rows = updates if stored is None else updates.unionByName(stored)
-    cols = [c for c in rows.columns if c != key]
-    best = F.max_by(F.struct(*cols), F.struct(*order))
-    merged = rows.groupBy(key).agg(best.alias("w")).select(key, "w.*")
-    sinks.write_next_version(spark, merged, path)
-
-
 def stream_latest_conditions(spark: SparkSession, base_dir: str, source: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Latest reading and mood per place: greatest (local_ts, received_at, obs_id) wins."""
     out = stream_dir(spark, "latest_conditions", source or base_dir)
     table = f"{out}/current"
-    order = ["local_ts", "received_at", "obs_id"]
+    schema = "obs_id long, local_ts timestamp_ntz, received_at timestamp, temperature double, wind_speed double, " \
+             "mood string, is_offline boolean, location_id long"
 
     def handle(batch, _):
         raw = batch.withColumn("t_raw", F.col("temperature")).withColumn("w_raw", F.col("wind_speed"))
@@ -150,10 +143,10 @@ def stream_latest_conditions(spark: SparkSession, base_dir: str, source: str | N
         rows = prof.select("location_id", "obs_id", "local_ts", "received_at",
                            F.col("t_raw").alias("temperature"), F.col("w_raw").alias("wind_speed"),
                            "mood", "is_offline")
-        _merge_latest(spark, rows, table, "location_id", order)
+        buckets.keep_latest(spark, rows, table, "location_id", ["local_ts", "received_at", "obs_id"])
 
     run_stream(_source(spark, base_dir, "observations", source, files_per_batch), handle, f"{out}/checkpoint")
-    return sinks.read_latest_version(spark, table).select(
+    return buckets.read_keyed(spark, table, schema).select(
         "location_id", "obs_id", "local_ts", "temperature", "wind_speed", "mood", "is_offline")
 
 
@@ -164,11 +157,10 @@ def stream_catalog_merge(spark: SparkSession, base_dir: str, source: str | None
     table = f"{out}/state"
 
     def handle(batch, _):
-        state = CAT.merge_state(batch, sinks.read_latest_version(spark, table))
-        sinks.write_next_version(spark, state, table)
+        buckets.keep_latest(spark, CAT.merge_state(batch), table, "track_id", ["updated_at"])
 
     run_stream(_source(spark, base_dir, "track_catalog", source, files_per_batch), handle, f"{out}/checkpoint")
-    current = CAT.current_catalog(sinks.read_latest_version(spark, table))
+    current = CAT.current_catalog(buckets.read_keyed(spark, table, TABLES["track_catalog"]))
     return current.select("track_id", "uri", "title", "popularity", "markets", "updated_at")
 
 
@@ -181,11 +173,12 @@ def stream_user_dimension(spark: SparkSession, base_dir: str, source: str | None
     def handle(batch, _):
         rows = RS.read_users(batch).select("session_id", "fetched_at", "response_id", "owner_id",
                                            "display_name")
-        _merge_latest(spark, rows, table, "session_id", ["fetched_at", "response_id"])
+        buckets.keep_latest(spark, rows, table, "session_id", ["fetched_at", "response_id"])
 
     run_stream(_source(spark, base_dir, "user_responses", source, files_per_batch), handle,
                f"{out}/checkpoint")
-    return sinks.read_latest_version(spark, table).select("session_id", "owner_id", "display_name")
+    schema = "session_id long, fetched_at timestamp, response_id long, owner_id string, display_name string"
+    return buckets.read_keyed(spark, table, schema).select("session_id", "owner_id", "display_name")
 
 
 # --- activity counts --------------------------------------------------------
@@ -205,7 +198,7 @@ def stream_generate_activity(spark: SparkSession, base_dir: str, source: str | N
     def handle(batch, _):
         gen = (batch.filter(F.col("action") == "generate")
                .select("request_id", "session_id", "location_id",
-                       F.date_trunc("hour", "local_ts").alias("window_start"),
+                       F.date_trunc("hour", "local_ts").cast("timestamp_ntz").alias("window_start"),
                        F.to_date("local_ts").alias("local_date")))
         sinks.append_new(spark, gen, seen, "request_id", "local_date")
         dates = gen.select("local_date").distinct()
@@ -362,29 +355,19 @@ def stream_session_state(spark: SparkSession, base_dir: str, source: str | None
     """Per-session latest weather, mood and preview over the stream of playlist results.
 
     The results table written by ``stream_playlists`` is itself read as a
-    stream; a streaming aggregation keeps, per session, the newest result in
-    (local_ts, request_id) order (state in the checkpoint), and each batch
-    upserts the updated sessions into the state table.
+    stream.  Of each session the newest result in (local_ts, request_id) order
+    stays; a batch rewrites only the buckets of the sessions it has.
     """
     stream_playlists(spark, base_dir, source, files_per_batch)
     out = stream_dir(spark, "session_state", source or base_dir)
     results_path = f"{stream_dir(spark, 'playlists', source or base_dir)}/results"
     schema = sinks.read_written(spark, results_path).schema
     results = spark.readStream.schema(schema).parquet(results_path)
-    events = results.select("session_id", "request_id", "local_ts",
-                            F.col("description").alias("weather_description"),
-                            F.when(F.col("status") == R.STATUS_CREATED, F.col("mood")).alias("mood"),
-                            F.when(F.col("status") == R.STATUS_CREATED, F.col("preview")).alias("preview"))
-    latest = ST.latest_state(events)
+    created = F.col("status") == R.STATUS_CREATED
+    events = results.select("session_id", F.col("request_id").alias("last_request_id"), "local_ts",
+                            F.col("description").alias("weather_description"), F.when(created, F.col("mood")).alias("mood"),
+                            F.when(created, F.col("preview")).alias("preview"))
     table = f"{out}/state"
-
-    def upsert(batch, _):
-        stored = sinks.read_latest_version(spark, table)
-        rows = batch if stored is None else stored.join(batch.select("session_id"), "session_id",
-                                                        "left_anti").unionByName(batch)
-        sinks.write_next_version(spark, rows, table)
-
-    query = (latest.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return sinks.read_latest_version(spark, table).select(*ST.STATE_COLUMNS)
+    run_stream(events, lambda batch, _: buckets.keep_latest(spark, batch, table, "session_id",
+                                                            ["local_ts", "last_request_id"]), f"{out}/checkpoint")
+    return buckets.read_keyed(spark, table, events.schema).select(*ST.STATE_COLUMNS)

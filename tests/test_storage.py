@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skytune.plans import catalog_jobs
 from skytune.plans import playlist_jobs as pj
-from skytune.sources import sinks
+from skytune.schemas import TABLES
+from skytune.sources import buckets, sinks
 from skytune.sources.tables import read_table
 from skytune.streaming import jobs as sj
 
@@ -83,3 +85,21 @@ print("ROWS", rows.count(), rows.select("request_id").distinct().count())
         counts.append([int(x) for x in run.stdout.split("ROWS")[1].split()])
     distinct = len(set(table["request_id"].to_pylist()))
     assert counts[0][0] < distinct and counts[1] == [distinct, distinct]
+
+
+def test_one_changed_key_rewrites_one_bucket(spark, tmp_path):
+    path, schema = str(tmp_path / "keyed"), "k long, t int, v string"
+
+    def merge(*rows):
+        buckets.keep_latest(spark, spark.createDataFrame(rows, schema), path, "k", ["t"])
+        return {r.k: r.v for r in buckets.read_keyed(spark, path, schema).collect()}
+
+    assert merge(*[(k, 1, "old") for k in range(300)]) == dict.fromkeys(range(300), "old")
+    assert merge((7, 2, "new"), (7, 0, "late")) == dict.fromkeys(range(300), "old") | {7: "new"}
+    assert len(list((tmp_path / "keyed/v000002").glob("bucket=*"))) == 1
+    assert merge((7, 1, "late again"), (900, 1, "more"))[7] == "new"
+
+
+def test_empty_request_table_gives_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], TABLES["requests"]).write.parquet(str(tmp_path / "requests.parquet"))
+    assert catalog_jobs.ingest_requests(spark, str(tmp_path)).count() == 0
