@@ -15,14 +15,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytune.llm.blocks import in_blocks
+from skytune.session import materialize
 from skytune.sources.tables import table_file
 
 ORDER = 3
 DOCS_PER_LANGUAGE = 2000
-MAX_CONTEXTS = 4096
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
-BLOCK = 1 << 16
+BLOCK = 1 << 20  # characters looked at together
 
 
 def _symbols() -> np.ndarray:
@@ -44,110 +45,123 @@ def windows(text: str) -> np.ndarray:
     return ((s[:-3] * SIZE + s[1:-2]) * SIZE + s[2:-1]) * SIZE + s[3:]
 
 
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in a sorted array, and which of them are there."""
+    at = np.searchsorted(known, keys).clip(max=len(known) - 1)
+    return at, known[at] == keys
+
+
 @dataclass(frozen=True)
-class ContextTrees:
-    """Frozen statistics: code lengths in bits by node and symbol, a column for each language."""
+class Contexts:
+    """What one language has seen after contexts of one length: sorted numbers, each with its bits.
 
-    languages: list[str]
-    node: np.ndarray  # by the last three symbols: the longest known context
+    A window is a context and the symbol after it.  ``escape`` is what a symbol
+    costs that never stood there, on top of its cost in the shorter context.
+    """
+
+    windows: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
+
 
-    @classmethod
-    def of(cls, counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> ContextTrees:
-        """Build from (lang, window, n), how often each window of four symbols stands in each language."""
-        if counts.empty:
-            return cls([], np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
-        languages = sorted(counts["lang"].unique())
-        lang = np.searchsorted(languages, counts["lang"])
-        window, n = counts["window"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-        node = np.zeros(1, np.int64)  # the empty context
-        p = np.full((1, SIZE, len(languages)), 1 / SIZE)
-        p = cls._finer(p, np.zeros(1, np.int64), np.zeros(len(window), np.int64), window % SIZE, lang, n)
-        for order in range(1, ORDER + 1):
-            context = window // SIZE % SIZE ** order
-            seen, at = np.unique(context, return_inverse=True)
-            often = np.bincount(at, n)
-            if len(seen) > max_contexts:  # the most frequent contexts; others keep their shorter one
-                seen = np.sort(seen[np.argsort(-often, kind="stable")[:max_contexts]])
-            place = np.searchsorted(seen, context).clip(max=len(seen) - 1)
-            own = seen[place] == context
-            parent = node[seen % SIZE ** (order - 1)]
-            finer = cls._finer(p[parent], np.arange(len(seen)), place[own], window[own] % SIZE, lang[own], n[own])
-            node = np.tile(node, SIZE)  # the earliest symbol is the highest digit
-            node[seen] = len(p) + np.arange(len(seen))
-            p = np.concatenate([p, finer])
-        return cls(list(languages), node.astype(np.int32), -np.log2(p).reshape(-1, len(languages)).astype(np.float32))
-
-    @staticmethod
-    def _finer(shorter: np.ndarray, nodes: np.ndarray, at: np.ndarray, symbol: np.ndarray, lang: np.ndarray,
-               n: np.ndarray) -> np.ndarray:
-        """Probabilities in longer contexts from counts there.
-
-        A symbol seen k times of n, among q different ones, gets k / (n + q).
-        The escape q / (n + q) goes to the unseen ones, shared out as in the
-        shorter context, from which the seen ones are left out.
-        """
-        count = np.zeros((len(nodes), *shorter.shape[1:]))
-        np.add.at(count, (at, symbol, lang), n)
-        seen = count > 0
-        total, kinds = count.sum(1, keepdims=True), seen.sum(1, keepdims=True)
-        rest = np.where(seen, 0, shorter)
-        left = rest.sum(1, keepdims=True)
-        escape = np.where(left > 0, kinds, 0)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            p = np.where(seen, count / (total + escape), escape / (total + escape) * rest / left)
-        return np.where(total > 0, p, shorter)
-
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that each language's tree needs for the whole text."""
-        found = windows(text)
-        total = np.zeros(len(self.languages))
-        for at in range(0, len(found), BLOCK):
-            some = found[at:at + BLOCK]
-            total += self.bits[self.node[some // SIZE] * SIZE + some % SIZE].sum(0, dtype=np.float64)
-        return total
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language with the shortest code, and its share of the probability of all of them."""
-        if not self.languages or not text or not LETTER.search(text):
-            return UNKNOWN, 0.0
-        bits = self.code_lengths(text)
-        best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
-
-
-def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    docs_per_language: int = DOCS_PER_LANGUAGE) -> ContextTrees:
-    """Learn from about ``docs_per_language`` labelled documents each, chosen by a hash of their ids.
-
-    The driver gets one row per language and window of four symbols.
+def context_tree(window: np.ndarray, n: np.ndarray) -> list[Contexts]:
+    """One language's frozen statistics, by length of context from 0, from counts of windows of four symbols.
+
+    A symbol seen k times of n, among q different ones, gets k / (n + q).  The
+    escape q / (n + q) goes to the unseen ones, shared out as in the shorter
+    context, from which the seen ones are left out.
+    """
+    tree: list[Contexts] = []
+    for order in range(ORDER + 1):
+        seen, at = np.unique(window % SIZE ** (order + 1), return_inverse=True)
+        contexts, of = np.unique(seen // SIZE, return_inverse=True)
+        count = np.bincount(at, n)
+        total, kinds = np.bincount(of, count), np.bincount(of)
+        shorter = np.exp2(-tree[-1].bits[_find(tree[-1].windows, seen % SIZE ** order)[0]]) if tree else \
+            np.full(len(seen), 1 / SIZE)
+        left = 1 - np.bincount(of, shorter)
+        escape = np.where((kinds < SIZE) & (left > 0), kinds, 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cost = np.where(escape > 0, -np.log2(escape / (total + escape) / left), 0)
+        tree.append(Contexts(seen, -np.log2(count / (total + escape)[of]), contexts, cost))
+    return tree
+
+
+def code_lengths(tree: list[Contexts], window: np.ndarray) -> np.ndarray:
+    """Bits for the last symbol of each window: from the longest context that it was seen in, plus the escapes."""
+    total, left = np.zeros(len(window)), np.arange(len(window))
+    for order in range(ORDER, -1, -1):
+        known, keys = tree[order], window[left] % SIZE ** (order + 1)
+        at, hit = _find(known.windows, keys)
+        total[left[hit]] += known.bits[at[hit]]
+        left, keys = left[~hit], keys[~hit]
+        at, hit = _find(known.contexts, keys // SIZE)
+        total[left[hit]] += known.escape[at[hit]]
+    total[left] += np.log2(SIZE)
+    return total
+
+
+def learn_languages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    lang_col: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE) -> dict[str, list[Contexts]]:
+    """A context tree per language, from about ``docs_per_language`` labelled documents each.
+
+    They are chosen by a hash of their ids where the table is read, so other
+    texts are not moved.  All that they hold is kept: the driver gets one row
+    per language and distinct window of four symbols.  Rows without text or
+    language teach nothing; without any other row there are no languages.
     """
     labelled = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text IS NOT NULL AND lang IS NOT NULL")
-    shares = labelled.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
+    shares = materialize(spark, labelled.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share")),
+                         "language-shares")
     chosen = labelled.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                window, n = np.unique(windows(text), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "window": window, "n": n})
+            for lang, texts in batch.groupby("lang")["text"]:
+                for block in in_blocks(texts, BLOCK):
+                    window, n = np.unique(np.concatenate([windows(text) for text in block]), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "window": window, "n": n})
 
     counts = chosen.select("lang", "text").mapInPandas(count, "lang string, window long, n long")
-    return ContextTrees.of(counts.groupBy("lang", "window").agg(F.sum("n").alias("n")).toPandas())
-
-
-def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    summed = counts.groupBy("lang", "window").agg(F.sum("n").alias("n")).toPandas()
+    return {lang: context_tree(own["window"].to_numpy(np.int64), own["n"].to_numpy(np.float64))
+            for lang, own in summed.groupby("lang")}
+
+
+def predict(trees: dict[str, list[Contexts]], texts: list[str]) -> Iterator[tuple[str, float]]:
+    """For each text the language with the shortest code, and its share of the probability of all of them."""
+    found = [windows(text) for text in texts]
+    ends = np.cumsum([len(w) for w in found])
+    place, distinct = pd.factorize(np.concatenate(found))
+    total = []
+    for tree in trees.values():
+        sums = np.concatenate([[0], np.cumsum(code_lengths(tree, distinct)[place])])[np.concatenate([[0], ends])]
+        total.append(np.diff(sums))
+    languages = list(trees)
+    for text, bits in zip(texts, np.transpose(total) if total else [None] * len(texts), strict=True):
+        if bits is None or not LETTER.search(text):
+            yield UNKNOWN, 0.0
+        else:
+            best = int(bits.argmin())
+            yield languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+
+
+def identify_languages(docs: DataFrame, trees: dict[str, list[Contexts]], id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score) of every row, from its whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text if nothing was learned.  Other columns are not read.
+    text if nothing was learned.  An empty table gives no rows.  Other columns
+    are not read.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(trees)  # at most MAX_CONTEXTS contexts of each length
+    sent = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the documents learned from
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            result = pd.DataFrame([sent.value.predict(t) for t in batch["text"]], columns=["lang_pred", "score"])
+            rows = [row for block in in_blocks(batch["text"], BLOCK) for row in predict(sent.value, block)]
+            result = pd.DataFrame(rows, columns=["lang_pred", "score"])
             result.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield result
 
@@ -163,5 +177,5 @@ def held_out(id_col: str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of the whole ``documents`` table, learned from the documents that are not held out."""
     docs = spark.read.parquet(table_file(base_dir, "documents"))
-    found = identify_languages(docs, learn_languages(docs.where(~held_out())))
+    found = identify_languages(docs, learn_languages(spark, docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

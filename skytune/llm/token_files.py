@@ -29,7 +29,7 @@ END_ID = 2
 NO_ID = -(1 << 63)
 MAGIC = b"TOKENSEF"
 TRAILER = "<8sBBQQQQ"  # magic, bytes an id, low bits, documents, ids, low bytes, high bytes
-ROWS_AT_ONCE = 10_000
+ROWS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,14 @@ class TokenFile:
         return np.frombuffer(self.source.read_at((last - first) * width, first * width), self.id_type)
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """A folder's URI as Spark resolves it: without a scheme it lies on the cluster's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = files.makeQualified(path).toString()
+    return uri if "://" in uri else uri.replace(":/", ":///", 1)
+
+
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the ids of all documents, each with ``end_id`` behind it, in ascending doc_id order.
@@ -73,8 +81,9 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
     task that is run again leaves the same file.  Returns the files in order:
     part, path, documents, ids.  Null texts count as empty, null doc_ids come
     first; rows that share a doc_id stand together in an order set by their texts.
+    An empty table gives no files in the result.
     """
-    folder = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
+    folder = full_uri(spark, folder)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     end = np.array([end_id], ID_TYPE).tobytes()
@@ -85,20 +94,21 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
         files, inner = fs.FileSystem.from_uri(folder)
         files.create_dir(inner, recursive=True)
         target, own = f"{inner}/part-{part:05d}.tokens", f"{inner}/.writing-{part:05d}-{uuid.uuid4().hex}"
-        doc_ids, lengths = [np.empty(0, np.int64)], []
+        doc_ids, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         with files.open_output_stream(own) as out:
             for batch in batches:
                 doc_ids.append(batch["doc_id"].astype("Int64").fillna(NO_ID).to_numpy(np.int64))
-                for text in batch["text"]:
-                    ids = np.frombuffer(encoder.encode(text) + end, ID_TYPE)
-                    lengths.append(len(ids))
+                for ids, counts in encoder.encode_all(batch["text"], end):
+                    lengths.append(counts)
                     out.write(ids.astype(f"<u{width}").tobytes())
-            ends = EliasFano.of(np.cumsum(lengths, dtype=np.int64))
+            ends = np.cumsum(np.concatenate(lengths))
+            total, count = int(ends[-1]) if len(ends) else 0, len(ends)
+            ends = EliasFano.of(ends)
             out.write(np.concatenate(doc_ids).astype("<i8").tobytes() + ends.low + ends.high)
-            out.write(struct.pack(TRAILER, MAGIC, width, ends.low_bits, len(lengths), sum(lengths), len(ends.low), len(ends.high)))
+            out.write(struct.pack(TRAILER, MAGIC, width, ends.low_bits, count, total, len(ends.low), len(ends.high)))
         files.move(own, target)
-        if lengths:
-            yield pd.DataFrame([(part, f"{folder}/part-{part:05d}.tokens", len(lengths), sum(lengths))],
+        if count:
+            yield pd.DataFrame([(part, f"{folder}/part-{part:05d}.tokens", count, total)],
                                columns=["part", "path", "documents", "ids"])
 
     ordered = source.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -122,8 +132,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 starts = np.concatenate([[0], ends[:-1]])
                 for at in range(0, len(ends), ROWS_AT_ONCE):
                     some = slice(at, at + ROWS_AT_ONCE)
-                    sums = [zlib.crc32(file.between(a, b).astype(ID_TYPE).tobytes())
-                            for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
+                    first = int(starts[at])
+                    ids = memoryview(file.between(first, int(ends[some][-1])).astype(ID_TYPE).tobytes())
+                    sums = [zlib.crc32(ids[a:b]) for a, b in zip(((starts[some] - first) * ID_TYPE.itemsize).tolist(),
+                                                                 ((ends[some] - first) * ID_TYPE.itemsize).tolist(), strict=True)]
                     doc_ids = pd.Series(file.doc_ids[some]).astype("Int64")
                     yield pd.DataFrame({"doc_id": doc_ids.mask(doc_ids == NO_ID), "start": base + starts[some],
                                         "n_tokens": ends[some] - starts[some], "ids_crc32": sums})

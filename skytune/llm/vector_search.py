@@ -84,13 +84,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST, i
     ``is_query`` picks the queries among the rows of ``vectors``; each is
     searched against all rows but those with its own id.  Ties go to the
     smaller id.  Rows without an id and vectors that are null, zero, or hold a
-    null or a number that isn't finite take no part; all others must have one
-    length.  Rows that repeat an id are candidates each, but one query, for
+    null or a number that isn't finite take no part.  Vectors of different
+    lengths have no inner product, so a query only meets those of its own.  Rows that repeat an id are candidates each, but one query, for
     which the smallest of their vectors stands.  An empty table, or no query,
     gives no rows.
     """
+    stored = vectors.schema[vector_col].dataType.simpleString()  # floats travel as they are
+    vector = F.col(vector_col).cast(stored if stored == "array<float>" else "array<double>")
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+        F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("size"),
         F.coalesce(is_query, F.lit(False)).alias("asks"))
     n, asking = rows.agg(F.count("*"), F.coalesce(F.count_if("asks"), F.lit(0))).first()
     query_blocks, blocks = max(1, ceil(asking / QUERY_BLOCK)), max(1, ceil(n / CANDIDATE_BLOCK))
@@ -100,15 +102,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST, i
     column = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     asked = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector")).select(
-        "id", "vector", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("row")).select(
-        "id", "vector", "row", every(blocks).alias("column"))
-    candidates = rows.select("id", "vector", column.alias("column")).select(
-        "id", "vector", every(query_blocks).alias("row"), "column")
+        "id", "vector", F.size("vector").alias("size"),
+        F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("row")).select(
+        "id", "vector", "size", "row", every(blocks).alias("column"))
+    candidates = rows.select("id", "vector", "size", column.alias("column")).select(
+        "id", "vector", "size", every(query_blocks).alias("row"), "column")
 
     def tile(queries: pa.Table, others: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            return table["id"].to_numpy(), flat.reshape(len(table), -1)
+            return table["id"].to_numpy(), flat.reshape(len(table), -1).astype(np.float64)
 
         found = []
         if len(queries) and len(others):
@@ -119,7 +122,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEAREST, i
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    near = asked.groupBy("row", "column").cogroup(candidates.groupBy("row", "column")).applyInArrow(
+    keys = ["size", "row", "column"]
+    near = asked.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInArrow(
         tile, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

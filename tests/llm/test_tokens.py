@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ def test_token_ids_equal_the_library(odd_texts, tokenizers_dir):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_texts_encoded_together_equal_the_library(odd_texts, tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(token_ids, "CHARS_AT_ONCE", 100_000)
+    monkeypatch.setattr(token_ids, "CACHED_WORDS", 500)  # words are forgotten and met again
+    path = token_ids.tokenizer_file("byte_bpe_50k.json", tokenizers_dir)
+    library, encoder = Tokenizer.from_file(path), token_ids.WordEncoder(path)
+    texts = [*odd_texts, *TRICKY, "a b", "a"] * 2
+    end = np.array([2], "<u4").tobytes()
+    ids, counts = map(np.concatenate, zip(*encoder.encode_all(texts, end), strict=True))
+    want = [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert counts.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+    assert list(encoder.encode_all([])) == []
+
+
 def test_linear_encoder_and_decoder_equal_the_library(documents, odd_texts, tokenizers_dir):
     path = token_ids.tokenizer_file("word_bpe_49k.json", tokenizers_dir)
     library, rnd = Tokenizer.from_file(path), random.Random(1)
@@ -102,14 +116,38 @@ def test_languages_of_held_out_texts(spark, sf01):
     assert n > 100 and right > 0.95
 
 
-def test_ppm_probabilities_add_up_and_odd_texts_are_undetermined(spark, documents, odd_texts):
-    trees = language_model.learn_languages(documents(["the cat and the hat", "the other cat"]).unionByName(
+def plain_ppm(text, context, symbol):
+    """Probability of a symbol by the counts in ``text``, from the longest context down, one symbol at a time."""
+    size, order = language_model.SIZE, len(context)
+    after = Counter(text[i + order] for i in range(3 - order, len(text) - order) if text[i:i + order] == context)
+    shorter = (lambda s: plain_ppm(text, context[1:], s)) if order else lambda s: 1 / size
+    if not after:
+        return shorter(symbol)
+    total = sum(after.values()) + len(after)
+    if symbol in after:
+        return after[symbol] / total
+    return len(after) / total * shorter(symbol) / (1 - sum(map(shorter, after)))
+
+
+def test_code_lengths_equal_plain_ppm():
+    text, size = "the cat and the hat, the other cat", language_model.SIZE
+    window, n = np.unique(language_model.windows(text), return_counts=True)
+    tree = language_model.context_tree(window, n.astype(float))
+    symbols = [0, 0, 0, *language_model.SYMBOL[np.frombuffer(text.encode(), np.uint8)].tolist()]
+    for before in ("the", " ca", "xyz", "hat", "xth"):
+        context = language_model.SYMBOL[np.frombuffer(before.encode(), np.uint8)].tolist()
+        base = ((context[0] * size + context[1]) * size + context[2]) * size
+        p = np.exp2(-language_model.code_lengths(tree, base + np.arange(size)))
+        assert np.allclose(p, [plain_ppm(symbols, context, s) for s in range(size)]) and np.isclose(p.sum(), 1)
+
+
+def test_odd_texts_have_no_language(spark, documents, odd_texts):
+    trees = language_model.learn_languages(spark, documents(["the cat and the hat", "the other cat"]).unionByName(
         documents(["der hund und die katze"]).withColumn("lang", F.lit("de"))))
-    sums = np.exp2(-trees.bits.astype(float)).reshape(-1, language_model.SIZE, 2).sum(1)
-    assert np.allclose(sums, 1, atol=1e-4)
     got = {r.doc_id: r for r in language_model.identify_languages(documents([*odd_texts, "12 34", "the hat"]), trees).collect()}
     assert [got[i].lang_pred for i in (0, 1, 2, 10, 11)] == ["und"] * 4 + ["en"]
-    nothing = language_model.learn_languages(documents([]))
+    assert language_model.identify_languages(documents([]), trees).count() == 0
+    nothing = language_model.learn_languages(spark, documents([]))
     assert {r.lang_pred for r in language_model.identify_languages(documents(["a b"]), nothing).collect()} == {"und"}
 
 
@@ -120,7 +158,8 @@ def test_neighbours_equal_a_full_search(spark, monkeypatch):
     x = rnd.normal(size=(600, 12)).astype(np.float32).astype(float)
     x[50:60] = x[40]  # ties
     rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
-    odd = [(1000, None, 1), (1001, [0.0] * 12, 1), (1002, [float("nan")] * 12, 1), (1003, [None] * 12, 1), (None, [1.0] * 12, 1)]
+    odd = [(1000, None, 1), (1001, [0.0] * 12, 1), (1002, [float("nan")] * 12, 1), (1003, [None] * 12, 1), (None, [1.0] * 12, 1),
+           (1005, [9.0] * 5, 1), (1006, [9.0] * 19, 1)]  # other lengths: never compared with the rest
     table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<float>, rank int").repartition(3)
     got = {}
     for r in vector_search.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect():
