@@ -485,7 +485,9 @@ results AS (
        LEFT JOIN previews v USING (request_id))"""
 
 
-PROFILE_POOL_CTE = f"""{CURRENT_CATALOG_CTE},
+def profile_pool_sql(desired: int = R.DESIRED_COUNT) -> str:
+    """CTEs ``cat`` to ``sample``: up to ``desired`` tracks per row of ``profile`` (request_id, market, genres)."""
+    return f"""{CURRENT_CATALOG_CTE},
 plists AS (SELECT DISTINCT market, genres AS pool_genres FROM profile),
 pg AS (SELECT market, pool_genres, CAST(i AS INTEGER) AS genre_pos, pool_genres[i] AS genre
        FROM (SELECT *, unnest(range(1, len(pool_genres) + 1)) AS i FROM plists)),
@@ -502,7 +504,7 @@ stage0 AS (SELECT pg.market, pg.pool_genres, 0 AS stage, pg.genre_pos, g.positio
            FROM pg JOIN gtop g USING (market, genre)),
 short AS (SELECT p.market, p.pool_genres FROM plists p
           LEFT JOIN (SELECT market, pool_genres, count(*) AS n FROM stage0 GROUP BY ALL) c USING (market, pool_genres)
-          WHERE coalesce(n, 0) < {R.DESIRED_COUNT}),
+          WHERE coalesce(n, 0) < {desired}),
 anyg AS (SELECT DISTINCT s.market, s.pool_genres, tm.track_id, tm.uri, tm.popularity
          FROM short s JOIN tm ON tm.market = s.market AND list_has_any(tm.genres, s.pool_genres)),
 stage1 AS (
@@ -521,10 +523,11 @@ sample AS (
                               ORDER BY md5('{R.SEED}:' || CAST(p.request_id AS VARCHAR) || ':' || pool.uri),
                                        pool.uri) AS position
     FROM profile p JOIN pool ON pool.market = p.market AND pool.pool_genres = p.genres)
-  WHERE position <= {R.DESIRED_COUNT})"""
+  WHERE position <= {desired})"""
+
 
 RESULTS_CTE = results_sql(POOL_CTE)
-PROFILE_RESULTS_CTE = results_sql(PROFILE_POOL_CTE)
+PROFILE_RESULTS_CTE = results_sql(profile_pool_sql())
 
 RESULT_SELECT = """
 SELECT request_id, session_id, status, mood, is_offline,
