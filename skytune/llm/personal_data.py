@@ -1,16 +1,21 @@
 """Personal data in texts, by weak supervision.
 
 Patterns find certain spans and doubtful candidates.  Three labelers vote on
-each: the strict pattern, gazetteers and the words before it.  Expectation-
+each: the strict pattern, gazetteers and known words before it.  Expectation-
 maximisation estimates from the votes on the whole corpus how reliable each
-labeler is, and trains the classifier that decides on the doubtful ones.
+labeler is.  The labels that follow train the classifier that decides on the
+doubtful ones: it weighs the votes and the words before a span that no labeler
+knows, so it picks up cues in languages and trades that the lists lack.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,16 +39,23 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\[at\]|\(at\)) ?[A-Za-z0-9-]{1,63}(?:(?: ?(?:\[dot\]|\(dot\)) ?|\.)[A-Za-z0-9-]{2,63}){1,4}")
 LOCAL_PHONE = re.compile(r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
-TOP_DOMAINS = frozenset("com org net edu gov io co info biz de fr es uk at ch it nl eu us ca au example".split())
+# Ends of domains besides those of countries, which have two letters.
+TOP_DOMAINS = frozenset("""com org net edu gov mil int info biz name pro museum aero coop jobs mobi travel asia cat tel
+    app blog cloud dev email online shop site store tech xyz example test""".split())
 CUES = {
-    "email": "mail email e-mail contact write address reach",
-    "ip": "ip host server address login from",
-    "card": "card visa mastercard amex payment credit pay",
-    "phone": "phone tel telephone call mobile fax cell contact whatsapp",
+    "email": """mail email e-mail mailto contact write address reach kontakt schreiben adresse courriel écrire contacter
+        correo escribir contacto posta scrivere contatto endereço""",
+    "ip": "ip ipv4 host server address login from gateway dns client adresse serveur servidor",
+    "card": "card visa mastercard amex payment credit debit pay karte kreditkarte carte tarjeta carta cartão",
+    "phone": """phone tel telephone call mobile fax cell contact whatsapp sms telefon handy anrufen mobil téléphone
+        appeler portable teléfono llamar móvil telefono chiamare cellulare telefone ligar""",
 }
 CUES = {kind: frozenset(words.split()) for kind, words in CUES.items()}
-OTHER_NUMBERS = frozenset("isbn issn order invoice version serial part item ref no. id".split())
+OTHER_NUMBERS = frozenset("""isbn issn doi order invoice version serial part item ref sku no. id bestellung rechnung artikel
+    commande facture pedido factura ordine fattura""".split())
 CONTEXT = 40
+WORDS, BUCKETS = 3, 4096  # words before a span that the classifier reads, and the numbers they get
+BACKGROUND = 10           # labelled spans from which on a word says more than its kind's average
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -83,32 +95,38 @@ def doubtful_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple
     if "at]" in text or "at)" in text:
         found += [(0, *m.span()) for m in SPELLED_EMAIL.finditer(text)]
     found += [(3, *m.span()) for m in LOCAL_PHONE.finditer(text) if text[m.start() - 1:m.start()] not in tuple("0123456789+.-")]
-    return [c for c in found if not any(c[1] < end and start < c[2] for _, start, end in certain)]
+    taken = sorted((start, end) for _, start, end in certain)
+    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
+    return [c for c in found if reach[bisect_left(starts, c[2])] <= c[1]]
 
 
-def votes(text: str, kind: int, start: int, end: int, certain: bool) -> int:
-    """The labelers' votes on a candidate as one number, a digit in base three each."""
+def votes(text: str, kind: int, start: int, end: int, certain: bool) -> list[int]:
+    """The labelers' votes on a candidate as one number, a digit in base three each, then numbers of unknown words before it."""
     span = text[start:end]
     if kind == 0:
-        known = YES if re.split(r"[.)\] ]", span)[-1].lower() in TOP_DOMAINS else NO
+        last = re.split(r"[.)\] ]", span)[-1].lower()
+        known = YES if last in TOP_DOMAINS or len(last) == 2 and last.isalpha() else NO
     elif kind == 1:
         known = NO if span.split(".")[0] in ("0", "127", "255") else YES
     elif kind == 2:
         known = YES if span[0] in "3456" else NO
     else:  # codes differ by country, so no list tells local numbers from others
         known = ABSTAIN
-    before = {w.strip(".,:;()\"'") for w in text[max(0, start - CONTEXT):start].lower().split()}
-    context = YES if before & CUES[KINDS[kind]] else NO if before & OTHER_NUMBERS else ABSTAIN
-    return (YES if certain else ABSTAIN) * 9 + known * 3 + context
+    words = [w.strip(".,:;()\"'") for w in text[max(0, start - CONTEXT):start].lower().split()]
+    cues = CUES[KINDS[kind]]
+    context = YES if not cues.isdisjoint(words) else NO if not OTHER_NUMBERS.isdisjoint(words) else ABSTAIN
+    unknown = {1 + crc32(w.encode("utf-8", "replace")) % BUCKETS for w in words[-WORDS:]
+               if w.isalpha() and w not in cues and w not in OTHER_NUMBERS}
+    return [(YES if certain else ABSTAIN) * 9 + known * 3 + context, *sorted(unknown)]
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, spans) of every row; a span is [kind, start, end, certain, votes], in code points."""
+    """(doc_id, spans) of every row; a span is [kind, start, end, certain, votes, words...], in code points."""
     def of(text: str | None) -> list[list[int]]:
         text = text or ""
         certain = certain_spans(text)
         both = [(s, 1) for s in certain] + [(s, 0) for s in doubtful_spans(text, certain)]
-        return [[*s, sure, votes(text, *s, bool(sure))] for s, sure in both]
+        return [[*s, sure, *votes(text, *s, bool(sure))] for s, sure in both]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,22 +173,52 @@ def features(ballots: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     return np.concatenate([ballots == YES, ballots == NO, np.eye(len(KINDS))[kinds]], axis=1).astype(float)
 
 
-def learn_votes(candidates: DataFrame) -> dict[tuple[int, int], float]:
-    """Probability of personal data by (kind, votes), learned from all candidates.
+def word_evidence(kinds: np.ndarray, words: np.ndarray, yes: np.ndarray, no: np.ndarray) -> dict[tuple[int, int], float]:
+    """How much likelier each word stands before personal data of a kind than before other spans, as a logarithm.
 
-    The driver gets a count for each kind and ballot, at most 4 x 27 numbers.
+    ``yes`` and ``no`` count spans of either sort by kind and word; word 0
+    stands for all spans.  Shares are taken within each sort, so how common
+    personal data is doesn't matter.  Words of few spans say little.
     """
-    seen = (candidates.select(F.explode("spans").alias("s")).groupBy(F.col("s")[0].alias("kind"), F.col("s")[4].alias("votes"))
-            .count().toPandas().sort_values(["kind", "votes"]))
+    total = {k: (y, n) for k, w, y, n in zip(kinds, words, yes, no, strict=True) if w == 0}
+    found = {}
+    for k, w, y, n in zip(kinds, words, yes, no, strict=True):
+        all_yes, all_no = total[k]
+        if w and y + n > 0:
+            usual = BACKGROUND * (y + n) / (all_yes + all_no)
+            ratio = (y + usual) / (all_yes + BACKGROUND) * (all_no + BACKGROUND) / (n + usual)
+            found[int(k), int(w)] = float(np.clip(np.log(ratio), -3, 3) * (y + n) / (y + n + BACKGROUND))
+    return found
+
+
+def learn_spans(candidates: DataFrame) -> tuple[dict[tuple[int, int], float], dict[tuple[int, int], float]]:
+    """What speaks for personal data, as log odds: by (kind, votes) and, on top, by (kind, word before).
+
+    Learned from all candidates.  The driver gets a count for each kind, ballot
+    and word number, at most 4 x 27 x 4097 however large the corpus.
+    """
+    each = candidates.select(F.explode("spans").alias("s")).select(
+        F.col("s")[0].alias("kind"), F.col("s")[4].alias("votes"),
+        F.explode(F.concat(F.array(F.lit(0).cast("long")), F.slice("s", F.lit(6), F.size("s")))).alias("word"))
+    counted = each.groupBy("kind", "votes", "word").count().toPandas().sort_values(["kind", "votes", "word"])
+    seen = counted[counted["word"] == 0]
     if seen.empty:
-        return {}
+        return {}, {}
     kinds, cast, n = (seen[c].to_numpy(np.int64) for c in ("kind", "votes", "count"))
     ballots = np.stack([cast // 9, cast // 3 % 3, cast % 3], axis=1)
     labels = np.empty(len(seen))
     for kind in np.unique(kinds):
         labels[kinds == kind] = reliabilities(ballots[kinds == kind], n[kinds == kind])
-    p = 1 / (1 + np.exp(-features(ballots, kinds) @ train_classifier(ballots, kinds, labels)))
-    return dict(zip(zip(kinds.tolist(), cast.tolist(), strict=True), p.tolist(), strict=True))
+    keys = list(zip(kinds.tolist(), cast.tolist(), strict=True))
+    odds = features(ballots, kinds) @ train_classifier(ballots, kinds, labels)
+
+    # Words learn from each label as far as it is sure, and nothing where no labeler voted.
+    sure = np.where((ballots == ABSTAIN).all(axis=1), 0, 2 * labels - 1)
+    sure = counted.merge(seen.assign(sure=sure)[["kind", "votes", "sure"]], on=["kind", "votes"])["sure"].to_numpy()
+    weighed = counted.assign(yes=counted["count"] * np.maximum(sure, 0), no=counted["count"] * np.maximum(-sure, 0))
+    by_word = weighed.groupby(["kind", "word"], as_index=False)[["yes", "no"]].sum()
+    return (dict(zip(keys, odds.tolist(), strict=True)),
+            word_evidence(*(by_word[c].to_numpy() for c in ("kind", "word", "yes", "no"))))
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -184,15 +232,17 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     repeated rows each get a row; other columns are not read.
     """
     candidates = materialize(spark, find_candidates(docs, id_col, text_col), "personal-data")
-    taken = {key for key, p in learn_votes(candidates).items() if p >= least}
+    by_votes, by_word = learn_spans(candidates)
+    needed = float(np.log(least / (1 - least)))
+    likely = lambda s: by_votes[s[0], s[4]] + sum(by_word.get((s[0], w), 0) for w in s[5:]) >= needed
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        listed = lambda spans: ",".join(f"{KINDS[s[0]]}:{s[1]}:{s[2]}" for s in sorted(map(tuple, spans)))
+        listed = lambda spans: ",".join(f"{KINDS[s[0]]}:{s[1]}:{s[2]}" for s in sorted(tuple(s[:3]) for s in spans))
         for batch in batches:
             rows = []
             for spans in batch["spans"]:
                 certain = [s for s in spans if s[3]]
-                more = [s for s in spans if not s[3] and (s[0], s[4]) in taken]
+                more = [s for s in spans if not s[3] and likely(s)]
                 rows.append([sum(s[0] == k for s in certain) for k in range(len(KINDS))]
                             + [hashlib.sha256(listed(certain).encode()).hexdigest(), listed([*certain, *more])])
             result = pd.DataFrame(rows, columns=[f"n_{k}" for k in KINDS] + ["base_sha256", "spans"])

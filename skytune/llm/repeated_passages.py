@@ -25,6 +25,10 @@ BLOCK = 1 << 20
 BASE = 0x9E3779B97F4A7C17  # odd, so it has an inverse modulo 2^64
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 NO_ID = (1 << 63) - 1
+# First two UTF-8 bytes of characters in scripts that don't put spaces between words.
+UNSPACED = np.zeros(1 << 16, bool)
+for first, last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF)):
+    UNSPACED[first:last + 1] = True  # Thai and Lao, Burmese, Khmer, Japanese and Chinese
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -59,6 +63,16 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return np.unique(np.append(ends[ends > 0], len(data)))
 
 
+def half_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Twice the words that start before each bound; characters of scripts without spaces count half a word each."""
+    space = WHITE_SPACE[data]
+    halves = 2 * np.searchsorted(np.flatnonzero(~space & np.append(True, space[:-1])[:len(data)]), bounds)
+    if len(data) and data.max() >= 0xE0:
+        pairs = data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]
+        halves += np.searchsorted(np.flatnonzero(UNSPACED[pairs]), bounds)
+    return halves
+
+
 def groups(raw: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(digests, firsts, lasts, bounds) of a text's groups: the shortest runs of chunks with at least ``min_words`` words.
 
@@ -68,10 +82,9 @@ def groups(raw: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """
     data = np.frombuffer(raw, np.uint8)
     bounds = np.append(0, chunk_ends(data)) if raw else np.zeros(1, np.int64)
-    space = WHITE_SPACE[data]
-    words = np.searchsorted(np.flatnonzero(~space & np.append(True, space[:-1])[:len(data)]), bounds)
+    halves, least = half_words(data, bounds), 2 * min_words
     n = len(bounds)
-    last, first = np.searchsorted(words, words + min_words), np.searchsorted(words, words - min_words, "right") - 1
+    last, first = np.searchsorted(halves, halves + least), np.searchsorted(halves, halves - least, "right") - 1
     pairs = np.concatenate([(np.arange(n) * n + last)[last < n], (first * n + np.arange(n))[first >= 0]])
     firsts, lasts = np.divmod(np.unique(pairs), n)
     if not len(firsts):
@@ -91,12 +104,15 @@ def without_groups(text: str, shared: np.ndarray, min_words: int) -> tuple[str,
     known = np.isin(digests, shared)
     depth = np.cumsum(np.bincount(firsts[known], minlength=len(bounds)) - np.bincount(lasts[known], minlength=len(bounds)))
     edges = bounds[np.flatnonzero(np.diff(depth > 0, prepend=False))]
-    kept, cut, words, at = [], [], 0, 0
+    if not len(edges):
+        return text, [], 0
+    kept, cut, at = [], [], 0
     for start, end in edges.reshape(-1, 2).tolist():
         kept.append(raw[at:start])
         cut.append(f"{start}:{end}")
-        words, at = words + len(raw[start:end].split()), end
-    return (b"".join([*kept, raw[at:]]).decode("utf-8"), cut, words) if cut else (text, cut, 0)
+        at = end
+    words = int(np.diff(half_words(np.frombuffer(raw, np.uint8), edges).reshape(-1, 2)).sum()) // 2
+    return b"".join([*kept, raw[at:]]).decode("utf-8"), cut, words
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -106,7 +122,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: in
     Documents are compared by groups of adjoining chunks that have at least
     ``min_words`` words together.  A group belongs to the smallest id that has
     it as a whole, and is cut out of all others; phrases that are known one by
-    one from different documents stay.  Digests have 64 bits: of n groups,
+    one from different documents stay.  In scripts without spaces two characters
+    count as a word.  Digests have 64 bits: of n groups,
     about n^2 / 2^65 pairs agree by chance.  Two columns are added: ``removed_words`` and
     ``removed_spans`` (``start:end`` in bytes of the old text, comma-joined);
     columns of these names in ``docs`` are replaced.
