@@ -142,7 +142,7 @@ def sample_key(seed: int, request_id: Column, uri: Column) -> Column:
 SORT_SEPARATOR = "\u0001"   # sorts below every character of a uri
 
 
-def sample_from_pool(df: DataFrame, n: int = R.DESIRED_COUNT, seed: int = R.SEED,
+def sample_from_pool(df: DataFrame, n: int | Column = R.DESIRED_COUNT, seed: int = R.SEED,
                      pool_col: str = "pool", out: str = "sample") -> DataFrame:
     """Reproducible sample of up to ``n`` distinct pool entries per request row.
 

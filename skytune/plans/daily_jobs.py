@@ -1,4 +1,4 @@
-"""Playlists added day by day, each day's run knowing only what existed by its end."""
+"""Playlists added day by day, each day's run knowing only what existed by its end, and their later repair."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from skytune.operators import mood as M
 from skytune.operators import playlists as P
 from skytune.operators import weather as W
 from skytune.operators.history import SPAN, daily_versions, known_on
+from skytune.plans.catalog_jobs import current_catalog
+from skytune.plans.playlist_jobs import neutral_pools
 from skytune.session import materialize, table_path
 from skytune.sources import responses as RS
 from skytune.sources import sinks
@@ -102,3 +104,41 @@ def add_daily_playlists(spark: SparkSession, base_dir: str, until: dt.date | Non
         F.array_sort(F.collect_list(F.struct("position", "uri"))).alias("t"))
     return sinks.read_written(spark, headers).join(tracks, "playlist_id").select(
         "playlist_id", "run_date", "owner_id", "mood", "track_count", F.col("t.uri").alias("tracks"))
+
+
+def repair_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace tracks of the daily playlists that can no longer be played, and return all playlists as they are now.
+
+    The newest version of each playlist is checked against the current catalog.
+    Only playlists that change get a new version, in a table beside the
+    original ones, which stay as they were made.  ``replaced`` and ``dropped`` add up over
+    a playlist's repairs, so a repeated run returns the same and writes nothing.
+    """
+    path = f"{table_path(spark, 'daily_playlists', base_dir)}/repairs"
+    original = add_daily_playlists(spark, base_dir).select(
+        "playlist_id", "tracks", F.lit(0).alias("version"), F.lit(0).alias("replaced"), F.lit(0).alias("dropped"))
+    markets = W.generate_requests(read_table(spark, base_dir, "requests")).select(
+        F.col("request_id").alias("playlist_id"), "market")
+
+    def newest() -> DataFrame:
+        if not sinks.exists(spark, path):
+            return original
+        state = F.struct("version", "tracks", "replaced", "dropped")
+        repairs = spark.read.parquet(path).groupBy("playlist_id").agg(F.max_by(state, "version").alias("r"))
+        return original.join(repairs, "playlist_id", "left").select("playlist_id", *[
+            F.coalesce(F.col(f"r.{c}"), F.col(c)).alias(c) for c in ("tracks", "version", "replaced", "dropped")])
+
+    catalog = current_catalog(spark, base_dir)
+    now = materialize(spark, newest().join(markets, "playlist_id"), "playlists-now")
+    gone = P.unplayable_tracks(now, catalog, lambda df: materialize(spark, df, "gone-tracks"))
+    pools = C.dedupe_candidates(P.pool_candidates(neutral_pools(spark, base_dir), catalog)).groupBy("market").agg(
+        F.collect_list(F.struct("uri")).alias("pool"))
+    changed = P.replace_gone(now.select("playlist_id", "market", "tracks").join(gone, "playlist_id"),
+                             materialize(spark, pools, "repair-pools"))
+    before = now.select("playlist_id", "version", F.col("replaced").alias("r"), F.col("dropped").alias("d"))
+    changed = materialize(spark, changed.join(before, "playlist_id").select(
+        "playlist_id", (F.col("version") + 1).alias("version"), "tracks", (F.col("replaced") + F.col("r")).alias("replaced"),
+        (F.col("dropped") + F.col("d")).alias("dropped")), "repaired")
+    if not changed.isEmpty():
+        changed.write.mode("append").parquet(path)
+    return newest().select("playlist_id", "tracks", "replaced", "dropped")
