@@ -134,9 +134,14 @@ def catalog_details(catalog: DataFrame) -> DataFrame:
         F.when(F.size("images") > 0, F.try_element_at("images", F.lit(-1))).otherwise(F.lit("")).alias("image_url"))
 
 
-def sample_key(seed: int, request_id: Column, uri: Column) -> Column:
-    """Lowercase hex MD5 of '<seed>:<request_id>:<uri>'."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), request_id.cast("string"), F.lit(":"), uri))
+def with_digests(seed: int, pool_col: str, value) -> Column:
+    """``value(digest, entry, index)`` of each pool entry, with the hex MD5 of '<seed>:<request_id>:<uri>'.
+
+    The part before the uri is the same for a whole pool: it is made once per request.
+    """
+    prefix = F.concat(F.lit(f"{seed}:"), F.col("request_id").cast("string"), F.lit(":"))
+    return F.get(F.transform(F.array(prefix), lambda p: F.transform(
+        pool_col, lambda e, i: value(F.md5(F.concat(p, e["uri"])), e, i))), F.lit(0))
 
 
 SORT_SEPARATOR = "\u0001"   # sorts below every character of a uri
@@ -146,19 +151,18 @@ def sample_from_pool(df: DataFrame, n: int | Column = R.DESIRED_COUNT, seed: int
                      pool_col: str = "pool", out: str = "sample") -> DataFrame:
     """Reproducible sample of up to ``n`` distinct pool entries per request row.
 
-    Entries are ordered by ``sample_key`` (ties by uri) and the first ``n``
+    Entries are ordered by ``with_digests`` (ties by uri) and the first ``n``
     kept.  The order depends only on seed, request and uri, so retries and any
     partitioning give the same sample.
 
     Each entry becomes one sortable string, digest + uri + separator + index:
     the fixed-width digest compares first, then the uri, and the index finds
     the entry again.  Sorting plain strings is several times cheaper than
-    sorting structs with a comparator.
+    sorting structs, and ``sort_array`` compares them without calling a function.
     """
-    rid = F.col("request_id")
-    keys = F.transform(pool_col, lambda e, i: F.concat(sample_key(seed, rid, e["uri"]), e["uri"],
-                                                        F.lit(SORT_SEPARATOR), i.cast("string")))
-    picked = F.slice(F.array_sort(keys), 1, n)
+    keys = with_digests(seed, pool_col, lambda digest, e, i: F.concat(digest, e["uri"], F.lit(SORT_SEPARATOR),
+                                                                      i.cast("string")))
+    picked = F.slice(F.sort_array(keys), 1, n)
     entries = F.transform(picked, lambda k: F.get(F.col(pool_col),
                                                   F.substring_index(k, SORT_SEPARATOR, -1).cast("int")))
     return df.withColumn(out, F.coalesce(entries, F.array().cast(df.schema[pool_col].dataType)))
@@ -189,10 +193,10 @@ def weighted_sample(n: int = R.DESIRED_COUNT, seed: int = R.SEED, pool_col: str
         apart = F.abs(track[feature] - F.col(feature)) / F.lit(R.TEMPO_SPAN if feature == "tempo" else 1.0)
         return F.coalesce(apart, F.lit(1.0))
 
-    def arrival(track: Column) -> Column:
+    def arrival(digest: Column, track: Column, _) -> Column:
         weight = F.exp(-2 * sum((distance(track, f) for f in R.AUDIO_FEATURES[1:]), distance(track, R.AUDIO_FEATURES[0])))
-        digits = F.conv(F.substring(sample_key(seed, F.col("request_id"), track["uri"]), 1, 13), 16, 10)
+        digits = F.conv(F.substring(digest, 1, 13), 16, 10)
         uniform = (digits.cast("long") + F.lit(0.5)) / F.lit(float(1 << 52))
         return F.struct((-F.ln(uniform) / weight).alias("wait"), track["uri"].alias("uri"), weight.alias("weight"))
 
-    return F.slice(F.sort_array(F.transform(pool_col, arrival)), 1, n)
+    return F.slice(F.sort_array(with_digests(seed, pool_col, arrival)), 1, n)

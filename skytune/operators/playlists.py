@@ -1,10 +1,12 @@
 """The end-to-end playlist job and its parts: gate, preview, header, items.
 
 Plan shape: distinct generate requests -> forecast-slot lookup (keyed by
-place, date and hour) -> mood profile (projection) -> pool lookup (one small
-row per pool; AQE broadcasts it when its measured size allows, otherwise a
-skew-split shuffle join) -> per-row sample, gate and preview (projections)
--> owner lookup by session.  Requests never join the catalog.
+place, date and hour) -> mood profile (projection) -> owner lookup by session
+-> track count and status (from the size of the request's pool) -> pool lookup
+(one small row per pool; AQE broadcasts it when its measured size allows,
+otherwise a skew-split shuffle join) -> per-row sample and preview
+(projections).  Requests never join the catalog, and samples, many times wider
+than their requests, are drawn last so that no shuffle carries them.
 """
 
 from __future__ import annotations
@@ -82,26 +84,34 @@ def gate_status(track_count: F.Column, minimum: int = R.MIN_TRACKS) -> F.Column:
     return F.when(track_count < minimum, message)
 
 
+def playlist_size(pool_size: F.Column, n: int = R.DESIRED_COUNT) -> F.Column:
+    """Tracks that a sample of ``n`` takes from a pool; a pool's tracks are distinct, so its size tells."""
+    return F.least(F.lit(n), F.greatest(F.coalesce(pool_size, F.lit(0)), F.lit(0))).cast("int")
+
+
 def sample_requests(profiled: DataFrame, pool_table: DataFrame, n: int = R.DESIRED_COUNT,
                     seed: int = R.SEED) -> DataFrame:
     """Attach each request's seeded sample (array of pool entries) and its size."""
     joined = profiled.join(pool_table, C.POOL, "left")
-    # A pool's tracks are distinct, so its size gives the count; reports that only count draw no sample.
-    count = F.least(F.lit(n), F.coalesce(F.greatest(F.size("pool"), F.lit(0)), F.lit(0))).cast("int")
-    return C.sample_from_pool(joined.withColumn("track_count", count), n=n, seed=seed).drop("pool")
+    # Reports that only count draw no sample.
+    return C.sample_from_pool(joined.withColumn("track_count", playlist_size(F.size("pool"), n)), n=n,
+                              seed=seed).drop("pool")
 
 
-def finish(sampled: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -> DataFrame:
-    """Status, owner and the created-only payload columns of each request."""
-    j = sampled.join(owners.select("session_id", "owner_id"), "session_id", "left")
+def with_status(counted: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -> DataFrame:
+    """Add the owner and the status of requests with a ``track_count``."""
+    j = counted.join(owners.select("session_id", "owner_id"), "session_id", "left")
     rejected = gate_status(F.col("track_count"), minimum)
-    status = (F.when(rejected.isNotNull(), rejected)
-              .when(F.col("owner_id").isNull(), F.lit(R.STATUS_NO_OWNER))
-              .otherwise(F.lit(R.STATUS_CREATED)))
-    j = j.withColumn("status", status)
+    return j.withColumn("status", F.when(rejected.isNotNull(), rejected)
+                        .when(F.col("owner_id").isNull(), F.lit(R.STATUS_NO_OWNER))
+                        .otherwise(F.lit(R.STATUS_CREATED)))
+
+
+def created_only(sampled: DataFrame) -> DataFrame:
+    """The preview, and the columns that only created playlists show, of sampled requests with a status."""
     created = F.col("status") == R.STATUS_CREATED
     preview = F.transform(preview_of(F.col("sample")), previews.encode_struct)
-    return (j.withColumn("preview", F.when(created, preview))
+    return (sampled.withColumn("preview", F.when(created, preview))
              .withColumn("valence", F.when(created, F.col("valence")))
              .withColumn("energy", F.when(created, F.col("energy")))
              .withColumn("tempo_int", F.when(created, F.col("tempo").cast("int")))
@@ -111,10 +121,24 @@ def finish(sampled: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -
              .withColumn("track_count", F.when(created, F.col("track_count"))))
 
 
+def finish(sampled: DataFrame, owners: DataFrame, minimum: int = R.MIN_TRACKS) -> DataFrame:
+    """Status, owner and the created-only payload columns of each request."""
+    return created_only(with_status(sampled, owners, minimum))
+
+
+def serve_profiled(profiled: DataFrame, pool_table: DataFrame, owners: DataFrame, n: int = R.DESIRED_COUNT,
+                   seed: int = R.SEED, minimum: int = R.MIN_TRACKS, arrange=lambda judged: judged) -> DataFrame:
+    """Results of profiled requests; ``arrange`` may filter or move the judged requests before samples are drawn."""
+    sizes = pool_table.select(*C.POOL, F.size("pool").alias("pool_size"))
+    counted = profiled.join(sizes, C.POOL, "left").withColumn("track_count", playlist_size(F.col("pool_size"), n))
+    judged = arrange(with_status(counted.drop("pool_size"), owners, minimum))
+    return created_only(sample_requests(judged, pool_table, n, seed))
+
+
 def playlist_results(requests: DataFrame, hourly_payloads: DataFrame, catalog: DataFrame,
                      owners: DataFrame, genre_source: str = "mood_table", seed: int = R.SEED,
                      n: int = R.DESIRED_COUNT, minimum: int = R.MIN_TRACKS,
-                     materialize_pools=None) -> DataFrame:
+                     materialize_pools=None, arrange=lambda judged: judged) -> DataFrame:
     """Every distinct generate request with its full result (wide form).
 
     ``catalog`` is the current catalog and ``owners`` the user dimension
@@ -125,13 +149,14 @@ def playlist_results(requests: DataFrame, hourly_payloads: DataFrame, catalog: D
     pool table before the requests are joined to it.  The pool key is heavily
     skewed (most requests share a market), so the join should be a broadcast:
     a stored table lets the planner decide that from its real size.
+    ``arrange`` is that of ``serve_profiled``.
     """
     profiled = profiled_requests(requests, hourly_payloads, genre_source)
     pools = searched_pools(requests) if genre_source == "mood_table" else request_pools(profiled)
     pool_table = build_pool_table(pools, catalog, n)
     if materialize_pools is not None:
         pool_table = materialize_pools(pool_table)
-    return finish(sample_requests(profiled, pool_table, n, seed), owners, minimum)
+    return serve_profiled(profiled, pool_table, owners, n, seed, minimum, arrange)
 
 
 def sample_rows(results: DataFrame) -> DataFrame:

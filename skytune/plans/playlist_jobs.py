@@ -148,7 +148,7 @@ def results(spark: SparkSession, base_dir: str, genre_source: str = "mood_table"
     """Wide results of every distinct generate request (lazy).
 
     ``options`` are those of ``operators.playlists.playlist_results``: seed,
-    n (tracks in a playlist) and minimum (tracks it needs).
+    n (tracks in a playlist), minimum (tracks it needs) and arrange.
     """
     return P.playlist_results(_requests(spark, base_dir) if requests is None else requests,
                               read_table(spark, base_dir, "hourly_payloads"),
@@ -156,25 +156,32 @@ def results(spark: SparkSession, base_dir: str, genre_source: str = "mood_table"
                               materialize_pools=lambda df: materialize(spark, df, "pools"), **options)
 
 
+def by_date(judged: DataFrame) -> DataFrame:
+    """Bring requests together by local date, as their results are written, while they have no samples yet."""
+    return judged.hint("rebalance", "local_date")
+
+
 def write_results(spark: SparkSession, base_dir: str, res: DataFrame, name: str) -> DataFrame:
     """Write results, playlist headers and items; return this run's results.
 
     Results are computed once; headers and items are derived from what was
-    written.  The tables are partitioned by the request's local date.  What
-    they have for these requests is replaced, so a rerun changes nothing and a
-    request that fails now loses its playlist; those of other requests stay.
+    written.  The tables are partitioned by the request's local date, and rows
+    are written where they are: ``by_date`` should have gathered the requests.
+    What the tables have for these requests is replaced, so a rerun changes
+    nothing and a request that fails now loses its playlist; those of other
+    requests stay.
     """
     base = table_path(spark, name, base_dir)
     keep = P.RESULT_COLUMNS + ["local_date", "market", "condition", "description", "owner_id", "sample",
                                "sampled_count"]
     written = materialize(spark, res.select(*keep), "results")
     asked = written.select("request_id", "local_date")
-    sinks.replace_by_key(spark, written, asked, f"{base}/results", "request_id", "local_date")
+    sinks.replace_by_key(spark, written, asked, f"{base}/results", "request_id", "local_date", gathered=True)
     playlists = asked.withColumnRenamed("request_id", "playlist_id")
     sinks.replace_by_key(spark, P.playlist_header(written, extra=["local_date"]), playlists, f"{base}/playlists",
-                         "playlist_id", "local_date")
+                         "playlist_id", "local_date", gathered=True)
     sinks.replace_by_key(spark, P.playlist_items(written), playlists, f"{base}/playlist_items", "playlist_id",
-                         "local_date")
+                         "local_date", gathered=True)
     return written
 
 
@@ -186,7 +193,7 @@ def written_table(spark: SparkSession, base_dir: str, name: str, part: str) -> D
 
 def generate_playlists(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """End-to-end playlist job (mood-table genres); writes results, playlists and items."""
-    res = results(spark, base_dir, **options)
+    res = results(spark, base_dir, arrange=by_date, **options)
     return write_results(spark, base_dir, res, "playlists_mood_table").select(*P.RESULT_COLUMNS)
 
 
@@ -206,7 +213,8 @@ def write_playlists(spark: SparkSession, base_dir: str, requests: DataFrame | No
 
     With ``requests`` only these are served; playlists written earlier stay.
     """
-    write_results(spark, base_dir, results(spark, base_dir, requests=requests, **options), "playlists_mood_table")
+    res = results(spark, base_dir, requests=requests, **options)
+    write_results(spark, base_dir, res, "playlists_mood_table")
     return written_table(spark, base_dir, "playlists_mood_table", "playlist_items").select(
         "playlist_id", "position", "uri")
 

@@ -7,8 +7,14 @@ disk, HDFS or object stores.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from skytune.session import materialize
+
+OPEN_FILES = 32
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,49 +48,78 @@ def _written(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+@contextmanager
+def _unsorted_writes(spark: SparkSession):
+    """Let a task keep a file open for each partition it meets instead of sorting its rows by partition.
+
+    Rows that are much wider or more than what they are made from, like the
+    items of playlists, would spill in that sort.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], gathered: bool = False) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
 
-    Rows are brought together by partition first, so each gets few files.
+    Rows are brought together by partition first, so each gets few files;
+    ``gathered`` rows are so already and are written where they are.
     """
     _keep_schema(df.sparkSession, df, path)
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+    rows = df if gathered else df.hint("rebalance", *partition_cols)
+    with _unsorted_writes(df.sparkSession):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(path))
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: str, partition_col: str,
-               one_row_per_key: bool = True) -> None:
+               one_row_per_key: bool = True, gathered: bool = False) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table.
 
     Only the table partitions that ``df`` touches are read for the check, so a
     replayed batch adds nothing and old partitions are never scanned.  With
     ``one_row_per_key=False`` a key may own several rows (all kept or all
-    skipped together).
+    skipped together).  ``gathered`` rows are stored together by partition
+    already: only the few keys that the table has are looked up, and the rows
+    are written where they are.
     """
     fresh = df.dropDuplicates([key]) if one_row_per_key else df
     if _written(spark, path):
         parts = fresh.select(partition_col).distinct()
         seen = (read_written(spark, path).select(key, partition_col)
                 .join(parts, partition_col, "left_semi").select(key))
+        if gathered:
+            seen = materialize(spark, seen.join(fresh.select(key), key, "left_semi").distinct(), "seen")
         fresh = fresh.join(seen, key, "left_anti")
     _keep_schema(spark, df, path)
-    fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    fresh = fresh if gathered else fresh.hint("rebalance", partition_col)
+    with _unsorted_writes(fresh.sparkSession):
+        fresh.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def replace_by_key(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str, key: str,
-                   partition_col: str) -> None:
+                   partition_col: str, gathered: bool = False) -> None:
     """Replace what the table has for ``keys`` (key, partition) by ``rows``; rows of other keys stay.
 
     Only the partitions of ``keys`` are read and written.  Each gets one row
     without a key as well, so that a partition which loses its last row is
-    written, too; readers skip that row.
+    written, too; readers skip that row.  ``gathered`` rows lie together by
+    partition already and are written where they are.
     """
     parts = keys.select(partition_col).distinct()
     merged = rows.unionByName(parts, allowMissingColumns=True)
     if _written(spark, path):
-        old = read_written(spark, path).where(F.col(key).isNotNull()).join(parts, partition_col, "left_semi")
-        merged = merged.unionByName(old.join(keys.select(key, partition_col), [key, partition_col], "left_anti"))
-    overwrite_partitions(merged, path, [partition_col])
+        # Found on the keys alone and stored, so that rows are moved only if very many of other keys stay.
+        old, both = read_written(spark, path).where(F.col(key).isNotNull()), [key, partition_col]
+        others = old.select(*both).join(parts, partition_col, "left_semi").distinct().join(
+            keys.select(*both), both, "left_anti")
+        merged = merged.unionByName(old.join(materialize(spark, others, "others"), both, "left_semi"))
+    overwrite_partitions(merged, path, [partition_col], gathered)
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:

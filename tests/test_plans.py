@@ -55,3 +55,17 @@ def test_mood_profile_shuffles_only_for_the_copy_dedupe(spark, sf001):
 def test_pool_join_is_broadcast_after_materialising(spark, sf001):
     plan = plan_text(pj.sample_tracks(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_no_shuffle_carries_samples(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():      # as if owners and pools were too large to broadcast
+        spark.conf.set(key, value)
+    try:
+        plan = plan_text(pj.results(spark, sf001).select("request_id", "status", "preview", "sample"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan[:plan.index("md5(")]      # operators above the one that draws samples

@@ -103,3 +103,19 @@ def test_one_changed_key_rewrites_one_bucket(spark, tmp_path):
 def test_empty_request_table_gives_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], TABLES["requests"]).write.parquet(str(tmp_path / "requests.parquet"))
     assert catalog_jobs.ingest_requests(spark, str(tmp_path)).count() == 0
+
+
+def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(0, 600, 1, 3).selectExpr("id AS k", "id DIV 200 AS day", "'old' AS v")
+    sinks.replace_by_key(spark, rows, rows, path, "k", "day", gathered=True)
+    for day in (0, 1, 2):      # one file with the rows, and perhaps one with the row without a key
+        assert len(list((tmp_path / f"t/day={day}").glob("*.parquet"))) <= 2
+    some = rows.where("k < 300 AND k % 2 = 0")
+    sinks.replace_by_key(spark, some.where("k > 9").withColumn("v", F.lit("new")), some, path, "k", "day", gathered=True)
+    got = {r.k: r.v for r in sinks.read_written(spark, path).where("k IS NOT NULL").collect()}
+    assert got == {k: "new" if k < 300 and k % 2 == 0 else "old" for k in range(600) if k > 9 or k % 2}
+    more = spark.range(598, 603).selectExpr("id AS k", "id DIV 200 AS day", "'more' AS v")
+    sinks.append_new(spark, more, path, "k", "day", gathered=True)
+    got = sorted((r.k, r.v) for r in sinks.read_written(spark, path).where("k > 596").collect())
+    assert got == [(597, "old"), (598, "old"), (599, "old"), (600, "more"), (601, "more"), (602, "more")]
