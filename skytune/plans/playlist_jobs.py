@@ -199,7 +199,7 @@ def generate_playlists(spark: SparkSession, base_dir: str, **options) -> DataFra
 
 def generate_playlists_profile_genres(spark: SparkSession, base_dir: str, **options) -> DataFrame:
     """End-to-end playlist job where pools search the profile's own seed genres."""
-    res = results(spark, base_dir, "profile", **options)
+    res = results(spark, base_dir, "profile", arrange=by_date, **options)
     return write_results(spark, base_dir, res, "playlists_profile").select(*P.RESULT_COLUMNS)
 
 
