@@ -51,13 +51,17 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{work_dir(spark)}/streams/{name}/{source_tag(source)}"
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append", persist: bool = True) -> None:
     """Process everything available now through ``handler(batch, batch_id)`` and stop.
 
     The batch is persisted while the handler runs, since the handler reads it
-    more than once.
+    more than once.  Without ``persist`` its files are read again instead, which
+    is better for wide rows.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
+        if not persist:
+            handler(batch, batch_id)
+            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             handler(batch, batch_id)
@@ -300,14 +304,14 @@ def _serving_inputs(spark: SparkSession, base_dir: str):
 
 
 def serve_requests(batch: DataFrame, hours: DataFrame, pools: DataFrame, owners: DataFrame) -> DataFrame:
-    """Results of a batch of requests: generate results and reset rows, one per request_id."""
+    """Results of a batch of requests: generate results and reset rows, one per request_id, together by local date."""
     gen = W.generate_requests(batch)
     prof = M.resolve_mood_genres(M.mood_profile(W.conditions_from_hours(gen, hours)), out="pool_genres")
-    res = P.finish(P.sample_requests(prof, pools), owners)
+    res = P.serve_profiled(prof, pools, owners, arrange=lambda judged: judged.hint("rebalance", "local_date"))
     generated = res.select(*STREAM_RESULT_COLUMNS, "local_ts", "local_date", "description", "condition",
                            "owner_id", "sample")
     resets = (batch.filter(F.col("action") == "reset").distinct()
-              .withColumn("local_date", F.to_date("local_ts")))
+              .withColumn("local_date", F.to_date("local_ts")).hint("rebalance", "local_date"))
     null = {c: generated.schema[c].dataType for c in generated.columns}
     reset_rows = resets.select(
         *[F.col(c) if c in ("request_id", "session_id", "action", "local_ts", "local_date")
@@ -329,22 +333,19 @@ def stream_playlists(spark: SparkSession, base_dir: str, source: str | None = No
     hours, pools, owners = _serving_inputs(spark, base_dir)
 
     def handle(batch, _):
-        todo = batch.filter(F.col("action").isin("generate", "reset")).distinct()
+        todo = batch.filter(F.col("action").isin("generate", "reset")).dropDuplicates(["request_id"])
         todo = todo.withColumn("local_date", F.to_date("local_ts"))
         if sinks.exists(spark, results_t):
             dates = todo.select("local_date").distinct()
             done = sinks.read_written(spark, results_t).select("request_id", "local_date").join(
                 dates, "local_date", "left_semi")
             todo = todo.join(done.select("request_id"), "request_id", "left_anti")
-        res = serve_requests(todo.drop("local_date"), hours, pools, owners).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sinks.append_new(spark, P.playlist_header(res, extra=["local_date"]), headers_t, "playlist_id",
-                             "local_date")
-            sinks.append_new(spark, P.playlist_items(res), items_t, "playlist_id", "local_date",
-                             one_row_per_key=False)
-            sinks.append_new(spark, res.drop("sample"), results_t, "request_id", "local_date")
-        finally:
-            res.unpersist()
+        # Stored, as samples are too wide to be kept in memory or moved again; a request has one row there.
+        res = materialize(spark, serve_requests(todo.drop("local_date"), hours, pools, owners), "served")
+        for rows, table, key in ((P.playlist_header(res, extra=["local_date"]), headers_t, "playlist_id"),
+                                 (P.playlist_items(res), items_t, "playlist_id"),
+                                 (res.drop("sample"), results_t, "request_id")):
+            sinks.append_new(spark, rows, table, key, "local_date", one_row_per_key=False, gathered=True)
 
     run_stream(_source(spark, base_dir, "requests", source, files_per_batch), handle, f"{out}/checkpoint")
     return sinks.read_written(spark, results_t).select(*STREAM_RESULT_COLUMNS)
