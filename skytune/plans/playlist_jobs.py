@@ -213,7 +213,7 @@ def write_playlists(spark: SparkSession, base_dir: str, requests: DataFrame | No
 
     With ``requests`` only these are served; playlists written earlier stay.
     """
-    res = results(spark, base_dir, requests=requests, **options)
+    res = results(spark, base_dir, requests=requests, arrange=by_date, **options)
     write_results(spark, base_dir, res, "playlists_mood_table")
     return written_table(spark, base_dir, "playlists_mood_table", "playlist_items").select(
         "playlist_id", "position", "uri")
