@@ -370,5 +370,6 @@ def stream_session_state(spark: SparkSession, base_dir: str, source: str | None
                             F.when(created, F.col("preview")).alias("preview"))
     table = f"{out}/state"
     run_stream(events, lambda batch, _: buckets.keep_latest(spark, batch, table, "session_id",
-                                                            ["local_ts", "last_request_id"]), f"{out}/checkpoint")
+                                                            ["local_ts", "last_request_id"]), f"{out}/checkpoint",
+               persist=False)
     return buckets.read_keyed(spark, table, events.schema).select(*ST.STATE_COLUMNS)
