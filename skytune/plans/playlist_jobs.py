@@ -298,12 +298,11 @@ def session_playlist_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def playlist_novelty(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many tracks of each created playlist its session never had, and how many repeat its last playlist."""
-    created = results(spark, base_dir).filter(F.col("status") == R.STATUS_CREATED)
-    created = materialize(spark, created.select(
-        F.col("request_id").alias("playlist_id"), "session_id", "local_ts", "local_date",
-        F.col("sample.uri").alias("uris")), "created")
-    return P.track_novelty(P.number_playlists(created.drop("uris")),
-                           created.select("playlist_id", F.explode("uris").alias("uri")))
+    def numbered(judged: DataFrame) -> DataFrame:
+        created = judged.where(F.col("status") == R.STATUS_CREATED)
+        return P.number_playlists(created.withColumn("playlist_id", F.col("request_id")))
+
+    return P.track_novelty(results(spark, base_dir, arrange=numbered).withColumn("uris", F.col("sample.uri")))
 
 
 def latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
