@@ -56,13 +56,13 @@ def playlists_of_runs(requests: DataFrame, hourly_payloads: DataFrame, feed: Dat
         "pool_genres", F.array(*[F.lit(g) for g in NEUTRAL_GENRES]))
     tracks = C.dedupe_candidates(P.pool_candidates(pools, catalog_by_day(feed, NEUTRAL_GENRES, first, last)))
     pool_table = store(tracks.groupBy("market").agg(F.collect_list(F.struct("uri")).alias("pool")))
-    day_market = F.concat_ws(" ", "run_date", "market")
-    sampled = C.sample_from_pool(profiled.withColumn("market", day_market).join(pool_table, "market")).drop("pool")
-
     lookups = daily_versions(RS.read_users(users).select("session_id", "owner_id", "fetched_at", "response_id"),
                              ["session_id"], ["fetched_at", "response_id"]).where(F.col("owner_id").isNotNull())
-    owned = sampled.join(lookups.select("session_id", "owner_id", *SPAN), "session_id").where(known_on(run_date))
-    return (owned.withColumn("track_count", F.size("sample")).where(F.col("track_count") >= R.MIN_TRACKS)
+    owned = profiled.join(lookups.select("session_id", "owner_id", *SPAN), "session_id").where(known_on(run_date))
+    # Samples are drawn last, from requests that lie together by run date: no shuffle carries them.
+    together = owned.withColumn("market", F.concat_ws(" ", "run_date", "market")).hint("rebalance", "run_date")
+    playable = together.join(pool_table.where(F.size("pool") >= R.MIN_TRACKS), "market")
+    return (C.sample_from_pool(playable).withColumn("track_count", P.playlist_size(F.size("pool"))).drop("pool")
             .withColumn("status", F.lit(R.STATUS_CREATED)))
 
 
@@ -91,19 +91,22 @@ def add_daily_playlists(spark: SparkSession, base_dir: str, until: dt.date | Non
                                  first, last, lambda pools: materialize(spark, pools, "daily-pools"))
         made = materialize(spark, made.select("request_id", "owner_id", "condition", "description", "mood", "status",
                                               "track_count", "sample", "run_date"), "daily-results")
-        sinks.overwrite_partitions(P.playlist_header(made, extra=["mood", "track_count", "run_date"]), headers,
-                                   ["run_date"])
+        listed = made.withColumn("tracks", F.col("sample.uri"))
+        sinks.overwrite_partitions(P.playlist_header(listed, extra=["mood", "track_count", "tracks", "run_date"]),
+                                   headers, ["run_date"], gathered=True)
         rows = explode_positions(made, F.col("sample"), ["request_id", "run_date"]).select(
             F.col("request_id").alias("playlist_id"), (F.col("p") + 1).alias("position"), "e.uri", "run_date")
-        sinks.overwrite_partitions(rows, items, ["run_date"])
+        sinks.overwrite_partitions(rows, items, ["run_date"], gathered=True)
         requests.select("run_date").distinct().coalesce(1).write.mode("append").parquet(runs)
     elif not sinks.exists(spark, runs):
         return spark.createDataFrame([], "playlist_id long, run_date date, owner_id string, mood string, "
                                          "track_count int, tracks array<string>")
-    tracks = sinks.read_written(spark, items).groupBy("playlist_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "uri"))).alias("t"))
-    return sinks.read_written(spark, headers).join(tracks, "playlist_id").select(
-        "playlist_id", "run_date", "owner_id", "mood", "track_count", F.col("t.uri").alias("tracks"))
+    stored = sinks.read_written(spark, headers)
+    if "tracks" not in stored.columns:      # tables begun before headers listed their tracks
+        tracks = sinks.read_written(spark, items).groupBy("playlist_id").agg(
+            F.array_sort(F.collect_list(F.struct("position", "uri"))).alias("t"))
+        stored = stored.join(tracks, "playlist_id").withColumn("tracks", F.col("t.uri"))
+    return stored.select("playlist_id", "run_date", "owner_id", "mood", "track_count", "tracks")
 
 
 def repair_playlists(spark: SparkSession, base_dir: str) -> DataFrame:

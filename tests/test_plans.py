@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from skytune.operators.weather import generate_requests
 from skytune.plans import catalog_jobs as cj
+from skytune.plans import daily_jobs as dj
 from skytune.plans import forecast_jobs as fj
 from skytune.plans import playlist_jobs as pj
 from skytune.plans import recorded_jobs as rj
 from skytune.plans import weather_jobs as wj
+from skytune.sources.tables import read_table
 
 LAZY_JOBS = [
     wj.classify_condition, wj.day_part, wj.with_offline_default, wj.describe_weather, wj.audio_targets,
@@ -57,15 +63,27 @@ def test_pool_join_is_broadcast_after_materialising(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_no_shuffle_carries_samples(spark, sf001):
+def daily(spark, base_dir):
+    requests = generate_requests(read_table(spark, base_dir, "requests")).withColumn("run_date", F.to_date("received_at"))
+    tables = [read_table(spark, base_dir, name) for name in ("hourly_payloads", "track_catalog", "user_responses")]
+    return dj.playlists_of_runs(requests, *tables, dt.date(2026, 2, 1), dt.date(2026, 3, 3))
+
+
+@pytest.mark.parametrize("job", [pj.results, daily])
+def test_no_shuffle_carries_samples(spark, sf001, job):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():      # as if owners and pools were too large to broadcast
         spark.conf.set(key, value)
     try:
-        plan = plan_text(pj.results(spark, sf001).select("request_id", "status", "preview", "sample"))
+        plan = plan_text(job(spark, sf001).select("request_id", "status", "sample"))
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan[:plan.index("md5(")]      # operators above the one that draws samples
+
+
+def test_novelty_is_counted_where_samples_are_drawn(spark, sf001):
+    plan = plan_text(pj.playlist_novelty(spark, sf001))
+    assert "Exchange" not in plan[:plan.index("md5(")]
