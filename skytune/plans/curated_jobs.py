@@ -75,12 +75,12 @@ def place_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
     starts = mood_changes(profiles.select("location_id", "local_ts", "mood", F.col("genres").alias("pool_genres")))
     wanted = materialize(spark, starts.join(countries, "location_id", "left").fillna(R.DEFAULT_MARKET, ["market"]).withColumn(
         "request_id", F.concat_ws(":", "location_id", F.date_format("valid_from", "yyyy-MM-dd'T'HH:mm:ss"))), "mood-changes")
-    rows = draw(spark, wanted, current_catalog(spark, base_dir), R.DESIRED_COUNT).select(
+    rows = draw(spark, wanted.hint("rebalance", "local_date"), current_catalog(spark, base_dir), R.DESIRED_COUNT).select(
         "location_id", "valid_from", "valid_to", "mood", "track_count",
         F.when(F.col("track_count") >= R.MIN_TRACKS, F.col("sample.uri")).alias("tracks"), "local_date")
     path = table_path(spark, "place_playlists", base_dir)
     days = clean.select("location_id", F.to_date("local_ts").alias("local_date")).distinct()
-    sinks.replace_by_key(spark, rows, days, path, "location_id", "local_date")
+    sinks.replace_by_key(spark, rows, days, path, "location_id", "local_date", gathered=True)
     return sinks.read_written(spark, path).where("location_id IS NOT NULL").drop("local_date")
 
 
