@@ -193,7 +193,8 @@ def playlist_items(results: DataFrame) -> DataFrame:
                        F.col("e.uri").alias("uri"), "local_date")
 
 
-SESSION = Window.partitionBy("session_id").orderBy("local_ts", "playlist_id")
+def _in_session():
+    return Window.partitionBy("session_id").orderBy("local_ts", "playlist_id")
 
 
 def number_playlists(playlists: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def number_playlists(playlists: DataFrame) -> DataFrame:
 
     Rows should be narrow: they are brought together and put in order by session.
     """
-    return playlists.withColumn("number", F.row_number().over(SESSION).cast("int"))
+    return playlists.withColumn("number", F.row_number().over(_in_session()).cast("int"))
 
 
 def track_novelty(numbered: DataFrame, items: DataFrame | None = None) -> DataFrame:
@@ -213,7 +214,7 @@ def track_novelty(numbered: DataFrame, items: DataFrame | None = None) -> DataFr
     """
     if items is not None:
         numbered = numbered.join(items.groupBy("playlist_id").agg(F.collect_list("uri").alias("uris")), "playlist_id")
-    again = F.size(F.array_intersect("uris", F.coalesce(F.lag("uris").over(SESSION), F.array().cast("array<string>"))))
+    again = F.size(F.array_intersect("uris", F.coalesce(F.lag("uris").over(_in_session()), F.array().cast("array<string>"))))
     counted = numbered.withColumn("repeated", again)
     # One row for the playlist, and one for each track: of the latter a session's first stays.
     null = F.lit(None)
