@@ -61,8 +61,8 @@ def playlists_of_runs(requests: DataFrame, hourly_payloads: DataFrame, feed: Dat
     owned = profiled.join(lookups.select("session_id", "owner_id", *SPAN), "session_id").where(known_on(run_date))
     # Samples are drawn last, from requests that lie together by run date: no shuffle carries them.
     together = owned.withColumn("market", F.concat_ws(" ", "run_date", "market")).hint("rebalance", "run_date")
-    playable = together.join(pool_table.where(F.size("pool") >= R.MIN_TRACKS), "market")
-    return (C.sample_from_pool(playable).withColumn("track_count", P.playlist_size(F.size("pool"))).drop("pool")
+    sampled = C.sample_from_pool(together, pool_table.where(F.size("pool") >= R.MIN_TRACKS), ["market"], how="inner")
+    return (sampled.withColumn("track_count", P.playlist_size(F.size("pool"))).drop("pool")
             .withColumn("status", F.lit(R.STATUS_CREATED)))
 
 
