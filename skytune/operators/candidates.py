@@ -221,19 +221,32 @@ def audio_features(catalog: DataFrame) -> DataFrame:
 
 
 def featured_pools(deduped: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per pool: its distinct tracks with their audio features."""
+    """One row per pool: its distinct tracks with their audio features, as JSON text."""
     entry = F.struct("uri", *R.AUDIO_FEATURES)
-    return deduped.join(features, "uri", "left").groupBy(*POOL).agg(F.collect_list(entry).alias("pool"))
-
-
-def with_digests(seed: int, pool_col: str, value) -> Column:
-    """``value(digest, entry, index)`` of each pool entry, with the hex MD5 of '<seed>:<request_id>:<uri>'.
-
-    The part before the uri is the same for a whole pool: it is made once per request.
-    """
-    prefix = F.concat(F.lit(f"{seed}:"), F.col("request_id").cast("string"), F.lit(":"))
-    return F.get(F.transform(F.array(prefix), lambda p: F.transform(
-        pool_col, lambda e, i: value(F.md5(F.concat(p, e["uri"])), e, i))), F.lit(0))
+    return deduped.join(features, "uri", "left").groupBy(*POOL).agg(F.to_json(F.collect_list(entry)).alias("pool"))
+
+
+def _weighted_draw(prefixes: pa.Array, pools: pa.Array, n: int, *targets: pa.Array) -> pa.Array:
+    prefixes = np.array(prefixes.to_pylist(), object)
+    targets = [t.to_numpy(zero_copy_only=False).astype(float) for t in targets]
+    counts, uris = np.zeros(len(prefixes), int), np.empty((len(prefixes), n), object)
+    weights = np.zeros((len(prefixes), n))
+    for pool, rows in _by_pool(pools):
+        tracks = sorted(pool, key=lambda t: t["uri"])
+        apart = np.zeros((len(rows), len(tracks)))
+        for feature, target in zip(R.AUDIO_FEATURES, targets, strict=True):
+            values = np.array([t.get(feature) for t in tracks], float)
+            distance = np.abs(values - target[rows, None]) / (R.TEMPO_SPAN if feature == "tempo" else 1.0)
+            apart += np.where(np.isnan(distance), 1.0, distance)
+        weight = np.exp(-2 * apart)
+        digits = md5_halves(prefixes[rows], [t["uri"] for t in tracks])[0] >> np.uint64(12)
+        order = np.argsort(-np.log((digits + 0.5) / 2.0**52) / weight, kind="stable")[:, :n]
+        uris[rows, :order.shape[1]] = np.array([t["uri"] for t in tracks], object)[order]
+        weights[rows, :order.shape[1]] = np.take_along_axis(weight, order, 1)
+        counts[rows] = order.shape[1]
+    drawn = np.arange(n) < counts[:, None]
+    return _lists(pa.StructArray.from_arrays([pa.array(uris[drawn], pa.string()), pa.array(weights[drawn])],
+                                             ["uri", "weight"]), counts)
 
 
 def weighted_sample(n: int = R.DESIRED_COUNT, seed: int = R.SEED, pool_col: str = "pool") -> Column:
@@ -243,16 +256,10 @@ def weighted_sample(n: int = R.DESIRED_COUNT, seed: int = R.SEED, pool_col: str
     track gets an exponential waiting time with its weight as rate, from the
     digest that also orders plain samples, and the first ``n`` to arrive are
     taken: the same as drawing one after the other by weight, yet fixed for
-    every run.  Entries are structs of waiting time, uri and weight.
+    every run.  Entries are structs of uri and weight, in this order.
     """
-    def distance(track: Column, feature: str) -> Column:
-        apart = F.abs(track[feature] - F.col(feature)) / F.lit(R.TEMPO_SPAN if feature == "tempo" else 1.0)
-        return F.coalesce(apart, F.lit(1.0))
-
-    def arrival(digest: Column, track: Column, _) -> Column:
-        weight = F.exp(-2 * sum((distance(track, f) for f in R.AUDIO_FEATURES[1:]), distance(track, R.AUDIO_FEATURES[0])))
-        digits = F.conv(F.substring(digest, 1, 13), 16, 10)
-        uniform = (digits.cast("long") + F.lit(0.5)) / F.lit(float(1 << 52))
-        return F.struct((-F.ln(uniform) / weight).alias("wait"), track["uri"].alias("uri"), weight.alias("weight"))
+    @F.arrow_udf("array<struct<uri:string, weight:double>>")
+    def draw(prefixes: pa.Array, pools: pa.Array, *targets: pa.Array) -> pa.Array:
+        return _weighted_draw(prefixes, pools, n, *targets)
 
-    return F.slice(F.sort_array(with_digests(seed, pool_col, arrival)), 1, n)
+    return draw(_prefix(seed), F.col(pool_col), *R.AUDIO_FEATURES)

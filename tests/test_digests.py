@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from skytune import rules as R
 from skytune.functions.digests import md5_halves
 from skytune.operators import candidates as C
 
@@ -38,3 +40,24 @@ def test_samples_of_different_sizes_and_pools(spark):
                               F.col("n")).collect()
     want = {i: sorted(pools.get(m) or [], key=lambda u, i=i: md5(f"42:{i}:{u}"))[:n] for i, m, n in asked}
     assert {r.request_id: [e.uri for e in r.sample] for r in rows} == want
+
+
+def test_weighted_draw_follows_its_formula(spark):
+    tracks = [(f"t{i}", i / 40, None if i % 7 == 0 else 0.5, 0.2, 80.0 + i) for i in range(40)]
+    targets = dict(zip(R.AUDIO_FEATURES, (0.8, 0.6, 0.2, 110.0), strict=True))
+    entry = ", ".join(f"{f}:double" for f in R.AUDIO_FEATURES)
+    pool = spark.createDataFrame([(tracks,)], f"pool array<struct<uri:string, {entry}>>").select(
+        F.to_json("pool").alias("pool"))
+    asked = spark.range(95, 105).select(F.col("id").alias("request_id"), *[F.lit(v).alias(f) for f, v in targets.items()])
+    drawn = asked.crossJoin(pool).select("request_id", C.weighted_sample().alias("s")).collect()
+
+    def weight(track):
+        apart = [1.0 if v is None else abs(v - t) / (100 if f == "tempo" else 1)
+                 for v, (f, t) in zip(track[1:], targets.items(), strict=True)]
+        return math.exp(-2 * sum(apart))
+
+    for r in drawn:
+        wait = lambda t: -math.log((int(md5(f"42:{r.request_id}:{t[0]}")[:13], 16) + 0.5) / 2**52) / weight(t)
+        want = sorted(tracks, key=wait)[:20]
+        assert [e.uri for e in r.s] == [t[0] for t in want]
+        assert np.allclose([e.weight for e in r.s], [weight(t) for t in want])
