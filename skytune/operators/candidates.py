@@ -58,14 +58,18 @@ def _rank_order():
     return [F.col("popularity").desc_nulls_last(), F.col("track_id").asc()]
 
 
-def genre_top(tracks: DataFrame, wanted: DataFrame, limit: int = R.PER_SEARCH_LIMIT) -> DataFrame:
-    """Top ``limit`` tracks per wanted (market, genre), as a single-genre search returns them."""
+def top_in_genres(tracks: DataFrame, wanted: DataFrame, limit: int = R.PER_SEARCH_LIMIT) -> DataFrame:
+    """The ``tracks`` rows of the top ``limit`` per wanted (market, genre), with their ``position``."""
     keys = wanted.select("market", "genre").distinct()
     rows = tracks.join(keys, ["market", "genre"], "left_semi")
     w = Window.partitionBy("market", "genre").orderBy(*_rank_order())
     ranked = rows.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= limit)
-    return ranked.select("market", "genre", F.col("position").cast("int").alias("position"),
-                         "track_id", "uri")
+    return ranked.withColumn("position", F.col("position").cast("int"))
+
+
+def genre_top(tracks: DataFrame, wanted: DataFrame, limit: int = R.PER_SEARCH_LIMIT) -> DataFrame:
+    """Top ``limit`` tracks per wanted (market, genre), as a single-genre search returns them."""
+    return top_in_genres(tracks, wanted, limit).select("market", "genre", "position", "track_id", "uri")
 
 
 def pool_genre_rows(pools: DataFrame) -> DataFrame:
@@ -78,7 +82,8 @@ def any_genre_top(tracks: DataFrame, pools: DataFrame, limit: int = R.PER_SEARCH
     """Top ``limit`` tracks per pool matching any of its genres, each track once.
 
     A track matching several genres of a pool keeps only the row of its first
-    matching genre, so the ranking needs no separate distinct.
+    matching genre, so the ranking needs no separate distinct.  As it stands no
+    lower there than in the pool, ``tracks`` may be the rows of ``top_in_genres``.
     """
     pg = pool_genre_rows(pools).select(*POOL, "genre")
     rows = tracks.join(pg, ["market", "genre"])

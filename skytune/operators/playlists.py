@@ -51,18 +51,29 @@ def searched_pools(requests: DataFrame) -> DataFrame:
     return generate_requests(requests).select("market").distinct().withColumn("pool_genres", neutral)
 
 
-def pool_candidates(pools: DataFrame, catalog: DataFrame, desired: int = R.DESIRED_COUNT) -> DataFrame:
-    """Ordered candidates (stage, genre_pos, position) of each pool from the current catalog."""
-    tracks = C.market_genre_tracks(catalog, pools.select("market"), C.pool_genre_rows(pools))
-    per_genre = C.genre_top(tracks, C.pool_genre_rows(pools))
-    any_genre = C.any_genre_top(tracks, pools)
-    return C.top_up_candidates(pools, per_genre, any_genre, desired)
+def pool_candidates(pools: DataFrame, catalog: DataFrame, desired: int = R.DESIRED_COUNT,
+                    store=lambda small: small) -> DataFrame:
+    """Ordered candidates (stage, genre_pos, position) of each pool from the current catalog.
+
+    ``store`` may write the pools and their genres' top tracks: both are small
+    and used several times, and the catalog then meets the pools in broadcast joins.
+    """
+    pools = store(pools)
+    genres = C.pool_genre_rows(pools)
+    top = store(C.top_in_genres(C.market_genre_tracks(catalog, pools.select("market"), genres), genres))
+    return C.top_up_candidates(pools, top, C.any_genre_top(top, pools), desired)
 
 
-def build_pool_table(pools: DataFrame, catalog: DataFrame, desired: int = R.DESIRED_COUNT) -> DataFrame:
-    """One row per pool with its distinct tracks (in pool order) and their preview details."""
-    deduped = C.dedupe_candidates(pool_candidates(pools, catalog, desired))
-    return C.pool_arrays(deduped, C.catalog_details(catalog))
+def build_pool_table(pools: DataFrame, catalog: DataFrame, desired: int = R.DESIRED_COUNT,
+                     store=lambda small: small) -> DataFrame:
+    """One row per pool with its distinct tracks (in pool order) and their preview details.
+
+    ``store`` is that of ``pool_candidates``; it may write the pools' tracks, too,
+    so that only their details are taken from the catalog.
+    """
+    deduped = store(C.dedupe_candidates(pool_candidates(pools, catalog, desired, store)))
+    pooled = catalog.join(deduped.select("track_id"), "track_id", "left_semi")
+    return C.pool_arrays(deduped, C.catalog_details(pooled))
 
 
 def preview_of(sample: F.Column, count: int = R.PREVIEW_COUNT) -> F.Column:
@@ -145,16 +156,15 @@ def playlist_results(requests: DataFrame, hourly_payloads: DataFrame, catalog: D
     request, observation and sample columns for the writers and reports.
 
     ``materialize_pools`` (DataFrame -> DataFrame), when given, stores the
-    pool table before the requests are joined to it.  The pool key is heavily
+    pool table, and the small tables it is made from, before the requests are joined to it.  The pool key is heavily
     skewed (most requests share a market), so the join should be a broadcast:
     a stored table lets the planner decide that from its real size.
     ``arrange`` is that of ``serve_profiled``.
     """
     profiled = profiled_requests(requests, hourly_payloads, genre_source)
     pools = searched_pools(requests) if genre_source == "mood_table" else request_pools(profiled)
-    pool_table = build_pool_table(pools, catalog, n)
-    if materialize_pools is not None:
-        pool_table = materialize_pools(pool_table)
+    store = materialize_pools or (lambda small: small)
+    pool_table = store(build_pool_table(pools, catalog, n, store))
     return serve_profiled(profiled, pool_table, owners, n, seed, minimum, arrange)
 
 

@@ -12,11 +12,11 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     """Latest version per track_id by updated_at, removals included.
 
     Versions of one track share updated_at only as exact copies, so the winner
-    is well defined.  Partial aggregation drops older versions map-side.
+    is well defined.  Partial aggregation drops older versions map-side.  Columns
+    are picked one by one, so those that a job doesn't read are never shuffled.
     """
-    cols = [c for c in feed.columns if c != "track_id"]
-    best = F.max_by(F.struct(*cols), F.col("updated_at"))
-    return feed.groupBy("track_id").agg(best.alias("w")).select("track_id", "w.*")
+    return feed.groupBy("track_id").agg(
+        *[F.max_by(c, "updated_at").alias(c) for c in feed.columns if c != "track_id"])
 
 
 def merge_state(feed: DataFrame, state: DataFrame | None = None) -> DataFrame:

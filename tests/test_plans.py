@@ -14,6 +14,7 @@ from skytune.plans import forecast_jobs as fj
 from skytune.plans import playlist_jobs as pj
 from skytune.plans import recorded_jobs as rj
 from skytune.plans import weather_jobs as wj
+from skytune.sources.catalog import merge_track_catalog
 from skytune.sources.tables import read_table
 
 LAZY_JOBS = [
@@ -58,6 +59,11 @@ def test_mood_profile_shuffles_only_for_the_copy_dedupe(spark, sf001):
     assert plan.count("Exchange") == 1
 
 
+def test_catalog_columns_that_no_one_reads_are_not_shuffled(spark, sf001):
+    plan = plan_text(merge_track_catalog(read_table(spark, sf001, "track_catalog")).select("track_id", "uri"))
+    assert "uri" in plan and "title" not in plan and "images" not in plan
+
+
 def test_pool_join_is_broadcast_after_materialising(spark, sf001):
     plan = plan_text(pj.sample_tracks(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
