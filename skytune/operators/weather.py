@@ -120,8 +120,12 @@ def current_conditions(requests: DataFrame, hourly_payloads: DataFrame) -> DataF
     The payload is the latest fetch for (location_id, date of local_ts); the
     reading is at index = hour of local_ts.  Without a usable reading the
     request gets the offline default.  Keeps all request columns.
+
+    Requests are shuffled once: copies meet where the forecast of their hour lies.
     """
-    return conditions_from_hours(generate_requests(requests), forecast_hours(hourly_payloads))
+    keys = ["location_id", "local_date", "h"]
+    asked = generate_requests(with_local_hour(requests).repartition(*keys))
+    return observe(asked.join(forecast_hours(hourly_payloads), keys, "left"))
 
 
 def covering_forecasts(requests: DataFrame, hourly_payloads: DataFrame) -> DataFrame:

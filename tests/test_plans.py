@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from skytune.operators.weather import generate_requests
+from skytune.operators.weather import current_conditions, generate_requests
 from skytune.plans import catalog_jobs as cj
 from skytune.plans import daily_jobs as dj
 from skytune.plans import forecast_jobs as fj
@@ -64,6 +64,18 @@ def test_catalog_columns_that_no_one_reads_are_not_shuffled(spark, sf001):
     assert "uri" in plan and "title" not in plan and "images" not in plan
 
 
+def test_one_shuffle_takes_requests_to_their_copies_and_forecasts(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(current_conditions(*[read_table(spark, sf001, t) for t in ("requests", "hourly_payloads")]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joined, forecasts = plan.index("SortMergeJoin"), plan.index("issue_date")
+    assert "SortMergeJoin" in plan and plan[joined:forecasts].count("REPARTITION_BY_COL") == 1
+    assert plan.count("Exchange") == 3      # requests, the payloads of a place and day, and their hours
+
+
 def test_pool_join_is_broadcast_after_materialising(spark, sf001):
     plan = plan_text(pj.sample_tracks(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
