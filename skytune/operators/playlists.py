@@ -101,9 +101,15 @@ def playlist_size(pool_size: F.Column, n: int = R.DESIRED_COUNT) -> F.Column:
 
 
 def sample_requests(profiled: DataFrame, pool_table: DataFrame, n: int = R.DESIRED_COUNT,
-                    seed: int = R.SEED) -> DataFrame:
-    """Attach each request's seeded sample (array of pool entries) and its size."""
-    sampled = C.sample_from_pool(profiled, pool_table, C.POOL, n, seed)
+                    seed: int = R.SEED, shown: int | None = None) -> DataFrame:
+    """Attach each request's seeded sample (array of pool entries) and its size.
+
+    With ``shown``, only the first so many of the drawn tracks are put in the row.
+    """
+    placed = C.draw_places(profiled, pool_table, C.POOL, n, seed)
+    if shown is not None:
+        placed = placed.withColumn("places", F.slice("places", 1, shown))
+    sampled = C.sample_at_places(placed, pool_table, C.POOL)
     # Reports that only count draw no sample.
     return sampled.withColumn("track_count", playlist_size(F.size("pool"), n)).drop("pool")
 

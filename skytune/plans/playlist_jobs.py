@@ -105,11 +105,11 @@ def pool_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
         size.cast("int").alias("playlist_size"), (size >= R.MIN_TRACKS).alias("accepted"))
 
 
-def _neutral_samples(spark, base_dir):
+def _neutral_samples(spark, base_dir, shown=None):
     gen = generate_requests(_requests(spark, base_dir)).withColumn("pool_genres", _lit_genres(NEUTRAL_GENRES))
-    pool_table = materialize(spark, P.build_pool_table(neutral_pools(spark, base_dir),
-                                                       current_catalog(spark, base_dir)), "pools")
-    return P.sample_requests(gen.select("request_id", "session_id", *C.POOL), pool_table)
+    store = lambda df: materialize(spark, df, "pools")
+    pool_table = store(P.build_pool_table(neutral_pools(spark, base_dir), current_catalog(spark, base_dir), store=store))
+    return P.sample_requests(gen.select("request_id", "session_id", *C.POOL), pool_table, shown=shown)
 
 
 def sample_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def gate_min_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Preview rows (or the sentinel) of each request whose sample passes the minimum."""
-    s = _neutral_samples(spark, base_dir).withColumn("sampled_count", F.col("track_count"))
+    s = _neutral_samples(spark, base_dir, shown=R.PREVIEW_COUNT).withColumn("sampled_count", F.col("track_count"))
     return P.preview_rows(s)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skytune import rules as R
 from skytune.functions.digests import md5_halves
 from skytune.operators import candidates as C
+from skytune.operators import playlists as P
 
 
 def md5(text: str) -> str:
@@ -42,6 +43,17 @@ def test_samples_of_different_sizes_and_pools(spark):
     assert {r.request_id: [e.uri for e in r.sample] for r in rows} == want
 
 
+def test_shown_tracks_open_the_whole_sample(spark):
+    pool = spark.createDataFrame([("AT", ["chill"], [(f"t{i}",) for i in range(30)])],
+                                 "market string, pool_genres array<string>, pool array<struct<uri:string>>")
+    asked = spark.range(9).select(F.col("id").alias("request_id"), F.lit("AT").alias("market"),
+                                  F.array(F.lit("chill")).alias("pool_genres"))
+    whole = {r.request_id: r for r in P.sample_requests(asked, pool).collect()}
+    for r in P.sample_requests(asked, pool, shown=6).collect():
+        assert r.track_count == whole[r.request_id].track_count == 20
+        assert r.sample == whole[r.request_id].sample[:6]
+
+
 def test_weighted_draw_follows_its_formula(spark):
     tracks = [(f"t{i}", i / 40, None if i % 7 == 0 else 0.5, 0.2, 80.0 + i) for i in range(40)]
     targets = dict(zip(R.AUDIO_FEATURES, (0.8, 0.6, 0.2, 110.0), strict=True))
