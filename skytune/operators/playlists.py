@@ -247,23 +247,25 @@ def track_novelty(numbered: DataFrame, items: DataFrame | None = None) -> DataFr
 
 
 def unplayable_tracks(playlists: DataFrame, catalog: DataFrame, store=lambda gone: gone) -> DataFrame:
-    """(playlist_id, gone) of playlists with tracks that no current track of their market has.
+    """Playlists with tracks that no current track of their market has, and these as ``gone``.
 
-    ``playlists`` has (playlist_id, market, tracks).  Each track is looked up once
-    per market, not once per playlist; ``store`` may write the few that are gone
-    before the playlists are searched for them.
+    ``playlists`` has (playlist_id, market, tracks) and maybe more.  Each track is
+    looked up once per market, not once per playlist; ``store`` may write the few
+    that are gone before the playlists are searched for them.  Only playlists that
+    hold one are moved.
     """
-    held = playlists.select("playlist_id", "market", F.explode("tracks").alias("uri"))
+    held = playlists.withColumn("uri", F.explode("tracks"))
     playable = catalog.select("uri", F.explode("markets").alias("market"))
     gone = store(held.select("market", "uri").distinct().join(playable, ["market", "uri"], "left_anti"))
-    return held.join(gone, ["market", "uri"]).groupBy("playlist_id").agg(F.collect_set("uri").alias("gone"))
+    others = [F.first(c).alias(c) for c in playlists.columns if c != "playlist_id"]
+    return held.join(gone, ["market", "uri"]).groupBy("playlist_id").agg(*others, F.collect_set("uri").alias("gone"))
 
 
 def replace_gone(playlists: DataFrame, pools: DataFrame, seed: int = R.SEED) -> DataFrame:
     """Put other tracks of the market's pool in the places of those in ``gone``, in the playlist's sample order.
 
-    Replaces ``tracks`` and adds the numbers of tracks ``replaced`` and
-    ``dropped``; tracks are dropped, and later ones move up, once the pool has no other.
+    Replaces ``tracks`` and adds the numbers of tracks ``replaced`` and ``dropped`` to
+    those of the row; tracks are dropped, and later ones move up, once the pool has no other.
     """
     # As many pool tracks as the playlist is long: at most those that stay are among them, so enough others are.
     ordered = C.sample_from_pool(playlists.withColumnRenamed("playlist_id", "request_id"), pools, ["market"],
@@ -274,5 +276,6 @@ def replace_gone(playlists: DataFrame, pools: DataFrame, seed: int = R.SEED) ->
     place = lambda t: F.array_position("lost", t).cast("int")
     mended = F.transform("tracks", lambda t: F.when(place(t) == 0, t).otherwise(F.get("others", place(t) - 1)))
     return found.withColumn("tracks", F.filter(mended, lambda t: t.isNotNull())).select(
-        F.col("request_id").alias("playlist_id"), "tracks", F.size("others").alias("replaced"),
-        (F.size("lost") - F.size("others")).alias("dropped"))
+        F.col("request_id").alias("playlist_id"), "version", "tracks",
+        (F.col("replaced") + F.size("others")).alias("replaced"),
+        (F.col("dropped") + F.size("lost") - F.size("others")).alias("dropped"))

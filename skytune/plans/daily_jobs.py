@@ -21,6 +21,7 @@ from skytune.sources import sinks
 from skytune.sources.tables import read_table
 
 NEUTRAL_GENRES = R.MOOD_GENRES[R.NEUTRAL]
+STATE = ["tracks", "version", "replaced", "dropped"]    # what a repair changes of a playlist
 
 
 def catalog_by_day(feed: DataFrame, genres: list[str], first: dt.date, last: dt.date) -> DataFrame:
@@ -28,7 +29,8 @@ def catalog_by_day(feed: DataFrame, genres: list[str], first: dt.date, last: dt.
 
     Markets are named '<day> <market>', so one search covers all days without mixing them.
     """
-    versions = daily_versions(feed, ["track_id"], ["updated_at"]).where(
+    read = feed.select("track_id", "uri", "popularity", "genres", "markets", "removed", "updated_at")
+    versions = daily_versions(read, ["track_id"], ["updated_at"]).where(
         ~F.col("removed") & F.arrays_overlap("genres", F.array(*[F.lit(g) for g in genres])))
     start = F.greatest("known_from", F.lit(first))
     end = F.least(F.coalesce(F.date_sub("known_to", 1), F.lit(last)), F.lit(last))
@@ -41,7 +43,7 @@ def playlists_of_runs(requests: DataFrame, hourly_payloads: DataFrame, feed: Dat
     """Created playlists (wide results) of distinct generate requests with a ``run_date`` from first to last.
 
     Forecasts, profile lookups and the catalog are those known at the end of
-    the run date.  ``store`` may write the small table of pools before it is joined.
+    the run date.  ``store`` may write the small tables of pools before they are joined.
     """
     run_date = F.col("run_date")
     keys = ["location_id", "local_date", "h"]
@@ -54,14 +56,14 @@ def playlists_of_runs(requests: DataFrame, hourly_payloads: DataFrame, feed: Dat
 
     pools = requests.select(F.concat_ws(" ", "run_date", "market").alias("market")).distinct().withColumn(
         "pool_genres", F.array(*[F.lit(g) for g in NEUTRAL_GENRES]))
-    tracks = C.dedupe_candidates(P.pool_candidates(pools, catalog_by_day(feed, NEUTRAL_GENRES, first, last)))
-    pool_table = store(tracks.groupBy("market").agg(F.collect_list(F.struct("uri")).alias("pool")))
+    tracks = C.dedupe_candidates(P.pool_candidates(pools, catalog_by_day(feed, NEUTRAL_GENRES, first, last), store=store))
+    pool_table = store(tracks.groupBy(F.col("market").alias("daily_market")).agg(F.collect_list(F.struct("uri")).alias("pool")))
     lookups = daily_versions(RS.read_users(users).select("session_id", "owner_id", "fetched_at", "response_id"),
                              ["session_id"], ["fetched_at", "response_id"]).where(F.col("owner_id").isNotNull())
     owned = profiled.join(lookups.select("session_id", "owner_id", *SPAN), "session_id").where(known_on(run_date))
     # Samples are drawn last, from requests that lie together by run date: no shuffle carries them.
-    together = owned.withColumn("market", F.concat_ws(" ", "run_date", "market")).hint("rebalance", "run_date")
-    sampled = C.sample_from_pool(together, pool_table.where(F.size("pool") >= R.MIN_TRACKS), ["market"], how="inner")
+    together = owned.withColumn("daily_market", F.concat_ws(" ", "run_date", "market")).hint("rebalance", "run_date")
+    sampled = C.sample_from_pool(together, pool_table.where(F.size("pool") >= R.MIN_TRACKS), ["daily_market"], how="inner")
     return (sampled.withColumn("track_count", P.playlist_size(F.size("pool"))).drop("pool")
             .withColumn("status", F.lit(R.STATUS_CREATED)))
 
@@ -89,24 +91,28 @@ def add_daily_playlists(spark: SparkSession, base_dir: str, until: dt.date | Non
         made = playlists_of_runs(requests, *[read_table(spark, base_dir, t) for t in
                                              ("hourly_payloads", "track_catalog", "user_responses")],
                                  first, last, lambda pools: materialize(spark, pools, "daily-pools"))
-        made = materialize(spark, made.select("request_id", "owner_id", "condition", "description", "mood", "status",
-                                              "track_count", "sample", "run_date"), "daily-results")
-        listed = made.withColumn("tracks", F.col("sample.uri"))
-        sinks.overwrite_partitions(P.playlist_header(listed, extra=["mood", "track_count", "tracks", "run_date"]),
-                                   headers, ["run_date"], gathered=True)
-        rows = explode_positions(made, F.col("sample"), ["request_id", "run_date"]).select(
-            F.col("request_id").alias("playlist_id"), (F.col("p") + 1).alias("position"), "e.uri", "run_date")
+        listed = P.playlist_header(made.withColumn("tracks", F.col("sample.uri")),
+                                   extra=["mood", "track_count", "tracks", "run_date", "market"])
+        listed = materialize(spark, listed, "daily-playlists")
+        sinks.overwrite_partitions(listed, headers, ["run_date"], gathered=True)
+        rows = explode_positions(listed, F.col("tracks"), ["playlist_id", "run_date"]).select(
+            "playlist_id", (F.col("p") + 1).alias("position"), F.col("e").alias("uri"), "run_date")
         sinks.overwrite_partitions(rows, items, ["run_date"], gathered=True)
         requests.select("run_date").distinct().coalesce(1).write.mode("append").parquet(runs)
     elif not sinks.exists(spark, runs):
         return spark.createDataFrame([], "playlist_id long, run_date date, owner_id string, mood string, "
                                          "track_count int, tracks array<string>")
-    stored = sinks.read_written(spark, headers)
+    return stored_playlists(spark, base).select("playlist_id", "run_date", "owner_id", "mood", "track_count", "tracks")
+
+
+def stored_playlists(spark: SparkSession, base: str) -> DataFrame:
+    """Headers of the daily playlists in the folder ``base``, as they were made, with their tracks."""
+    stored = sinks.read_written(spark, f"{base}/playlists")
     if "tracks" not in stored.columns:      # tables begun before headers listed their tracks
-        tracks = sinks.read_written(spark, items).groupBy("playlist_id").agg(
+        tracks = sinks.read_written(spark, f"{base}/playlist_items").groupBy("playlist_id").agg(
             F.array_sort(F.collect_list(F.struct("position", "uri"))).alias("t"))
         stored = stored.join(tracks, "playlist_id").withColumn("tracks", F.col("t.uri"))
-    return stored.select("playlist_id", "run_date", "owner_id", "mood", "track_count", "tracks")
+    return stored
 
 
 def repair_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,31 +123,30 @@ def repair_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
     original ones, which stay as they were made.  ``replaced`` and ``dropped`` add up over
     a playlist's repairs, so a repeated run returns the same and writes nothing.
     """
-    path = f"{table_path(spark, 'daily_playlists', base_dir)}/repairs"
-    original = add_daily_playlists(spark, base_dir).select(
-        "playlist_id", "tracks", F.lit(0).alias("version"), F.lit(0).alias("replaced"), F.lit(0).alias("dropped"))
-    markets = W.generate_requests(read_table(spark, base_dir, "requests")).select(
-        F.col("request_id").alias("playlist_id"), "market")
+    base = table_path(spark, "daily_playlists", base_dir)
+    path = f"{base}/repairs"
+    original = add_daily_playlists(spark, base_dir)
+    if sinks.exists(spark, f"{base}/runs"):
+        original = stored_playlists(spark, base)
+    if "market" not in original.columns:    # tables begun before headers named their market
+        original = original.join(W.generate_requests(read_table(spark, base_dir, "requests")).select(
+            F.col("request_id").alias("playlist_id"), "market"), "playlist_id")
+    original = original.select("playlist_id", "market", "tracks", *[F.lit(0).alias(c) for c in STATE[1:]])
 
     def newest() -> DataFrame:
         if not sinks.exists(spark, path):
             return original
-        state = F.struct("version", "tracks", "replaced", "dropped")
-        repairs = spark.read.parquet(path).groupBy("playlist_id").agg(F.max_by(state, "version").alias("r"))
-        return original.join(repairs, "playlist_id", "left").select("playlist_id", *[
-            F.coalesce(F.col(f"r.{c}"), F.col(c)).alias(c) for c in ("tracks", "version", "replaced", "dropped")])
+        repairs = spark.read.parquet(path).groupBy("playlist_id").agg(F.max_by(F.struct(*STATE), "version").alias("r"))
+        return original.join(repairs, "playlist_id", "left").select("playlist_id", "market", *[
+            F.coalesce(F.col(f"r.{c}"), F.col(c)).alias(c) for c in STATE])
 
     catalog = current_catalog(spark, base_dir)
-    now = materialize(spark, newest().join(markets, "playlist_id"), "playlists-now")
+    now = materialize(spark, newest(), "playlists-now") if sinks.exists(spark, path) else original
     gone = P.unplayable_tracks(now, catalog, lambda df: materialize(spark, df, "gone-tracks"))
-    pools = C.dedupe_candidates(P.pool_candidates(neutral_pools(spark, base_dir), catalog)).groupBy("market").agg(
-        F.collect_list(F.struct("uri")).alias("pool"))
-    changed = P.replace_gone(now.select("playlist_id", "market", "tracks").join(gone, "playlist_id"),
-                             materialize(spark, pools, "repair-pools"))
-    before = now.select("playlist_id", "version", F.col("replaced").alias("r"), F.col("dropped").alias("d"))
-    changed = materialize(spark, changed.join(before, "playlist_id").select(
-        "playlist_id", (F.col("version") + 1).alias("version"), "tracks", (F.col("replaced") + F.col("r")).alias("replaced"),
-        (F.col("dropped") + F.col("d")).alias("dropped")), "repaired")
+    store = lambda df: materialize(spark, df, "repair-pools")
+    pools = C.dedupe_candidates(P.pool_candidates(neutral_pools(spark, base_dir), catalog, store=store)).groupBy(
+        "market").agg(F.collect_list(F.struct("uri")).alias("pool"))
+    changed = materialize(spark, P.replace_gone(gone, store(pools)).withColumn("version", F.col("version") + 1), "repaired")
     if not changed.isEmpty():
         changed.write.mode("append").parquet(path)
     return newest().select("playlist_id", "tracks", "replaced", "dropped")

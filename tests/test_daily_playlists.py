@@ -28,7 +28,7 @@ def copied(data_root, tmp_path_factory):
     """A copy of the tables, so that a test can change them between runs."""
     folder = tmp_path_factory.mktemp("tables")
     for name in TABLES:
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", folder)
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -69,6 +69,14 @@ def test_one_run_over_all_days_equals_single_runs(spark, sf001):
     assert spark_rows(dj.add_daily_playlists(spark, sf001)) == every
 
 
+def test_stored_playlists_name_their_market(spark, sf001):
+    dj.add_daily_playlists(spark, sf001)
+    stored = dj.stored_playlists(spark, dj.table_path(spark, "daily_playlists", sf001)).select("playlist_id", "market")
+    markets = {r.request_id: r.market or R.DEFAULT_MARKET for r in read_table(spark, sf001, "requests").collect()}
+    rows = stored.collect()
+    assert rows and all(r.market == markets[r.playlist_id] for r in rows)
+
+
 def plain_repair(playlist_id, tracks, playable, pool):
     """A playlist after its repair, track by track."""
     order = sorted(pool, key=lambda uri: (hashlib.md5(f"{R.SEED}:{playlist_id}:{uri}".encode()).hexdigest(), uri))
@@ -87,7 +95,8 @@ def change_catalog(folder, name, values):
 
 def test_repairs_replace_only_unplayable_tracks(spark, data_root, tmp_path):
     for name in TABLES:  # the larger catalog has pools with more tracks than a playlist
-        shutil.copy(f"{data_root}/{'sf0.01' if name == 'track_catalog' else 'sf0.001'}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_root}/{'sf0.01' if name == 'track_catalog' else 'sf0.001'}/{name}.parquet",
+                        tmp_path / f"{name}.parquet")
     folder = str(tmp_path)
     original = {r.playlist_id: list(r.tracks) for r in dj.add_daily_playlists(spark, folder).collect()}
     markets = {r.request_id: r.market or R.DEFAULT_MARKET for r in read_table(spark, folder, "requests").collect()}
